@@ -43,7 +43,7 @@ def parse_event_instant(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """Date of a ``YYYY-MM-DD`` text naming a real day, else null."""
-    return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def utc_text(ts: Column) -> Column:

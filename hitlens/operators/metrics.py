@@ -15,6 +15,9 @@ from hitlens.config import DEFAULTS, Settings
 from hitlens.functions.windows import status_class, window_start
 
 PATH, IP, STATUS = "path", "ip", "status"
+# Extra series of the continuous job: every counted event under one subject,
+# so that events counted versus dropped as late can be reported.
+EVENTS, ALL_EVENTS = "events", "*"
 SERIES = (PATH, IP, STATUS)
 
 # Stored table of each series and its public column names.
@@ -61,21 +64,21 @@ def status_metrics(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def series_rows(events: DataFrame) -> DataFrame:
+def series_rows(events: DataFrame, with_totals: bool = False) -> DataFrame:
     """One row per event and series it belongs to: ``series, subject, bytes, event_time``.
 
-    An event with a null key is left out of that series only.
+    An event with a null key is left out of that series only.  With
+    ``with_totals`` every event also counts once in the ``events`` series.
     """
-    exploded = events.select(
-        "event_time",
-        F.inline(
-            F.array(
-                F.struct(F.lit(PATH).alias("series"), F.col("path").alias("subject"), F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")),
-                F.struct(F.lit(IP).alias("series"), F.col("client_ip").alias("subject"), F.lit(None).cast("bigint").alias("bytes")),
-                F.struct(F.lit(STATUS).alias("series"), status_class(F.col("status")).alias("subject"), F.lit(None).cast("bigint").alias("bytes")),
-            )
-        ),
-    )
+    no_bytes = F.lit(None).cast("bigint")
+    parts = [
+        F.struct(F.lit(PATH).alias("series"), F.col("path").alias("subject"), F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")),
+        F.struct(F.lit(IP).alias("series"), F.col("client_ip").alias("subject"), no_bytes.alias("bytes")),
+        F.struct(F.lit(STATUS).alias("series"), status_class(F.col("status")).alias("subject"), no_bytes.alias("bytes")),
+    ]
+    if with_totals:
+        parts.append(F.struct(F.lit(EVENTS).alias("series"), F.lit(ALL_EVENTS).alias("subject"), no_bytes.alias("bytes")))
+    exploded = events.select("event_time", F.inline(F.array(*parts)))
     return exploded.filter(F.col("subject").isNotNull())
 
 

@@ -20,7 +20,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir).
+    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir;
+    failing both, a folder under the session's warehouse directory).
     Jobs write their tables and streaming checkpoints under it, so the
     folder must be visible to every executor; a machine-local temporary
     folder would not survive the loss of an executor.
@@ -29,13 +30,20 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "jobs write their tables and checkpoints under it"
-        )
+        # The warehouse folder is the other location a cluster configures
+        # for shared table storage.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/hitlens-work"
     return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared root and return it."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
