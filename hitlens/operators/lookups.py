@@ -115,11 +115,11 @@ def anomalies_for_day(anomalies: DataFrame, day: str) -> DataFrame:
 
 # Repeatable preview order of each result table: its key, newest window first.
 PREVIEW_ORDER = {
-    "metrics_by_path": (F.col("path").asc(), F.col("window_start").desc()),
-    "metrics_by_ip": (F.col("client_ip").asc(), F.col("window_start").desc()),
-    "metrics_by_status": (F.col("status_class").asc(), F.col("window_start").desc()),
-    "top_ips_by_window": (F.col("window_start").desc(), F.col("rank").asc()),
-    "anomalies": (F.col("day").desc(), F.col("window_start").desc(), F.col("metric").asc(), F.col("subject").asc()),
+    "metrics_by_path": (("path", "asc"), ("window_start", "desc")),
+    "metrics_by_ip": (("client_ip", "asc"), ("window_start", "desc")),
+    "metrics_by_status": (("status_class", "asc"), ("window_start", "desc")),
+    "top_ips_by_window": (("window_start", "desc"), ("rank", "asc")),
+    "anomalies": (("day", "desc"), ("window_start", "desc"), ("metric", "asc"), ("subject", "asc")),
 }
 
 
@@ -129,7 +129,8 @@ def table_preview(table: DataFrame, name: str, n: int = 10) -> DataFrame:
         raise ValueError(f"unknown table: {name}")
     if n < 0:
         raise ValueError("n must not be negative")
-    return table.orderBy(*PREVIEW_ORDER[name]).limit(n)
+    order = [F.col(c).asc() if d == "asc" else F.col(c).desc() for c, d in PREVIEW_ORDER[name]]
+    return table.orderBy(*order).limit(n)
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
