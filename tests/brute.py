@@ -96,6 +96,8 @@ def status_class(status):
 
 def decode_message(value: bytes):
     """Fields of one message value, or None when it is not one JSON object."""
+    if value is None:
+        return None
     try:
         d = json.loads(value.decode("utf-8"))
     except (ValueError, UnicodeDecodeError):
