@@ -36,7 +36,7 @@ def is_json_object(text: Column) -> Column:
     """
     return (
         F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-        & F.rtrim(text).endswith("}")
+        & text.rlike(r"\}[ \t\r\n]*\z")
     )
 
 

@@ -59,7 +59,11 @@ def _matches(params: DataFrame, series: DataFrame, bounds: tuple[date, date] | N
     lo_day = F.greatest(F.to_date("from_ts"), F.lit(bounds[0]))
     hi_day = F.least(F.to_date("to_ts"), F.lit(bounds[1]))
     days = F.when(lo_day <= hi_day, F.sequence(lo_day, hi_day, F.expr("INTERVAL 1 DAY"))).otherwise(F.array().cast("array<date>"))
-    buckets = params.select(*PARAM, F.explode(days).alias("day"))
+    # The expanded side is larger than the request table it comes from and
+    # Spark's size estimate does not see the expansion, so the join is a
+    # sort-merge join on (series, subject, day); adaptive execution may still
+    # turn it into a broadcast once the shuffled sizes are measured.
+    buckets = params.select(*PARAM, F.explode(days).alias("day")).hint("merge")
     keyed = series.select("series", "subject", "window_start", "hit_count", "byte_total", utc_day(F.col("window_start")).alias("day"))
     joined = buckets.join(keyed, on=["series", "subject", "day"], how="inner")
     return joined.filter((F.col("window_start") >= F.col("from_ts")) & (F.col("window_start") <= F.col("to_ts"))).select(
