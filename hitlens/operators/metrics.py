@@ -64,31 +64,33 @@ def status_metrics(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def series_rows(events: DataFrame, with_totals: bool = False) -> DataFrame:
+def series_rows(events: DataFrame, with_totals: bool = False, series: tuple[str, ...] = SERIES) -> DataFrame:
     """One row per event and series it belongs to: ``series, subject, bytes, event_time``.
 
     An event with a null key is left out of that series only.  With
     ``with_totals`` every event also counts once in the ``events`` series.
+    ``series`` picks which of the three series to emit.
     """
     no_bytes = F.lit(None).cast("bigint")
-    parts = [
-        F.struct(F.lit(PATH).alias("series"), F.col("path").alias("subject"), F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")),
-        F.struct(F.lit(IP).alias("series"), F.col("client_ip").alias("subject"), no_bytes.alias("bytes")),
-        F.struct(F.lit(STATUS).alias("series"), status_class(F.col("status")).alias("subject"), no_bytes.alias("bytes")),
-    ]
+    every = {
+        PATH: F.struct(F.lit(PATH).alias("series"), F.col("path").alias("subject"), F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")),
+        IP: F.struct(F.lit(IP).alias("series"), F.col("client_ip").alias("subject"), no_bytes.alias("bytes")),
+        STATUS: F.struct(F.lit(STATUS).alias("series"), status_class(F.col("status")).alias("subject"), no_bytes.alias("bytes")),
+    }
+    parts = [every[name] for name in series]
     if with_totals:
         parts.append(F.struct(F.lit(EVENTS).alias("series"), F.lit(ALL_EVENTS).alias("subject"), no_bytes.alias("bytes")))
     exploded = events.select("event_time", F.inline(F.array(*parts)))
     return exploded.filter(F.col("subject").isNotNull())
 
 
-def all_series(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def all_series(events: DataFrame, settings: Settings = DEFAULTS, series: tuple[str, ...] = SERIES) -> DataFrame:
     """The three series in one aggregation: ``series, subject, window_start, hit_count, byte_total``.
 
-    One scan and one shuffle feed all three tables.  ``byte_total`` is null
-    outside the path series.
+    One scan and one shuffle feed all three tables (or the subset named in
+    ``series``).  ``byte_total`` is null outside the path series.
     """
-    rows = series_rows(_windowed(events, settings).select("event_time", "path", "client_ip", "status", "bytes"))
+    rows = series_rows(_windowed(events, settings).select("event_time", "path", "client_ip", "status", "bytes"), series=series)
     return (
         rows.withColumn("window_start", window_start(F.col("event_time"), settings))
         .groupBy("series", "subject", "window_start")

@@ -79,9 +79,9 @@ def status_window_metrics(spark: SparkSession, data_dir: str, settings: Settings
     return metrics.status_metrics(events(spark, data_dir), settings)
 
 
-def window_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """All three series from one scan: ``series, subject, window_start, hit_count, byte_total``."""
-    return metrics.all_series(events(spark, data_dir), settings)
+def window_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, series: tuple[str, ...] = metrics.SERIES) -> DataFrame:
+    """The series from one scan: ``series, subject, window_start, hit_count, byte_total``."""
+    return metrics.all_series(events(spark, data_dir), settings, series)
 
 
 def ip_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,7 +106,8 @@ def error_status_spikes(spark: SparkSession, data_dir: str, floor: int = DEFAULT
 
 def anomalies(spark: SparkSession, data_dir: str, ip_floor: int = DEFAULTS.ip_floor, status_floor: int = DEFAULTS.status_floor) -> DataFrame:
     """Both spike rules from one aggregation of the log (IP and status series together)."""
-    return anom.series_anomalies(window_series(spark, data_dir), ip_floor, status_floor)
+    s = window_series(spark, data_dir, series=(metrics.IP, metrics.STATUS))
+    return anom.series_anomalies(s, ip_floor, status_floor)
 
 
 def window_anomalies(

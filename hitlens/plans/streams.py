@@ -27,19 +27,29 @@ MESSAGE_OUTCOMES = ("usable", ev.UNDECODABLE, ev.BAD_TIME)
 
 
 class Run:
-    """Folders of one streaming run: landing input, stored output, checkpoints."""
+    """Folders of one streaming run: landing input, stored output, checkpoints.
+
+    The landing folder receives the replayed table as ``files`` files per
+    arrival, and readers take one arrival per micro-batch.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
         self.root = fresh_folder(spark, label)
         self.landing = f"{self.root}/landing"
         self.store = f"{self.root}/store"
+        self.files = max(1, spark.sparkContext.defaultParallelism)
+        jobs.prefer_rocksdb_state(spark)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
 
 def _land(spark: SparkSession, data_dir: str, table: str, order_col: str, run: Run, chunks: int, first: int = 0, last: int | None = None) -> int:
-    return replay_to_folder(read_table(spark, data_dir, table), run.landing, order_col, chunks, first, last)
+    return replay_to_folder(read_table(spark, data_dir, table), run.landing, order_col, chunks, first, last, run.files)
+
+
+def _stream(spark: SparkSession, run: Run, table: str) -> DataFrame:
+    return stream_table(spark, run.landing, table, max_files_per_trigger=run.files)
 
 
 def message_events(messages: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def run_message_metrics(spark: SparkSession, data_dir: str, settings: Settings =
     use_utc(spark)
     run = Run(spark, label)
     _land(spark, data_dir, "event_messages", "timestamp", run, chunks)
-    src = stream_table(spark, run.landing, "event_messages", max_files_per_trigger=1)
+    src = _stream(spark, run, "event_messages")
     m = jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings)
     a = jobs.start_accounting(message_outcomes(src), run.store, run.checkpoint("accounting"))
     jobs.run_to_end(m, a)
@@ -123,7 +133,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, settings: Settings
     use_utc(spark)
     run = Run(spark, "stream-closed")
     _land(spark, data_dir, "event_messages", "timestamp", run, chunks=4)
-    src = stream_table(spark, run.landing, "event_messages", max_files_per_trigger=1)
+    src = _stream(spark, run, "event_messages")
     q = jobs.start_closed_windows(message_events(src), f"{run.store}/closed", run.checkpoint("closed"), settings)
     jobs.run_to_end(q)
     return spark.read.schema(jobs.SERIES_SCHEMA).parquet(f"{run.store}/closed")
@@ -139,10 +149,10 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, settings: Setti
     use_utc(spark)
     run = Run(spark, "stream-resume")
     n = _land(spark, data_dir, "event_messages", "timestamp", run, chunks, first=0, last=0)
-    src = stream_table(spark, run.landing, "event_messages", max_files_per_trigger=1)
+    src = _stream(spark, run, "event_messages")
     jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings))
     _land(spark, data_dir, "event_messages", "timestamp", run, n, first=1)
-    src = stream_table(spark, run.landing, "event_messages", max_files_per_trigger=1)
+    src = _stream(spark, run, "event_messages")
     jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings))
     s = jobs.stored_series(spark, run.store)
     return s.filter(F.col("series").isin(*metrics.SERIES)).select("series", "subject", "window_start", "hit_count", "byte_total")
@@ -153,7 +163,7 @@ def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = Run(spark, "stream-decode")
     _land(spark, data_dir, "event_messages", "timestamp", run, chunks=2)
-    src = stream_table(spark, run.landing, "event_messages", max_files_per_trigger=1)
+    src = _stream(spark, run, "event_messages")
     rows = decode.decode_messages(src).select(*decode.DECODED_COLUMNS)
     jobs.run_to_end(jobs.start_file_sink(rows, f"{run.store}/decoded", run.checkpoint("decoded")))
     return spark.read.parquet(f"{run.store}/decoded").select(*decode.DECODED_COLUMNS)
@@ -199,7 +209,7 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = Run(spark, "stream-ingest")
     _land(spark, data_dir, "access_lines", "line_id", run, chunks=2)
-    src = stream_table(spark, run.landing, "access_lines", max_files_per_trigger=1)
+    src = _stream(spark, run, "access_lines")
     jobs.run_to_end(jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting")))
     return jobs.stored_outcomes(spark, run.store, clf.OUTCOMES)
 
@@ -209,7 +219,7 @@ def stream_log_lines_metrics(spark: SparkSession, data_dir: str, settings: Setti
     use_utc(spark)
     run = Run(spark, "stream-lines")
     _land(spark, data_dir, "access_lines", "line_id", run, chunks=1)
-    src = stream_table(spark, run.landing, "access_lines", max_files_per_trigger=1)
+    src = _stream(spark, run, "access_lines")
     events = parse.parse_events(src)
     m = jobs.start_metrics(events, run.store, run.checkpoint("metrics"), settings)
     a = jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting"))
@@ -227,7 +237,7 @@ def stream_replay_log_to_messages(spark: SparkSession, data_dir: str) -> DataFra
     use_utc(spark)
     run = Run(spark, "stream-replay")
     _land(spark, data_dir, "access_lines", "line_id", run, chunks=2)
-    src = stream_table(spark, run.landing, "access_lines", max_files_per_trigger=1)
+    src = _stream(spark, run, "access_lines")
     msgs = ingest.to_messages(parse.parse_events(src))
     q1 = jobs.start_file_sink(msgs, f"{run.store}/messages", run.checkpoint("messages"), fmt="json")
     q2 = jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting"))

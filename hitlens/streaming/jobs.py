@@ -39,6 +39,22 @@ ANOMALY_SCHEMA = "day date, window_start timestamp, metric string, subject strin
 OUTCOME_SCHEMA = "outcome string, lines bigint"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    State is open windows times distinct keys, and paths carry query
+    strings; RocksDB keeps it off the JVM heap and checkpoints it
+    incrementally.  The provider is fixed when a checkpoint is created.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def windowed_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stateful whole-window counts of a streaming event frame.
 
