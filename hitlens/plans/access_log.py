@@ -15,6 +15,8 @@ from hitlens.functions import clf
 from hitlens.operators import anomalies as anom
 from hitlens.operators import export, ingest, lookups, metrics, parse
 from hitlens.session import fresh_folder, use_utc
+from hitlens.sources import stored as stored_schemas
+from hitlens.sources.stored import read_written
 from hitlens.sources.tables import access_lines
 
 # Default arguments of the single lookups over the log.
@@ -121,7 +123,7 @@ def window_anomalies(
     out = out or fresh_folder(spark, "anomalies")
     rows = anomalies(spark, data_dir, ip_floor, status_floor)
     rows.write.mode("overwrite").partitionBy("day").parquet(out)
-    stored = spark.read.parquet(out)
+    stored = read_written(spark, out, stored_schemas.ANOMALIES)
     return stored.select(*anom.ANOMALY_COLUMNS)
 
 
@@ -231,4 +233,4 @@ def replay_log_to_messages(spark: SparkSession, data_dir: str, out: str | None =
     msgs.write.mode("overwrite").json(f"{out}/messages")
     counts = ingest.outcome_rows(parse.classify_lines(lines))
     counts.write.mode("overwrite").json(f"{out}/_ingest")
-    return spark.read.schema("line_id bigint, key string, value string").json(f"{out}/messages")
+    return spark.read.schema(stored_schemas.MESSAGES).json(f"{out}/messages")

@@ -18,6 +18,8 @@ from hitlens.functions.windows import utc_day
 from hitlens.operators import anomalies as anom
 from hitlens.operators import ingest, metrics, parse
 from hitlens.session import fresh_folder, use_utc
+from hitlens.sources import stored as stored_schemas
+from hitlens.sources.stored import read_written
 from hitlens.sources.tables import access_lines
 
 SERIES_COLUMNS = ("series", "subject", "window_start", "hit_count", "byte_total")
@@ -52,13 +54,13 @@ def backfill(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> dict[
         ingest.outcome_counts(classified, by=("file_name",)).write.mode("overwrite").parquet(f"{out}/ingest")
     finally:
         classified.unpersist()
-    stored = spark.read.parquet(f"{out}/window_series")
+    stored = read_written(spark, f"{out}/window_series", stored_schemas.SERIES)
     paths = {}
     for name, s in metrics.TABLE_OF_SERIES.items():
         t = metrics.series_table(stored.filter(F.col("series") == name), s).withColumn("day", utc_day(F.col("window_start")))
         _write_by_day(t, f"{out}/{s}")
         paths[s] = f"{out}/{s}"
-    ip = spark.read.parquet(paths["metrics_by_ip"])
+    ip = read_written(spark, paths["metrics_by_ip"], stored_schemas.IP_METRICS)
     board = metrics.ip_leaderboard(ip).withColumn("day", utc_day(F.col("window_start")))
     _write_by_day(board, f"{out}/top_ips_by_window")
     paths["top_ips_by_window"] = f"{out}/top_ips_by_window"
@@ -75,7 +77,7 @@ def backfill_access_metrics(spark: SparkSession, data_dir: str, out: str | None
     use_utc(spark)
     out = out or fresh_folder(spark, "backfill")
     paths = backfill(access_lines(spark, data_dir), out, settings)
-    return spark.read.parquet(paths["window_series"]).select(*SERIES_COLUMNS)
+    return read_written(spark, paths["window_series"], stored_schemas.SERIES).select(*SERIES_COLUMNS)
 
 
 def land_parsed_events(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,5 +102,5 @@ def land_parsed_events(spark: SparkSession, data_dir: str, out: str | None = Non
         c.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         c.unpersist()
-    stored = spark.read.parquet(f"{out}/events")
+    stored = read_written(spark, f"{out}/events", stored_schemas.LANDED_EVENTS)
     return stored.select(*parse.EVENT_COLUMNS, "status_class", "day")

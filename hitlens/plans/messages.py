@@ -11,6 +11,7 @@ from hitlens.functions.windows import utc_day
 from hitlens.operators import anomalies as anom
 from hitlens.operators import decode, metrics
 from hitlens.session import fresh_folder, use_utc
+from hitlens.sources.stored import LANDED_MESSAGES, read_written
 from hitlens.sources.tables import event_messages
 
 
@@ -59,5 +60,5 @@ def land_decoded_messages(spark: SparkSession, data_dir: str, out: str | None =
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         d.unpersist()
-    stored = spark.read.parquet(f"{out}/events")
+    stored = read_written(spark, f"{out}/events", LANDED_MESSAGES)
     return stored.select(*decode.DECODED_COLUMNS, "day")

@@ -14,6 +14,7 @@ from hitlens.config import DEFAULTS, Settings
 from hitlens.operators import compaction, lookups
 from hitlens.plans.access_log import DEFAULT_IP, DEFAULT_PATH, DEFAULT_WINDOW
 from hitlens.session import fresh_folder, use_utc
+from hitlens.sources.stored import COMPACTED, read_written
 from hitlens.sources.tables import window_updates
 
 # Series names used by the stored tables.
@@ -45,7 +46,7 @@ def compact_updates(updates: DataFrame, out: str, previous: DataFrame | None = N
 
 def read_compacted(spark: SparkSession, out: str) -> DataFrame:
     """The stored tables as one ``series, subject, window_start, day, hit_count, byte_total, batch_id`` frame."""
-    return spark.read.parquet(out).select(*STORED_COLUMNS, "batch_id")
+    return read_written(spark, out, COMPACTED).select(*STORED_COLUMNS, "batch_id")
 
 
 def compact_window_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -20,10 +20,12 @@ from hitlens.operators import decode, ingest, metrics, parse
 from hitlens.operators.compaction import compact
 from hitlens.session import fresh_folder, use_utc
 from hitlens.sources.replay import replay_to_folder
+from hitlens.sources.stored import DECODED_MESSAGES, MESSAGES, read_written
 from hitlens.sources.tables import read_table, stream_table
 from hitlens.streaming import jobs
 
 MESSAGE_OUTCOMES = ("usable", ev.UNDECODABLE, ev.BAD_TIME)
+UPDATES_WITH_BATCH = "series string, subject string, window_start timestamp, hit_count bigint, byte_total bigint, batch_id bigint"
 
 
 class Run:
@@ -166,7 +168,7 @@ def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _stream(spark, run, "event_messages")
     rows = decode.decode_messages(src).select(*decode.DECODED_COLUMNS)
     jobs.run_to_end(jobs.start_file_sink(rows, f"{run.store}/decoded", run.checkpoint("decoded")))
-    return spark.read.parquet(f"{run.store}/decoded").select(*decode.DECODED_COLUMNS)
+    return read_written(spark, f"{run.store}/decoded", DECODED_MESSAGES).select(*decode.DECODED_COLUMNS)
 
 
 def stream_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def stream_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     jobs.run_to_end(q)
-    stored = spark.read.parquet(f"{run.store}/updates")
+    stored = read_written(spark, f"{run.store}/updates", UPDATES_WITH_BATCH)
     return compact(stored).select("series", "subject", "window_start", "day", "hit_count", "byte_total")
 
 
@@ -242,4 +244,4 @@ def stream_replay_log_to_messages(spark: SparkSession, data_dir: str) -> DataFra
     q1 = jobs.start_file_sink(msgs, f"{run.store}/messages", run.checkpoint("messages"), fmt="json")
     q2 = jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting"))
     jobs.run_to_end(q1, q2)
-    return spark.read.schema("line_id bigint, key string, value string").json(f"{run.store}/messages")
+    return spark.read.schema(MESSAGES).json(f"{run.store}/messages")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +13,14 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All written micro-batches with their ``batch_id``; empty if none was written yet."""
+    """All written micro-batches with their ``batch_id``; empty before the first batch."""
+    full = f"{schema}, batch_id bigint"
     try:
-        return spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*")
-    except Exception as exc:  # no batch folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        raise
+        return spark.read.schema(full).parquet(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], full)
 
 
 def latest(rows: DataFrame, key: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
