@@ -16,18 +16,26 @@ from hitlens.functions import events as ev
 DECODED_COLUMNS = ("partition", "offset", *ev.EVENT_FIELDS, "event_time")
 
 
+def _once(value, name: str):
+    """Compute ``value`` once per row as ``name`` behind a generator.
+
+    Catalyst neither pushes filters through a generator's output nor
+    copies the expression into them, so the JSON parse runs once per
+    message, after any redistribution of the raw rows.
+    """
+    return F.explode(F.array(value)).alias(name)
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """``keep..., host .. bytes, event_time, decodable``."""
+    """``keep..., decodable, host .. bytes, event_time``."""
     text = F.col("value").cast("string")
-    staged = messages.select(*keep, text.alias("_text"))
-    decoded = staged.select(
+    parsed = messages.select(
         *keep,
-        ev.is_json_object(F.col("_text")).alias("decodable"),
-        ev.decode_event(F.col("_text")).alias("_e"),
+        _once(F.struct(ev.is_json_object(text).alias("ok"), ev.decode_event(text).alias("e")), "_d"),
     )
-    fields = [F.when(F.col("decodable"), F.col(f"_e.{f}")).alias(f) for f in ev.EVENT_FIELDS]
-    flat = decoded.select(*keep, "decodable", *fields)
-    return flat.withColumn("event_time", ev.event_time_of(F.col("timestamp")))
+    fields = [F.when(F.col("_d.ok"), F.col(f"_d.e.{f}")).alias(f) for f in ev.EVENT_FIELDS]
+    flat = parsed.select(*keep, F.col("_d.ok").alias("decodable"), *fields)
+    return flat.select("*", _once(ev.event_time_of(F.col("timestamp")), "event_time"))
 
 
 def message_outcome():

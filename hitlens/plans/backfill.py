@@ -25,59 +25,77 @@ from hitlens.sources.tables import access_lines
 SERIES_COLUMNS = ("series", "subject", "window_start", "hit_count", "byte_total")
 
 
-def _write_by_day(df: DataFrame, path: str, *extra_partitions: str) -> None:
+def _write_by_day(df: DataFrame, path: str, *sort_cols: str, files_per_day: int = 1) -> None:
+    """Write ``df`` partitioned by ``day``, replacing the days it holds.
+
+    Rows are first grouped so that each day lands in ``files_per_day``
+    files (split by a hash of the first sort column when larger than one),
+    instead of one small file per task and day, and sorted by key and
+    window inside each file so Parquet statistics let lookups skip row
+    groups.
+    """
+    parts = [F.col("day")]
+    if files_per_day > 1 and sort_cols:
+        parts.append(F.pmod(F.hash(F.col(sort_cols[0])), F.lit(files_per_day)))
+    laid_out = df.repartition(*parts).sortWithinPartitions("day", *sort_cols)
     (
-        df.write.mode("overwrite")
+        laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*extra_partitions, "day")
+        .partitionBy("day")
         .parquet(path)
     )
 
 
 def backfill(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> dict[str, str]:
-    """Parse ``lines`` and write the five result tables under ``out``.
+    """Parse ``lines`` and write the result tables under ``out``.
 
     Tables: ``metrics_by_path``, ``metrics_by_ip``, ``metrics_by_status``,
     ``top_ips_by_window``, ``anomalies`` (each partitioned by ``day``), and
-    ``ingest`` (per-file accepted and rejected line counts).  Returns the
-    table folders by name.
+    ``ingest`` (per-file accepted and rejected line counts).  The raw lines
+    are parsed once and the three series come from one aggregation; the
+    aggregate, far smaller than the log, is kept for the five writes that
+    read it.  Returns the table folders by name.
     """
     spark = lines.sparkSession
     use_utc(spark)
     classified = parse.classify_lines(lines, keep=("line_id", "file_name")).persist(StorageLevel.MEMORY_AND_DISK)
+    series = None
+    paths = {name: f"{out}/{name}" for name in (*metrics.TABLE_OF_SERIES.values(), "top_ips_by_window", "anomalies", "ingest")}
     try:
-        accepted = classified.filter(F.col("reason").isNull()).select(
-            "event_time", "path", "client_ip", F.col("status"), "bytes"
-        )
-        series = metrics.all_series(accepted, settings).withColumn("day", utc_day(F.col("window_start")))
-        _write_by_day(series, f"{out}/window_series", "series")
-        ingest.outcome_counts(classified, by=("file_name",)).write.mode("overwrite").parquet(f"{out}/ingest")
+        accepted = classified.filter(F.col("reason").isNull()).select("event_time", "path", "client_ip", "status", "bytes")
+        series = metrics.all_series(accepted, settings).persist(StorageLevel.MEMORY_AND_DISK)
+        for name, table in metrics.TABLE_OF_SERIES.items():
+            rows = metrics.series_table(series, table).withColumn("day", utc_day(F.col("window_start")))
+            _write_by_day(rows, paths[table], metrics.KEY_OF_SERIES[metrics.SERIES_OF_TABLE[table]], "window_start")
+        ingest.outcome_counts(classified, by=("file_name",)).write.mode("overwrite").parquet(paths["ingest"])
+        board = metrics.ip_leaderboard(metrics.series_table(series, "metrics_by_ip"))
+        _write_by_day(board.withColumn("day", utc_day(F.col("window_start"))), paths["top_ips_by_window"], "window_start", "rank")
+        _write_by_day(anom.series_anomalies(series, settings.ip_floor, settings.status_floor), paths["anomalies"], "window_start")
     finally:
         classified.unpersist()
-    stored = read_written(spark, f"{out}/window_series", stored_schemas.SERIES)
-    paths = {}
-    for name, s in metrics.TABLE_OF_SERIES.items():
-        t = metrics.series_table(stored.filter(F.col("series") == name), s).withColumn("day", utc_day(F.col("window_start")))
-        _write_by_day(t, f"{out}/{s}")
-        paths[s] = f"{out}/{s}"
-    ip = read_written(spark, paths["metrics_by_ip"], stored_schemas.IP_METRICS)
-    board = metrics.ip_leaderboard(ip).withColumn("day", utc_day(F.col("window_start")))
-    _write_by_day(board, f"{out}/top_ips_by_window")
-    paths["top_ips_by_window"] = f"{out}/top_ips_by_window"
-    flagged = anom.series_anomalies(stored, settings.ip_floor, settings.status_floor)
-    _write_by_day(flagged, f"{out}/anomalies")
-    paths["anomalies"] = f"{out}/anomalies"
-    paths["window_series"] = f"{out}/window_series"
-    paths["ingest"] = f"{out}/ingest"
+        if series is not None:
+            series.unpersist()
     return paths
 
 
+def read_series(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The three written series as ``series, subject, window_start, hit_count, byte_total``."""
+    p = read_written(spark, paths["metrics_by_path"], stored_schemas.PATH_METRICS)
+    i = read_written(spark, paths["metrics_by_ip"], stored_schemas.IP_METRICS)
+    s = read_written(spark, paths["metrics_by_status"], stored_schemas.STATUS_METRICS)
+    return (
+        p.select(F.lit(metrics.PATH).alias("series"), F.col("path").alias("subject"), "window_start", "hit_count", "byte_total")
+        .unionByName(i.select(F.lit(metrics.IP).alias("series"), F.col("client_ip").alias("subject"), "window_start", F.col("request_count").alias("hit_count"), F.lit(None).cast("bigint").alias("byte_total")))
+        .unionByName(s.select(F.lit(metrics.STATUS).alias("series"), F.col("status_class").alias("subject"), "window_start", F.col("count").alias("hit_count"), F.lit(None).cast("bigint").alias("byte_total")))
+    )
+
+
 def backfill_access_metrics(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Run :func:`backfill` over the log and return the written series."""
     use_utc(spark)
     out = out or fresh_folder(spark, "backfill")
     paths = backfill(access_lines(spark, data_dir), out, settings)
-    return read_written(spark, paths["window_series"], stored_schemas.SERIES).select(*SERIES_COLUMNS)
+    return read_series(spark, paths)
 
 
 def land_parsed_events(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,7 +116,7 @@ def land_parsed_events(spark: SparkSession, data_dir: str, out: str | None = Non
             ),
             settings,
         ).withColumn("day", utc_day(F.col("event_time"))).drop("window_start")
-        _write_by_day(landed, f"{out}/events")
+        _write_by_day(landed, f"{out}/events", "line_id")
         c.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         c.unpersist()
