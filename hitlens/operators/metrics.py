@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hitlens.config import DEFAULTS, Settings
 from hitlens.functions.windows import status_class, window_start
+from hitlens.session import ensure_checkpoint_dir
 
 PATH, IP, STATUS = "path", "ip", "status"
 # Extra series of the continuous job: every counted event under one subject,
@@ -108,15 +109,57 @@ def series_table(series: DataFrame, name: str) -> DataFrame:
     return rows.select(*cols)
 
 
-def ip_leaderboard(ip_series: DataFrame, max_rank: int | None = None) -> DataFrame:
+# Largest n for which a top-n leaderboard keeps each window in one group;
+# Spark then cuts every window to n rows inside each task before the shuffle.
+TOP_N_GROUP_LIMIT = 1000
+
+
+def ip_leaderboard(ip_series: DataFrame, max_rank: int | None = None, partitions: int | None = None) -> DataFrame:
     """Rank the IPs of each window by count descending, then IP text ascending.
 
-    ``window_start, client_ip, request_count, rank``.  With ``max_rank``
-    Spark limits each window group before the shuffle (WindowGroupLimit),
-    so only the top rows of each task travel.
+    ``window_start, client_ip, request_count, rank`` with ranks 1, 2, ...
+    per window.
+
+    With a small ``max_rank`` each window is one window-function group, but
+    Spark limits it to ``max_rank`` rows inside every task before the
+    shuffle (WindowGroupLimit), so a busy window never reaches one task
+    whole.  The full ranking (no ``max_rank``) is computed without putting
+    any window into a single task: see :func:`rank_by_range`.
     """
-    w = Window.partitionBy("window_start").orderBy(F.col("request_count").desc(), F.col("client_ip").asc())
-    ranked = ip_series.select("window_start", "client_ip", "request_count", F.row_number().over(w).alias("rank"))
+    if max_rank is not None and max_rank <= TOP_N_GROUP_LIMIT:
+        w = Window.partitionBy("window_start").orderBy(F.col("request_count").desc(), F.col("client_ip").asc())
+        ranked = ip_series.select("window_start", "client_ip", "request_count", F.row_number().over(w).alias("rank"))
+        return ranked.filter(F.col("rank") <= max_rank)
+    ranked = rank_by_range(ip_series.select("window_start", "client_ip", "request_count"), partitions)
     if max_rank is not None:
         ranked = ranked.filter(F.col("rank") <= max_rank)
     return ranked
+
+
+def rank_by_range(ip_series: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Exact per-window ranks, with a busy window split over many tasks.
+
+    The rows are range-partitioned on the full sort key (window, count
+    descending, IP), so a window that holds a large share of all rows spans
+    several contiguous partitions.  The partitioned rows are checkpointed
+    (one consistent split for both uses below).  Each task numbers its own
+    piece of each window; a small table of piece sizes (at most one row
+    per window and partition) gives every piece its offset within the
+    window, and rank = offset + local number.
+    """
+    spark = ip_series.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("window_start").asc(), F.col("request_count").desc(), F.col("client_ip").asc()]
+    pieces = (
+        ip_series.repartitionByRange(n, *order)
+        .withColumn("_piece", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = pieces.groupBy("window_start", "_piece").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("window_start").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("window_start", "_piece", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_piece", "window_start").orderBy(F.col("request_count").desc(), F.col("client_ip").asc())
+    numbered = pieces.withColumn("_local", F.row_number().over(local))
+    ranked = numbered.join(offsets, on=["window_start", "_piece"], how="inner")
+    return ranked.select("window_start", "client_ip", "request_count", (F.col("_offset") + F.col("_local")).cast("int").alias("rank"))

@@ -126,3 +126,18 @@ def test_anomalies_for_day_order(spark):
     for bad in ["07-03-1995", "not-a-date", "1995-02-30"]:
         with pytest.raises(ValueError, match="expected YYYY-MM-DD"):
             lookups.anomalies_for_day(a, bad)
+
+
+def test_ranking_splits_a_busy_window(spark):
+    # One window holds most rows, with long runs of tied counts.
+    busy = datetime(2025, 9, 10, 14, 20)
+    rows = [(f"10.0.{i // 250}.{i % 250}", busy, (i % 7) + 1) for i in range(3000)]
+    rows += [(f"172.16.0.{i}", datetime(2025, 9, 10, 14, 30), i % 3) for i in range(40)]
+    ip = spark.createDataFrame(rows, "client_ip string, window_start timestamp, request_count bigint")
+    got = {(r.window_start, r.client_ip): r.rank for r in metrics.rank_by_range(ip, partitions=16).collect()}
+    want = {}
+    for w in {r[1] for r in rows}:
+        ordered = sorted((r for r in rows if r[1] == w), key=lambda r: (-r[2], r[0]))
+        for rank, r in enumerate(ordered, start=1):
+            want[(w, r[0])] = rank
+    assert got == want

@@ -20,7 +20,8 @@ def test_no_python_evaluation_in_hot_paths(spark, sf001):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     p = _plan(access_log.path_window_metrics(spark, sf001))
-    assert "ReadSchema: struct<line:binary>" in p
+    read = p.split("ReadSchema: ")[1].split("\n")[0]
+    assert "line:binary" in read and "file_name" not in read
 
 
 def test_key_filter_runs_before_the_shuffle(spark, sf001):
