@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.config import DEFAULTS, Settings
+from hitlens.operators import arguments as args
 from hitlens.operators import compaction, lookups
 from hitlens.plans.access_log import DEFAULT_IP, DEFAULT_PATH, DEFAULT_WINDOW
 from hitlens.session import fresh_folder, use_utc
@@ -79,3 +80,33 @@ def stored_top_ips_for_window(spark, data_dir, window: str = DEFAULT_WINDOW, n:
         F.col("subject").alias("client_ip"), "window_start", F.col("hit_count").alias("request_count")
     )
     return lookups.top_ips(rows, window, n, settings)
+
+
+def read_stored_series(spark: SparkSession, store: str, series: str, frm: str, to: str) -> DataFrame:
+    """Stored rows of one series whose window starts in ``[frm, to]``.
+
+    The ``series`` and ``day`` predicates prune the store's partition
+    folders, and the ``window_start`` bounds reach the Parquet scan, so a
+    lookup reads only the days it asks for.
+    """
+    lo, hi = args.check_range(frm, to)
+    rows = read_written(spark, store, COMPACTED)
+    return rows.filter(
+        (F.col("series") == series)
+        & (F.col("day") >= F.lit(lo.date()))
+        & (F.col("day") <= F.lit(hi.date()))
+        & (F.col("window_start") >= F.lit(lo))
+        & (F.col("window_start") <= F.lit(hi))
+    )
+
+
+def served_path_range(spark: SparkSession, store: str, path: str, frm: str, to: str) -> DataFrame:
+    """Path range lookup answered from a compacted store folder."""
+    rows = read_stored_series(spark, store, "metrics_by_path", frm, to)
+    return lookups.path_range(rows.select(F.col("subject").alias("path"), "window_start", "hit_count", "byte_total"), path, frm, to)
+
+
+def served_ip_range(spark: SparkSession, store: str, ip: str, frm: str, to: str) -> DataFrame:
+    """IP range lookup answered from a compacted store folder."""
+    rows = read_stored_series(spark, store, "metrics_by_ip", frm, to)
+    return lookups.ip_range(rows.select(F.col("subject").alias("client_ip"), "window_start", F.col("hit_count").alias("request_count")), ip, frm, to)

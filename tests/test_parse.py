@@ -115,3 +115,15 @@ def test_ingest_accounting_law(spark, odd):
     assert got == want
     for r in rows:
         assert r.lines == r.accepted + r.malformed + r.bad_timestamp + r.non_ip_host
+
+
+def test_raw_log_files_read_as_latin1(spark, tmp_path):
+    from hitlens.sources.logs import read_log_files
+
+    # Made-up log file with a Latin-1 path, a CR line end and an empty line.
+    lines = [f'10.0.0.1 - - {TS} "GET /caf\xe9 HTTP/1.0" 200 1\r', "", f'10.0.0.2 - - {TS} "GET /b HTTP/1.0" 404 -']
+    (tmp_path / "access.log").write_bytes("\n".join(lines).encode("latin-1"))
+    text = read_log_files(spark, str(tmp_path)).withColumn("line_id", F.monotonically_increasing_id())
+    got = parse.classify_lines(text, keep=("line_id",), text_col="text").collect()
+    assert sorted(r.path for r in got if r.reason is None) == ["/b", "/caf\xe9"]
+    assert sum(1 for r in got if r.reason == "malformed") == 1

@@ -37,3 +37,15 @@ def test_stored_lookups_match_sql(spark, sf001):
         got = [tuple(r) for r in fn(spark, sf001).collect()]
         want = [tuple(_naive(v) for v in r) for r in _duck(sf001, sql)]
         assert got == want, fn.__name__
+
+
+def test_served_lookups_prune_days(spark, sf001, tmp_path):
+    out = str(tmp_path / "store")
+    stored.compact_window_updates(spark, sf001, out=out)
+    served = stored.served_path_range(spark, out, "/shop/index.html", "2025-09-05T00:00:00Z", "2025-09-06T12:00:00Z")
+    lazy = stored.stored_path_range_lookup(spark, sf001, "/shop/index.html", "2025-09-05T00:00:00Z", "2025-09-06T12:00:00Z")
+    assert [tuple(r) for r in served.collect()] == [tuple(r) for r in lazy.collect()]
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(series" in plan and "day" in plan.split("PartitionFilters:")[1].split("]")[0]
+    ip = stored.served_ip_range(spark, out, "198.18.7.23", "2025-09-01T00:00:00Z", "2025-10-01T00:00:00Z")
+    assert [tuple(r) for r in ip.collect()] == [tuple(r) for r in stored.stored_ip_range_lookup(spark, sf001).collect()]
