@@ -9,7 +9,7 @@ from hitlens.functions import clf
 from hitlens.functions.events import encode_event
 
 # ISO-8601 rendering of the event instant with an explicit UTC offset.
-MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
 
 
 def outcome_counts(classified: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
