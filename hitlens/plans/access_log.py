@@ -34,30 +34,36 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line as ``line_id, file_name, text``, decoded as Latin-1 and otherwise untouched."""
     use_utc(spark)
     return parse.decode_lines(access_lines(spark, data_dir))
 
 
 def parse_clf_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted lines as typed request events (rejected lines dropped)."""
     return events(spark, data_dir)
 
 
 def clf_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, reason`` of every rejected line: the first check it fails."""
     use_utc(spark)
     return parse.reject_reasons(access_lines(spark, data_dir))
 
 
 def clf_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven raw text fields of every line that fits the grammar, before the time and host checks."""
     use_utc(spark)
     return parse.clf_fields(access_lines(spark, data_dir))
 
 
 def clf_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, time_text, event_time`` for every line that fits the grammar; null time when invalid."""
     use_utc(spark)
     return parse.clf_timestamps(access_lines(spark, data_dir))
 
 
 def enrich_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Accepted events with status class, window start and UTC day."""
     e = parse.enrich(events(spark, data_dir), settings)
     return e.select("line_id", "event_time", "status_class", "window_start", "day")
 
@@ -70,14 +76,17 @@ def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_window_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hits and bytes per 10-minute window and exact path."""
     return metrics.path_metrics(events(spark, data_dir), settings)
 
 
 def ip_window_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Requests per 10-minute window and client IP (host text as written)."""
     return metrics.ip_metrics(events(spark, data_dir), settings)
 
 
 def status_window_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Requests per 10-minute window and status class."""
     return metrics.status_metrics(events(spark, data_dir), settings)
 
 
@@ -87,22 +96,27 @@ def window_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def ip_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every window's IPs ranked by request count, then IP text."""
     return metrics.ip_leaderboard(ip_window_metrics(spark, data_dir, settings))
 
 
 def top_ips_every_window(spark: SparkSession, data_dir: str, n: int = DEFAULTS.default_top_n) -> DataFrame:
+    """The n busiest IPs of every window with their ranks."""
     return lookups.top_ips_every_window(ip_window_metrics(spark, data_dir), n)
 
 
 def top_ips_for_window(spark: SparkSession, data_dir: str, window: str = DEFAULT_WINDOW, n: int = DEFAULTS.default_top_n) -> DataFrame:
+    """The n busiest IPs of the window starting exactly at ``window``."""
     return lookups.top_ips(ip_window_metrics(spark, data_dir), window, n)
 
 
 def ip_request_spikes(spark: SparkSession, data_dir: str, floor: int = DEFAULTS.ip_floor) -> DataFrame:
+    """IP windows whose request count reaches ``floor``."""
     return anom.ip_spikes(ip_window_metrics(spark, data_dir), floor)
 
 
 def error_status_spikes(spark: SparkSession, data_dir: str, floor: int = DEFAULTS.status_floor) -> DataFrame:
+    """4xx or 5xx windows whose count reaches ``floor``, each class judged alone."""
     return anom.status_spikes(status_window_metrics(spark, data_dir), floor)
 
 
@@ -128,30 +142,37 @@ def window_anomalies(
 
 
 def anomalies_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """All anomalies of one UTC day, newest window first."""
     return lookups.anomalies_for_day(anomalies(spark, data_dir), day)
 
 
 def path_range_lookup(spark, data_dir, path: str = DEFAULT_PATH, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """Window rows of one exact path in ``[frm, to]`` (on window start), newest first, capped."""
     return lookups.path_range(path_window_metrics(spark, data_dir), path, frm, to)
 
 
 def ip_range_lookup(spark, data_dir, ip: str = DEFAULT_IP, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """Window rows of one client IP in ``[frm, to]``, newest first, capped."""
     return lookups.ip_range(ip_window_metrics(spark, data_dir), ip, frm, to)
 
 
 def status_range_lookup(spark, data_dir, status_class: str = DEFAULT_STATUS_CLASS, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """Window rows of one status class in ``[frm, to]``, newest first, capped."""
     return lookups.status_range(status_window_metrics(spark, data_dir), status_class, frm, to)
 
 
 def path_range_totals(spark, data_dir, path: str = DEFAULT_PATH, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """Uncapped hits, bytes and non-empty windows of one path over ``[frm, to]``."""
     return lookups.path_totals(path_window_metrics(spark, data_dir), path, frm, to)
 
 
 def ip_range_totals(spark, data_dir, ip: str = DEFAULT_IP, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """Uncapped requests and non-empty windows of one client IP over ``[frm, to]``."""
     return lookups.ip_totals(ip_window_metrics(spark, data_dir), ip, frm, to)
 
 
 def status_range_totals(spark, data_dir, status_class: str = DEFAULT_STATUS_CLASS, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """Uncapped requests and non-empty windows of one status class over ``[frm, to]``."""
     return lookups.status_totals(status_window_metrics(spark, data_dir), status_class, frm, to)
 
 
@@ -194,28 +215,34 @@ def table_row_counts(
 
 
 def _export(spark: SparkSession, records: DataFrame, label: str, out: str | None) -> DataFrame:
+    """Write records as JSON lines and return them."""
     out = out or fresh_folder(spark, label)
     export.write_json_records(records, out)
     return records
 
 
 def export_path_records(spark, data_dir, out: str | None = None) -> DataFrame:
+    """The default path range lookup as public JSON records (also written)."""
     return _export(spark, export.path_records(path_range_lookup(spark, data_dir)), "path-records", out)
 
 
 def export_ip_records(spark, data_dir, out: str | None = None) -> DataFrame:
+    """The default IP range lookup as public JSON records (also written)."""
     return _export(spark, export.ip_records(ip_range_lookup(spark, data_dir)), "ip-records", out)
 
 
 def export_status_records(spark, data_dir, out: str | None = None) -> DataFrame:
+    """The default status-class range lookup as public JSON records (also written)."""
     return _export(spark, export.status_records(status_range_lookup(spark, data_dir)), "status-records", out)
 
 
 def export_top_ip_records(spark, data_dir, out: str | None = None) -> DataFrame:
+    """The default top-N lookup as public JSON records (also written)."""
     return _export(spark, export.top_ip_records(top_ips_for_window(spark, data_dir)), "top-ip-records", out)
 
 
 def export_anomaly_records(spark, data_dir, out: str | None = None) -> DataFrame:
+    """The default day's anomalies as public JSON records (also written)."""
     return _export(spark, export.anomaly_records(anomalies_for_day(spark, data_dir)), "anomaly-records", out)
 
 

@@ -16,6 +16,7 @@ from hitlens.sources.tables import event_messages
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages decoded with the event schema, plus ``decodable``."""
     use_utc(spark)
     return decode.decode_messages(event_messages(spark, data_dir))
 
@@ -26,6 +27,7 @@ def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of undecodable, time-less and usable messages, and usable ones missing a key."""
     return decode.reject_counts(decoded(spark, data_dir))
 
 
@@ -38,6 +40,7 @@ def message_window_metrics(spark: SparkSession, data_dir: str, settings: Setting
 def message_anomalies(
     spark: SparkSession, data_dir: str, ip_floor: int = DEFAULTS.ip_floor, status_floor: int = DEFAULTS.status_floor
 ) -> DataFrame:
+    """Spike rules over the series recounted from the messages."""
     return anom.series_anomalies(message_window_metrics(spark, data_dir), ip_floor, status_floor)
 
 

@@ -13,17 +13,20 @@ from hitlens.sources.tables import lookup_requests
 
 
 def request_normalisation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every request with its lookup and typed, defaulted arguments."""
     use_utc(spark)
     n = requests.normalise(lookup_requests(spark, data_dir), settings)
     return n.select("request_id", "tool", "subject", "from_ts", "to_ts", "window_ts", "day_date", "n_final")
 
 
 def request_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every request with the message of the first rule it breaks (null when valid)."""
     use_utc(spark)
     return requests.validate(lookup_requests(spark, data_dir), settings).select("request_id", "error")
 
 
 def _valid(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Valid normalised requests."""
     use_utc(spark)
     return requests.valid_requests(lookup_requests(spark, data_dir), settings)
 
@@ -36,21 +39,25 @@ def _series(spark: SparkSession, data_dir: str, settings: Settings):
 
 
 def bulk_range_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Window rows of every valid range request (newest 10,000 per request)."""
     s, bounds = _series(spark, data_dir, settings)
     return bulk.bulk_range_rows(_valid(spark, data_dir, settings), s, bounds, settings)
 
 
 def bulk_range_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Uncapped totals of every valid range request with at least one window."""
     s, bounds = _series(spark, data_dir, settings)
     return bulk.bulk_range_totals(_valid(spark, data_dir, settings), s, bounds)
 
 
 def bulk_widen_empty(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Totals of every valid range request, widening empty ranges once to the default range."""
     s, bounds = _series(spark, data_dir, settings)
     return bulk.bulk_widen_empty(_valid(spark, data_dir, settings), s, bounds, settings)
 
 
 def bulk_top_ips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Top-N rows of every valid top-N request."""
     ip = access_log.ip_window_metrics(spark, data_dir, settings)
     return bulk.bulk_top_ips(_valid(spark, data_dir, settings), ip, settings)
 
@@ -58,6 +65,7 @@ def bulk_top_ips(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def bulk_day_anomalies(
     spark: SparkSession, data_dir: str, ip_floor: int = DEFAULTS.ip_floor, status_floor: int = DEFAULTS.status_floor
 ) -> DataFrame:
+    """Anomaly rows of every valid anomaly-day request."""
     a = access_log.anomalies(spark, data_dir, ip_floor, status_floor)
     return bulk.bulk_day_anomalies(_valid(spark, data_dir, DEFAULTS), a)
 

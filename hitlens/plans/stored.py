@@ -51,6 +51,7 @@ def read_compacted(spark: SparkSession, out: str) -> DataFrame:
 
 
 def compact_window_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Compact the window update rows into a day-partitioned store and return its rows."""
     use_utc(spark)
     out = out or fresh_folder(spark, "stored")
     return compact_updates(window_updates(spark, data_dir), out).select(*STORED_COLUMNS)
@@ -64,11 +65,13 @@ def _stored(spark: SparkSession, data_dir: str, series: str) -> DataFrame:
 
 
 def stored_path_range_lookup(spark, data_dir, path: str = DEFAULT_PATH, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """Path range lookup over the current (last-written) stored rows."""
     rows = _stored(spark, data_dir, "metrics_by_path").select(F.col("subject").alias("path"), "window_start", "hit_count", "byte_total")
     return lookups.path_range(rows, path, frm, to)
 
 
 def stored_ip_range_lookup(spark, data_dir, ip: str = DEFAULT_IP, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to) -> DataFrame:
+    """IP range lookup over the current stored rows."""
     rows = _stored(spark, data_dir, "metrics_by_ip").select(
         F.col("subject").alias("client_ip"), "window_start", F.col("hit_count").alias("request_count")
     )
@@ -76,6 +79,7 @@ def stored_ip_range_lookup(spark, data_dir, ip: str = DEFAULT_IP, frm: str = DEF
 
 
 def stored_top_ips_for_window(spark, data_dir, window: str = DEFAULT_WINDOW, n: int = DEFAULTS.default_top_n, settings: Settings = DEFAULTS) -> DataFrame:
+    """Top-N IPs of one window over the current stored rows."""
     rows = _stored(spark, data_dir, "metrics_by_ip").select(
         F.col("subject").alias("client_ip"), "window_start", F.col("hit_count").alias("request_count")
     )
@@ -110,3 +114,22 @@ def served_ip_range(spark: SparkSession, store: str, ip: str, frm: str, to: str)
     """IP range lookup answered from a compacted store folder."""
     rows = read_stored_series(spark, store, "metrics_by_ip", frm, to)
     return lookups.ip_range(rows.select(F.col("subject").alias("client_ip"), "window_start", F.col("hit_count").alias("request_count")), ip, frm, to)
+
+
+def served_path_range_lookup(spark: SparkSession, data_dir: str, path: str = DEFAULT_PATH, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to, out: str | None = None) -> DataFrame:
+    """Compact the window updates into a day-partitioned store, then answer a path range from it.
+
+    The lookup reads only the store folders of the asked series and days.
+    """
+    use_utc(spark)
+    out = out or fresh_folder(spark, "served")
+    compact_updates(window_updates(spark, data_dir), out)
+    return served_path_range(spark, out, path, frm, to)
+
+
+def served_ip_range_lookup(spark: SparkSession, data_dir: str, ip: str = DEFAULT_IP, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to, out: str | None = None) -> DataFrame:
+    """Compact the window updates into a day-partitioned store, then answer an IP range from it."""
+    use_utc(spark)
+    out = out or fresh_folder(spark, "served")
+    compact_updates(window_updates(spark, data_dir), out)
+    return served_ip_range(spark, out, ip, frm, to)

@@ -47,10 +47,12 @@ class Run:
 
 
 def _land(spark: SparkSession, data_dir: str, table: str, order_col: str, run: Run, chunks: int, first: int = 0, last: int | None = None) -> int:
+    """Replay ``table`` into the run's landing folder; returns the number of arrivals."""
     return replay_to_folder(read_table(spark, data_dir, table), run.landing, order_col, chunks, first, last, run.files)
 
 
 def _stream(spark: SparkSession, run: Run, table: str) -> DataFrame:
+    """Streaming read of the run's landing folder, one arrival per micro-batch."""
     return stream_table(spark, run.landing, table, max_files_per_trigger=run.files)
 
 
@@ -60,11 +62,13 @@ def message_events(messages: DataFrame) -> DataFrame:
 
 
 def message_outcomes(messages: DataFrame) -> DataFrame:
+    """``outcome`` of every message: usable, undecodable or bad_time."""
     d = decode.decode_messages(messages)
     return d.select(F.coalesce(decode.message_outcome(), F.lit("usable")).alias("outcome"))
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
+    """``outcome`` of every line: accepted or its reject reason."""
     return parse.classify_lines(lines).select(parse.outcome().alias("outcome"))
 
 
@@ -81,26 +85,31 @@ def run_message_metrics(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _series_of(spark: SparkSession, run: Run, series: str) -> DataFrame:
+    """Current stored rows of one series of a run."""
     return jobs.stored_series(spark, run.store).filter(F.col("series") == series)
 
 
 def stream_access_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whole-window counts of the three series kept by the continuous job."""
     run = run_message_metrics(spark, data_dir, settings)
     s = jobs.stored_series(spark, run.store)
     return s.filter(F.col("series").isin(*metrics.SERIES)).select("series", "subject", "window_start", "hit_count", "byte_total")
 
 
 def stream_path_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hits and bytes per path and window kept by the continuous job."""
     run = run_message_metrics(spark, data_dir, settings)
     return metrics.series_table(_series_of(spark, run, metrics.PATH), "metrics_by_path")
 
 
 def stream_ip_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Requests per client IP and window kept by the continuous job."""
     run = run_message_metrics(spark, data_dir, settings)
     return metrics.series_table(_series_of(spark, run, metrics.IP), "metrics_by_ip")
 
 
 def stream_status_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Requests per status class and window kept by the continuous job."""
     run = run_message_metrics(spark, data_dir, settings)
     return metrics.series_table(_series_of(spark, run, metrics.STATUS), "metrics_by_status")
 
@@ -113,6 +122,7 @@ def stream_top_ips(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def stream_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Spikes flagged by the continuous job, at their current counts."""
     run = run_message_metrics(spark, data_dir, settings)
     return jobs.stored_anomalies(spark, run.store)
 
