@@ -43,11 +43,16 @@ def range_requests(valid: DataFrame) -> DataFrame:
 
 
 def day_bounds(series: DataFrame) -> tuple[date, date] | None:
-    """First and last UTC day holding a window (two scalars on the driver)."""
-    row = series.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+    """First and last UTC day holding a window (two scalars on the driver).
+
+    The days are computed by Spark in the session zone (UTC), so the
+    driver's own time zone plays no part.
+    """
+    day = utc_day(F.col("window_start"))
+    row = series.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if row is None or row.lo is None:
         return None
-    return row.lo.date(), row.hi.date()
+    return row.lo, row.hi
 
 
 # Largest number of (request range, day) rows sent to every task as a

@@ -136,12 +136,14 @@ def start_file_sink(rows: DataFrame, out: str, checkpoint: str, fmt: str = "parq
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for ``availableNow`` queries to finish; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {q.exception()}")
+    """Wait for ``availableNow`` queries to finish; on a failure stop the others and re-raise."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 # Readers of the stored output ------------------------------------------------

@@ -1,9 +1,15 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+# Collected timestamps are compared as naive UTC values.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
