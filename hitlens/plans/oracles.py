@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states exactly.
+"""SQL statements (DuckDB dialect) of the jobs whose result plain SQL states exactly.
 
 Views carry the input tables' names.  These texts serve as independent
 checks of the Spark jobs in the tests.

@@ -141,3 +141,9 @@ def test_ranking_splits_a_busy_window(spark):
         for rank, r in enumerate(ordered, start=1):
             want[(w, r[0])] = rank
     assert got == want
+
+
+def test_three_series_share_the_grand_total(spark, odd, events):
+    s = access_log.window_series(spark, odd)
+    totals = {r.series: r.total for r in s.groupBy("series").agg({"hit_count": "sum"}).withColumnRenamed("sum(hit_count)", "total").collect()}
+    assert totals == {"path": len(events), "ip": len(events), "status": len(events)}
