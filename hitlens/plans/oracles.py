@@ -46,3 +46,87 @@ FROM {_STORED.format(series='metrics_by_ip')}
 WHERE window_start = TIMESTAMPTZ '2025-09-10 14:20:00+00'
 ORDER BY request_count DESC, client_ip ASC LIMIT 10
 """
+
+# Every message decoded: eight typed event fields, whether the value is one
+# JSON object (ok) and the UTC event time.  A value that is not exactly one
+# JSON object gives nulls everywhere; a field of the wrong JSON type is null.
+_DECODED = r"""
+WITH m AS (
+  SELECT "partition", "offset", decode(value) AS s FROM event_messages
+), v AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(s) THEN s END AS s FROM m
+), o AS (
+  SELECT "partition", "offset", coalesce(json_type(s) = 'OBJECT', false) AS ok,
+         CASE WHEN json_type(s) = 'OBJECT' THEN s END AS s
+  FROM v
+), f AS (
+  SELECT "partition", "offset", ok,
+    CASE WHEN ok AND json_type(s, '$.host') = 'VARCHAR' THEN json_extract_string(s, '$.host') END AS host,
+    CASE WHEN ok AND json_type(s, '$.client_ip') = 'VARCHAR' THEN json_extract_string(s, '$.client_ip') END AS client_ip,
+    CASE WHEN ok AND json_type(s, '$.timestamp') = 'VARCHAR' THEN json_extract_string(s, '$.timestamp') END AS "timestamp",
+    CASE WHEN ok AND json_type(s, '$.method') = 'VARCHAR' THEN json_extract_string(s, '$.method') END AS method,
+    CASE WHEN ok AND json_type(s, '$.path') = 'VARCHAR' THEN json_extract_string(s, '$.path') END AS path,
+    CASE WHEN ok AND json_type(s, '$.protocol') = 'VARCHAR' THEN json_extract_string(s, '$.protocol') END AS protocol,
+    CASE WHEN ok AND json_type(s, '$.status') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(s, '$.status') AS INTEGER) END AS status,
+    CASE WHEN ok AND json_type(s, '$.bytes') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(s, '$.bytes') AS BIGINT) END AS bytes
+  FROM o
+)
+SELECT "partition", "offset", host, client_ip, "timestamp", method, path, protocol, status, bytes, ok,
+  CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+       THEN TRY_CAST(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\d{2}:\d{2})$') THEN "timestamp" ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ)
+            AT TIME ZONE 'UTC'
+  END AS event_time
+FROM f
+"""
+
+# Every message as typed event fields and event time.
+DECODE_EVENT_MESSAGES_SQL = f"""
+SELECT "partition", "offset", host, client_ip, "timestamp", method, path, protocol, status, bytes, event_time
+FROM ({_DECODED})
+"""
+
+# One row of message counts by outcome, and usable messages missing a key.
+MESSAGE_REJECT_COUNTS_SQL = f"""
+WITH j AS ({_DECODED})
+SELECT CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS undecodable,
+       CAST(count(*) FILTER (WHERE ok AND event_time IS NULL) AS BIGINT) AS bad_time,
+       CAST(count(*) FILTER (WHERE ok AND event_time IS NOT NULL) AS BIGINT) AS usable,
+       CAST(count(*) FILTER (WHERE ok AND event_time IS NOT NULL AND client_ip IS NULL) AS BIGINT) AS null_client_ip,
+       CAST(count(*) FILTER (WHERE ok AND event_time IS NOT NULL AND path IS NULL) AS BIGINT) AS null_path,
+       CAST(count(*) FILTER (WHERE ok AND event_time IS NOT NULL AND status IS NULL) AS BIGINT) AS null_status
+FROM j
+"""
+
+# The three 10-minute window series recounted from the usable messages.
+MESSAGE_WINDOW_METRICS_SQL = f"""
+WITH e AS (
+  SELECT *, make_timestamp((epoch_us(event_time) // 600000000) * 600000000) AS window_start
+  FROM ({_DECODED}) WHERE event_time IS NOT NULL
+)
+SELECT 'path' AS series, path AS subject, window_start, CAST(count(*) AS BIGINT) AS hit_count,
+       CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS byte_total
+FROM e WHERE path IS NOT NULL GROUP BY path, window_start
+UNION ALL
+SELECT 'ip', client_ip, window_start, CAST(count(*) AS BIGINT), CAST(NULL AS BIGINT)
+FROM e WHERE client_ip IS NOT NULL GROUP BY client_ip, window_start
+UNION ALL
+SELECT 'status', CAST(trunc(status / 100) AS INTEGER) || 'xx', window_start, CAST(count(*) AS BIGINT), CAST(NULL AS BIGINT)
+FROM e WHERE status IS NOT NULL GROUP BY 2, window_start
+"""
+
+def message_anomalies_sql(ip_floor: int = 500, status_floor: int = 200) -> str:
+    """Spikes over the message series: IP windows at ``ip_floor``, 4xx or 5xx windows at ``status_floor``."""
+    return f"""
+WITH s AS ({MESSAGE_WINDOW_METRICS_SQL})
+SELECT CAST(window_start AS DATE) AS day, window_start, 'ip_request_spike' AS metric, subject,
+       hit_count AS value, CAST({int(ip_floor)} AS BIGINT) AS threshold
+FROM s WHERE series = 'ip' AND hit_count >= {int(ip_floor)}
+UNION ALL
+SELECT CAST(window_start AS DATE), window_start, 'status_' || subject || '_spike', subject, hit_count, CAST({int(status_floor)} AS BIGINT)
+FROM s WHERE series = 'status' AND subject IN ('4xx', '5xx') AND hit_count >= {int(status_floor)}
+"""
+
+
+# Spikes at the default floors (500 per IP, 200 per 4xx or 5xx class) over the message series.
+MESSAGE_ANOMALIES_SQL = message_anomalies_sql()

@@ -67,3 +67,25 @@ def test_undecodable_shapes(spark):
     got = {r.offset: r for r in decode.decode_messages(df).collect()}
     assert [got[i].decodable for i in range(6)] == [True, True, False, False, False, False]
     assert got[0].host == "a" and got[0].status is None and got[0].bytes == 5
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_message_jobs_match_sql(spark, which, request):
+    import duckdb
+
+    from hitlens.plans import oracles
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW event_messages AS SELECT * FROM '{folder}/event_messages.parquet'")
+    cases = [
+        (messages.decode_event_messages, oracles.DECODE_EVENT_MESSAGES_SQL),
+        (messages.message_reject_counts, oracles.MESSAGE_REJECT_COUNTS_SQL),
+        (messages.message_window_metrics, oracles.MESSAGE_WINDOW_METRICS_SQL),
+        (lambda s, d: messages.message_anomalies(s, d, 2, 3), oracles.message_anomalies_sql(2, 3)),
+    ]
+    for fn, sql in cases:
+        want = sorted(tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r) for r in con.execute(sql).fetchall())
+        got = sorted(tuple(r) for r in fn(spark, folder).collect())
+        assert got == want
