@@ -130,3 +130,60 @@ FROM s WHERE series = 'status' AND subject IN ('4xx', '5xx') AND hit_count >= {i
 
 # Spikes at the default floors (500 per IP, 200 per 4xx or 5xx class) over the message series.
 MESSAGE_ANOMALIES_SQL = message_anomalies_sql()
+
+
+def _instant(col: str) -> str:
+    """DuckDB expression: UTC instant of an ISO argument text, null for other shapes."""
+    shape = r"'\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?'"
+    full = f"CASE WHEN length({col}) = 10 THEN {col} || 'T00:00:00' ELSE {col} END"
+    secs = f"regexp_replace({full}, '^(.{{10}}[T ]\\d{{2}}:\\d{{2}})(Z|[+-]\\d{{2}}:\\d{{2}})?$', '\\1:00\\2')"
+    zoned = f"CASE WHEN regexp_matches({secs}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {secs} ELSE {secs} || 'Z' END"
+    return f"CASE WHEN regexp_full_match({col}, {shape}) THEN TRY_CAST({zoned} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"
+
+
+# Every request with its lookup and typed arguments; missing range bounds
+# take September 2025, a null or zero n becomes 10.
+REQUEST_NORMALISATION_SQL = f"""
+WITH r AS (
+  SELECT *, CASE metric WHEN 'hits_for_path' THEN 'count_hits' WHEN 'ip_volume' THEN 'ip_volume'
+                        WHEN 'status_distribution' THEN 'status_distribution' WHEN 'top_ips' THEN 'top_ips'
+                        WHEN 'anomalies' THEN 'list_anomalies' END AS tool
+  FROM lookup_requests
+)
+SELECT request_id, tool, subject,
+  CASE WHEN tool IN ('count_hits', 'ip_volume', 'status_distribution')
+       THEN CASE WHEN "from" IS NULL THEN TIMESTAMP '2025-09-01 00:00:00' ELSE {_instant('"from"')} END END AS from_ts,
+  CASE WHEN tool IN ('count_hits', 'ip_volume', 'status_distribution')
+       THEN CASE WHEN "to" IS NULL THEN TIMESTAMP '2025-10-01 00:00:00' ELSE {_instant('"to"')} END END AS to_ts,
+  CASE WHEN tool = 'top_ips' THEN {_instant('"from"')} END AS window_ts,
+  CASE WHEN tool = 'list_anomalies' AND regexp_full_match(day, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(day AS DATE) END AS day_date,
+  CASE WHEN tool = 'top_ips' THEN CASE WHEN coalesce(n, 0) = 0 THEN 10 ELSE n END END AS n_final
+FROM r
+"""
+
+# The message of the first rule each request breaks (null when valid).
+REQUEST_VALIDATION_SQL = f"""
+WITH q AS (
+  SELECT x.*, r."from" AS raw_from, r.day AS raw_day
+  FROM ({REQUEST_NORMALISATION_SQL}) x JOIN lookup_requests r USING (request_id)
+)
+SELECT request_id,
+  CASE
+    WHEN tool IS NULL THEN 'could not map question to a known metric'
+    WHEN (tool IN ('count_hits', 'ip_volume', 'status_distribution') AND subject IS NULL)
+      OR (tool = 'top_ips' AND raw_from IS NULL) OR (tool = 'list_anomalies' AND raw_day IS NULL)
+      THEN 'invalid or missing parameter'
+    WHEN tool = 'count_hits' AND regexp_full_match(subject, '\\s*') THEN 'path must not be blank'
+    WHEN tool = 'ip_volume' AND NOT regexp_full_match(subject, '(([01]?\\d?\\d|2[0-4]\\d|25[0-5])\\.){{3}}([01]?\\d?\\d|2[0-4]\\d|25[0-5])')
+      THEN 'ip must be a valid IPv4 address'
+    WHEN tool = 'status_distribution' AND NOT regexp_full_match(subject, '[1-5]xx')
+      THEN 'statusClass must be one of: 1xx 2xx 3xx 4xx 5xx'
+    WHEN tool IN ('count_hits', 'ip_volume', 'status_distribution') AND from_ts IS NULL THEN 'invalid ISO-8601 value for parameter: from'
+    WHEN tool IN ('count_hits', 'ip_volume', 'status_distribution') AND to_ts IS NULL THEN 'invalid ISO-8601 value for parameter: to'
+    WHEN tool IN ('count_hits', 'ip_volume', 'status_distribution') AND to_ts < from_ts THEN 'to must not be before from'
+    WHEN tool = 'top_ips' AND window_ts IS NULL THEN 'invalid ISO-8601 value for parameter: window'
+    WHEN tool = 'top_ips' AND NOT (n_final BETWEEN 1 AND 100) THEN 'n must be between 1 and 100'
+    WHEN tool = 'list_anomalies' AND day_date IS NULL THEN 'invalid date for parameter: day (expected YYYY-MM-DD)'
+  END AS error
+FROM q
+"""

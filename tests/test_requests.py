@@ -140,3 +140,19 @@ def test_shuffled_range_join_gives_the_same_answers(spark, sf001, monkeypatch):
     shuffled_df = bulk.bulk_range_rows(valid, series, bounds)
     assert "SortMergeJoin" in shuffled_df._jdf.queryExecution().executedPlan().toString()
     assert sorted(tuple(r) for r in shuffled_df.collect()) == broadcast
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_request_jobs_match_sql(spark, which, request):
+    import duckdb
+
+    from hitlens.plans import oracles
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW lookup_requests AS SELECT * FROM '{folder}/lookup_requests.parquet'")
+    for fn, sql in [(plans.request_normalisation, oracles.REQUEST_NORMALISATION_SQL), (plans.request_validation, oracles.REQUEST_VALIDATION_SQL)]:
+        want = {r[0]: tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r) for r in con.execute(sql).fetchall()}
+        got = {r[0]: tuple(r) for r in fn(spark, folder).collect()}
+        assert got == want
