@@ -208,3 +208,9 @@ EXPORT_IP_RECORDS_SQL = f"SELECT client_ip AS clientIp, {_UTC_TEXT} AS windowSta
 EXPORT_STATUS_RECORDS_SQL = f"SELECT status_class AS statusClass, {_UTC_TEXT} AS windowStart, count FROM ({STATUS_RANGE_LOOKUP_SQL})"
 EXPORT_TOP_IP_RECORDS_SQL = f"SELECT client_ip AS clientIp, request_count AS requestCount FROM ({TOP_IPS_FOR_WINDOW_SQL})"
 EXPORT_ANOMALY_RECORDS_SQL = f"SELECT {_UTC_TEXT} AS windowStart, metric, subject, value, threshold FROM ({ANOMALIES_FOR_DAY_SQL})"
+
+LAND_PARSED_EVENTS_SQL = f"""
+SELECT line_id, host, client_ip, event_time, method, path, protocol, status, bytes, status_class,
+       CAST(event_time AS DATE) AS day
+FROM ({_EVENTS})
+"""

@@ -187,3 +187,8 @@ SELECT request_id,
   END AS error
 FROM q
 """
+
+# Usable messages as landed: decoded fields plus the UTC day of the event time.
+LAND_DECODED_MESSAGES_SQL = f"""
+SELECT *, CAST(event_time AS DATE) AS day FROM ({DECODE_EVENT_MESSAGES_SQL}) WHERE event_time IS NOT NULL
+"""
