@@ -149,21 +149,33 @@ def run_to_end(*queries: StreamingQuery) -> None:
 # Readers of the stored output ------------------------------------------------
 
 
+SERIES_KEY, SERIES_VALUES = ("series", "subject", "window_start"), ("hit_count", "byte_total")
+ANOMALY_KEY, ANOMALY_VALUES = ("window_start", "metric", "subject"), ("day", "value", "threshold")
+OUTCOME_KEY, OUTCOME_VALUES = ("outcome",), ("lines",)
+
+
 def stored_series(spark: SparkSession, store: str) -> DataFrame:
     """Current ``series, subject, window_start, hit_count, byte_total`` (last write per key)."""
-    rows = upsert.read_batches(spark, f"{store}/{SERIES_UPDATES}", SERIES_SCHEMA)
-    return upsert.latest(rows, ("series", "subject", "window_start"), ("hit_count", "byte_total"))
+    return upsert.current(spark, f"{store}/{SERIES_UPDATES}", SERIES_SCHEMA, SERIES_KEY, SERIES_VALUES)
 
 
 def stored_anomalies(spark: SparkSession, store: str) -> DataFrame:
-    rows = upsert.read_batches(spark, f"{store}/{ANOMALY_UPDATES}", ANOMALY_SCHEMA)
-    cur = upsert.latest(rows, ("window_start", "metric", "subject"), ("value", "threshold"))
-    return cur.select(utc_day(F.col("window_start")).alias("day"), "window_start", "metric", "subject", "value", "threshold")
+    """Current anomalies: ``day, window_start, metric, subject, value, threshold``."""
+    cur = upsert.current(spark, f"{store}/{ANOMALY_UPDATES}", ANOMALY_SCHEMA, ANOMALY_KEY, ANOMALY_VALUES)
+    return cur.select("day", "window_start", "metric", "subject", "value", "threshold")
 
 
 def stored_outcomes(spark: SparkSession, store: str, outcomes: tuple[str, ...]) -> DataFrame:
     """``outcome, lines`` with every listed outcome present (0 when never seen)."""
-    rows = upsert.read_batches(spark, f"{store}/{OUTCOME_UPDATES}", OUTCOME_SCHEMA)
-    cur = upsert.latest(rows, ("outcome",), ("lines",))
+    cur = upsert.current(spark, f"{store}/{OUTCOME_UPDATES}", OUTCOME_SCHEMA, OUTCOME_KEY, OUTCOME_VALUES)
     expected = spark.createDataFrame([(o,) for o in outcomes], "outcome string")
     return expected.join(cur, on="outcome", how="left").select("outcome", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"))
+
+
+def snapshot_store(spark: SparkSession, store: str) -> dict[str, int | None]:
+    """Fold the micro-batch output of a store into snapshots (run periodically, e.g. hourly)."""
+    return {
+        SERIES_UPDATES: upsert.snapshot(spark, f"{store}/{SERIES_UPDATES}", SERIES_SCHEMA, SERIES_KEY, SERIES_VALUES),
+        ANOMALY_UPDATES: upsert.snapshot(spark, f"{store}/{ANOMALY_UPDATES}", ANOMALY_SCHEMA, ANOMALY_KEY, ANOMALY_VALUES),
+        OUTCOME_UPDATES: upsert.snapshot(spark, f"{store}/{OUTCOME_UPDATES}", OUTCOME_SCHEMA, OUTCOME_KEY, OUTCOME_VALUES),
+    }

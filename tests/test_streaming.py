@@ -103,3 +103,18 @@ def test_stream_decode_and_lines_equal_batch(spark, odd):
     assert sorted(tuple(r) for r in streams.stream_log_lines_metrics(spark, odd).collect()) == sorted(
         tuple(r) for r in access_log.window_series(spark, odd).collect()
     )
+
+
+def test_snapshots_keep_current_values(spark, tmp_path):
+    root = str(tmp_path)
+    _land_script(spark, f"{root}/landing", SCRIPT[:2])
+    _run(spark, root)
+    assert jobs.snapshot_store(spark, f"{root}/store")["series_updates"] is not None
+    assert _ip_counts(spark, root) == {("a", "00:00"): 5}
+    _land_script(spark, f"{root}/landing", SCRIPT[2:], start=2)
+    _run(spark, root)
+    assert _ip_counts(spark, root) == {("a", "00:00"): 5, ("b", "00:30"): 2, ("c", "00:20"): 1}
+    jobs.snapshot_store(spark, f"{root}/store")
+    assert _ip_counts(spark, root) == {("a", "00:00"): 5, ("b", "00:30"): 2, ("c", "00:20"): 1}
+    outcomes = {r.outcome: r.lines for r in jobs.stored_outcomes(spark, f"{root}/store", streams.MESSAGE_OUTCOMES).collect()}
+    assert outcomes["usable"] == 9
