@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a log line: space, tab, CR, LF, VT, FF.
-STRIP_CHARS = " \t\r\n\x0b\x0c"
-_STRIP_PATTERN = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$"
+_STRIP_PATTERN = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+\z"
 
 
 def latin1(raw: Column) -> Column:
@@ -15,11 +14,6 @@ def latin1(raw: Column) -> Column:
     return F.decode(raw, "ISO-8859-1")
 
 
-def latin1_bytes(text: Column) -> Column:
-    """Encode text back to ISO-8859-1 bytes (the inverse of ``latin1``)."""
-    return F.encode(text, "ISO-8859-1")
-
-
 def strip_ws(text: Column) -> Column:
     """Strip space, tab, CR, LF, VT and FF from both ends.
 

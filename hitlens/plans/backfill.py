@@ -22,9 +22,6 @@ from hitlens.sources import stored as stored_schemas
 from hitlens.sources.stored import read_written
 from hitlens.sources.tables import access_lines
 
-SERIES_COLUMNS = ("series", "subject", "window_start", "hit_count", "byte_total")
-
-
 def _write_by_day(df: DataFrame, path: str, *sort_cols: str, files_per_day: int = 1) -> None:
     """Write ``df`` partitioned by ``day``, replacing the days it holds.
 

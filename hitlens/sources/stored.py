@@ -29,16 +29,6 @@ DECODED_MESSAGES = (
 )
 MESSAGES = "line_id bigint, key string, value string"
 
-TABLE_SCHEMAS = {
-    "window_series": SERIES,
-    "metrics_by_path": PATH_METRICS,
-    "metrics_by_ip": IP_METRICS,
-    "metrics_by_status": STATUS_METRICS,
-    "top_ips_by_window": LEADERBOARD,
-    "anomalies": ANOMALIES,
-}
-
-
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table written by a job (partition columns included in ``schema``)."""
     return spark.read.schema(schema).parquet(path)

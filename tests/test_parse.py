@@ -127,3 +127,10 @@ def test_raw_log_files_read_as_latin1(spark, tmp_path):
     got = parse.classify_lines(text, keep=("line_id",), text_col="text").collect()
     assert sorted(r.path for r in got if r.reason is None) == ["/b", "/caf\xe9"]
     assert sum(1 for r in got if r.reason == "malformed") == 1
+
+
+def test_strip_keeps_a_final_next_line_character(spark):
+    # Made-up line ending in a space and U+0085, which is not stripped.
+    df = _frame(spark, [f'10.0.0.1 - - {TS} "GET /a HTTP/1.0" 200 1 \x85'])
+    r = parse.classify_lines(df).collect()[0]
+    assert r.reason == "malformed"
