@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitlens.config import DEFAULTS, Settings
 from hitlens.operators import anomalies as anom
@@ -38,28 +39,50 @@ def _series(spark: SparkSession, data_dir: str, settings: Settings):
     return s, bulk.day_bounds(s)
 
 
+def _requested_series(spark: SparkSession, data_dir: str, valid: DataFrame, settings: Settings):
+    """Only the series rows of subjects some range request names, materialised once.
+
+    The semi join on ``(series, subject)`` is pushed below the aggregation,
+    so events of subjects nobody asked about are dropped before the shuffle.
+    """
+    ensure_checkpoint_dir(spark)
+    asked = bulk.range_requests(valid).select("series", "subject").distinct()
+    s = access_log.window_series(spark, data_dir, settings).join(asked, on=["series", "subject"], how="left_semi")
+    s = s.checkpoint(eager=True)
+    return s, bulk.day_bounds(s)
+
+
 def bulk_range_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Window rows of every valid range request (newest 10,000 per request)."""
-    s, bounds = _series(spark, data_dir, settings)
-    return bulk.bulk_range_rows(_valid(spark, data_dir, settings), s, bounds, settings)
+    valid = _valid(spark, data_dir, settings)
+    s, bounds = _requested_series(spark, data_dir, valid, settings)
+    return bulk.bulk_range_rows(valid, s, bounds, settings)
 
 
 def bulk_range_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Uncapped totals of every valid range request with at least one window."""
-    s, bounds = _series(spark, data_dir, settings)
-    return bulk.bulk_range_totals(_valid(spark, data_dir, settings), s, bounds)
+    valid = _valid(spark, data_dir, settings)
+    s, bounds = _requested_series(spark, data_dir, valid, settings)
+    return bulk.bulk_range_totals(valid, s, bounds)
 
 
 def bulk_widen_empty(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Totals of every valid range request, widening empty ranges once to the default range."""
-    s, bounds = _series(spark, data_dir, settings)
-    return bulk.bulk_widen_empty(_valid(spark, data_dir, settings), s, bounds, settings)
+    valid = _valid(spark, data_dir, settings)
+    s, bounds = _requested_series(spark, data_dir, valid, settings)
+    return bulk.bulk_widen_empty(valid, s, bounds, settings)
 
 
 def bulk_top_ips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Top-N rows of every valid top-N request."""
-    ip = access_log.ip_window_metrics(spark, data_dir, settings)
-    return bulk.bulk_top_ips(_valid(spark, data_dir, settings), ip, settings)
+    """Top-N rows of every valid top-N request.
+
+    Only windows some request names are counted: the semi join on
+    ``window_start`` is pushed below the aggregation.
+    """
+    valid = _valid(spark, data_dir, settings)
+    asked = valid.filter(F.col("tool") == requests.TOP_TOOL).select(F.col("window_ts").alias("window_start")).distinct()
+    ip = access_log.ip_window_metrics(spark, data_dir, settings).join(asked, on="window_start", how="left_semi")
+    return bulk.bulk_top_ips(valid, ip, settings)
 
 
 def bulk_day_anomalies(
