@@ -19,30 +19,9 @@ from hitlens.operators import anomalies as anom
 from hitlens.operators import ingest, metrics, parse
 from hitlens.session import fresh_folder, use_utc
 from hitlens.sources import stored as stored_schemas
-from hitlens.sources.stored import read_written
+from hitlens.sources.stored import read_written, write_by_day
 from hitlens.sources.tables import access_lines
 
-def _write_by_day(df: DataFrame, path: str, *sort_cols: str, files_per_day: int = 1) -> None:
-    """Write ``df`` partitioned by ``day``, replacing the days it holds.
-
-    Rows are first grouped so that each day lands in ``files_per_day``
-    files (split by a hash of the first sort column when larger than one),
-    instead of one small file per task and day, and sorted by key and
-    window inside each file so Parquet statistics let lookups skip row
-    groups.
-    """
-    parts = [F.col("day")]
-    if files_per_day > 1 and sort_cols:
-        parts.append(F.pmod(F.hash(F.col(sort_cols[0])), F.lit(files_per_day)))
-    laid_out = df.repartition(*parts).sortWithinPartitions("day", *sort_cols)
-    (
-        laid_out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-
-
 def backfill(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> dict[str, str]:
     """Parse ``lines`` and write the result tables under ``out``.
 
@@ -63,11 +42,11 @@ def backfill(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> dict[
         series = metrics.all_series(accepted, settings).persist(StorageLevel.MEMORY_AND_DISK)
         for name, table in metrics.TABLE_OF_SERIES.items():
             rows = metrics.series_table(series, table).withColumn("day", utc_day(F.col("window_start")))
-            _write_by_day(rows, paths[table], metrics.KEY_OF_SERIES[metrics.SERIES_OF_TABLE[table]], "window_start")
+            write_by_day(rows, paths[table], metrics.KEY_OF_SERIES[metrics.SERIES_OF_TABLE[table]], "window_start")
         ingest.outcome_counts(classified, by=("file_name",)).write.mode("overwrite").parquet(paths["ingest"])
         board = metrics.ip_leaderboard(metrics.series_table(series, "metrics_by_ip"))
-        _write_by_day(board.withColumn("day", utc_day(F.col("window_start"))), paths["top_ips_by_window"], "window_start", "rank")
-        _write_by_day(anom.series_anomalies(series, settings.ip_floor, settings.status_floor), paths["anomalies"], "window_start")
+        write_by_day(board.withColumn("day", utc_day(F.col("window_start"))), paths["top_ips_by_window"], "window_start", "rank")
+        write_by_day(anom.series_anomalies(series, settings.ip_floor, settings.status_floor), paths["anomalies"], "window_start")
     finally:
         classified.unpersist()
         if series is not None:
@@ -113,7 +92,7 @@ def land_parsed_events(spark: SparkSession, data_dir: str, out: str | None = Non
             ),
             settings,
         ).withColumn("day", utc_day(F.col("event_time"))).drop("window_start")
-        _write_by_day(landed, f"{out}/events", "line_id")
+        write_by_day(landed, f"{out}/events", "line_id")
         c.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         c.unpersist()

@@ -11,7 +11,7 @@ from hitlens.functions.windows import utc_day
 from hitlens.operators import anomalies as anom
 from hitlens.operators import decode, metrics
 from hitlens.session import fresh_folder, use_utc
-from hitlens.sources.stored import LANDED_MESSAGES, read_written
+from hitlens.sources.stored import LANDED_MESSAGES, read_written, write_by_day
 from hitlens.sources.tables import event_messages
 
 
@@ -58,7 +58,7 @@ def land_decoded_messages(spark: SparkSession, data_dir: str, out: str | None =
     d = d.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         landed = d.filter(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS, utc_day(F.col("event_time")).alias("day"))
-        landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/events")
+        write_by_day(landed, f"{out}/events", "partition", "offset")
         quarantine = d.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:

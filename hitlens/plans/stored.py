@@ -15,7 +15,7 @@ from hitlens.operators import arguments as args
 from hitlens.operators import compaction, lookups
 from hitlens.plans.access_log import DEFAULT_IP, DEFAULT_PATH, DEFAULT_WINDOW
 from hitlens.session import fresh_folder, use_utc
-from hitlens.sources.stored import COMPACTED, read_written
+from hitlens.sources.stored import COMPACTED, read_written, write_by_day
 from hitlens.sources.tables import window_updates
 
 # Series names used by the stored tables.
@@ -36,12 +36,7 @@ def compact_updates(updates: DataFrame, out: str, previous: DataFrame | None = N
     if previous is not None:
         rows = rows.unionByName(previous.select(*cols))
     merged = compaction.compact(rows)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series", "day")
-        .parquet(out)
-    )
+    write_by_day(merged, out, "subject", "window_start", partitions=("series", "day"))
     return read_compacted(merged.sparkSession, out)
 
 
