@@ -1,5 +1,5 @@
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -118,3 +118,51 @@ def test_snapshots_keep_current_values(spark, tmp_path):
     assert _ip_counts(spark, root) == {("a", "00:00"): 5, ("b", "00:30"): 2, ("c", "00:20"): 1}
     outcomes = {r.outcome: r.lines for r in jobs.stored_outcomes(spark, f"{root}/store", streams.MESSAGE_OUTCOMES).collect()}
     assert outcomes["usable"] == 9
+
+
+def _bounds(odd):
+    """Per-key upper (all usable events) and lower (events not late) totals, by the lateness rule."""
+    import pyarrow.parquet as pq
+
+    from tests import brute
+
+    rows = pq.read_table(f"{odd}/event_messages.parquet").to_pylist()
+    events = []
+    for m in rows:
+        d = brute.decode_message(m["value"])
+        t = brute.message_time(d["timestamp"]) if d else None
+        if t is not None:
+            events.append((m["timestamp"], d, t))
+    events.sort(key=lambda e: e[0])
+    upper, lower = {}, {}
+    max_before, running, i = None, None, 0
+    while i < len(events):
+        j = i
+        while j < len(events) and events[j][0] == events[i][0]:
+            j += 1
+        for arrival, d, t in events[i:j]:
+            w = brute.window_start(t)
+            late = max_before is not None and w + timedelta(minutes=10) <= max_before - timedelta(minutes=5)
+            keys = []
+            if d["path"] is not None:
+                keys.append(("path", d["path"], w))
+            if d["client_ip"] is not None:
+                keys.append(("ip", d["client_ip"], w))
+            if d["status"] is not None:
+                keys.append(("status", brute.status_class(d["status"]), w))
+            for k in keys:
+                upper[k] = upper.get(k, 0) + 1
+                if not late:
+                    lower[k] = lower.get(k, 0) + 1
+        for _, _, t in events[i:j]:
+            running = t if running is None or t > running else running
+        max_before = running
+        i = j
+    return upper, lower
+
+
+def test_resumed_stream_respects_lateness_bounds(spark, odd):
+    upper, lower = _bounds(odd)
+    got = {(r.series, r.subject, r.window_start): r.hit_count for r in streams.stream_resume_after_stop(spark, odd).collect()}
+    assert all(lower.get(k, 0) <= v <= upper[k] for k, v in got.items())
+    assert all(k in got for k, v in lower.items() if v > 0)
