@@ -60,12 +60,21 @@ def series_anomalies(
     ip_name: str = "ip",
     status_name: str = "status",
 ) -> DataFrame:
-    """The same rules over the combined ``series, subject, window_start, hit_count`` layout."""
-    ip_rows = series.filter((F.col("series") == ip_name) & (F.col("hit_count") >= ip_floor))
-    st_rows = series.filter(
-        (F.col("series") == status_name) & F.col("subject").isin(*ERROR_CLASSES) & (F.col("hit_count") >= status_floor)
+    """The same rules over the combined ``series, subject, window_start, hit_count`` layout.
+
+    One filter over one input, so the series aggregation behind it runs
+    once (two filtered branches joined by a union would each recompute it).
+    """
+    is_ip = F.col("series") == ip_name
+    is_status = (F.col("series") == status_name) & F.col("subject").isin(*ERROR_CLASSES)
+    hits = series.filter(
+        (is_ip & (F.col("hit_count") >= ip_floor)) | (is_status & (F.col("hit_count") >= status_floor))
     )
-    metric = F.concat(F.lit("status_"), F.col("subject"), F.lit("_spike"))
-    return _shape(ip_rows, F.lit(IP_SPIKE), "subject", "hit_count", ip_floor).unionByName(
-        _shape(st_rows, metric, "subject", "hit_count", status_floor)
+    return hits.select(
+        utc_day(F.col("window_start")).alias("day"),
+        "window_start",
+        F.when(is_ip, F.lit(IP_SPIKE)).otherwise(F.concat(F.lit("status_"), F.col("subject"), F.lit("_spike"))).alias("metric"),
+        "subject",
+        F.col("hit_count").alias("value"),
+        F.when(is_ip, F.lit(ip_floor)).otherwise(F.lit(status_floor)).cast("bigint").alias("threshold"),
     )
