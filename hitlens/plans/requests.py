@@ -27,9 +27,10 @@ def request_validation(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _valid(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """Valid normalised requests."""
+    """Valid normalised requests, checkpointed: every bulk job reads them several times."""
     use_utc(spark)
-    return requests.valid_requests(lookup_requests(spark, data_dir), settings)
+    ensure_checkpoint_dir(spark)
+    return requests.valid_requests(lookup_requests(spark, data_dir), settings).checkpoint(eager=True)
 
 
 def _series(spark: SparkSession, data_dir: str, settings: Settings):
@@ -98,5 +99,5 @@ def bulk_request_answers(spark: SparkSession, data_dir: str, settings: Settings
     s, bounds = _series(spark, data_dir, settings)
     ip = metrics.series_table(s, "metrics_by_ip")
     a = anom.series_anomalies(s, settings.ip_floor, settings.status_floor)
-    validated = requests.validate(lookup_requests(spark, data_dir), settings)
+    validated = requests.validate(lookup_requests(spark, data_dir), settings).checkpoint(eager=True)
     return bulk.bulk_answers(validated, s, ip, a, bounds, settings)
