@@ -166,3 +166,13 @@ def test_resumed_stream_respects_lateness_bounds(spark, odd):
     got = {(r.series, r.subject, r.window_start): r.hit_count for r in streams.stream_resume_after_stop(spark, odd).collect()}
     assert all(lower.get(k, 0) <= v <= upper[k] for k, v in got.items())
     assert all(k in got for k, v in lower.items() if v > 0)
+
+
+def test_closed_windows_are_final_counts(spark, odd):
+    upper, lower = _bounds(odd)
+    rows = streams.stream_closed_windows(spark, odd).collect()
+    assert rows
+    for r in rows:
+        k = (r.series, r.subject, r.window_start)
+        assert lower.get(k, 0) <= r.hit_count <= upper[k]
+    assert len({(r.series, r.subject, r.window_start) for r in rows}) == len(rows)
