@@ -40,6 +40,8 @@ class Run:
         self.landing = f"{self.root}/landing"
         self.store = f"{self.root}/store"
         self.files = max(1, spark.sparkContext.defaultParallelism)
+        # State partitions sized for a replayed table, not the session default.
+        self.state_partitions = self.files
         jobs.prefer_rocksdb_state(spark)
 
     def checkpoint(self, name: str) -> str:
@@ -78,7 +80,7 @@ def run_message_metrics(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, label)
     _land(spark, data_dir, "event_messages", "timestamp", run, chunks)
     src = _stream(spark, run, "event_messages")
-    m = jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings)
+    m = jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions)
     a = jobs.start_accounting(message_outcomes(src), run.store, run.checkpoint("accounting"))
     jobs.run_to_end(m, a)
     return run
@@ -146,7 +148,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str, settings: Settings
     run = Run(spark, "stream-closed")
     _land(spark, data_dir, "event_messages", "timestamp", run, chunks=4)
     src = _stream(spark, run, "event_messages")
-    q = jobs.start_closed_windows(message_events(src), f"{run.store}/closed", run.checkpoint("closed"), settings)
+    q = jobs.start_closed_windows(message_events(src), f"{run.store}/closed", run.checkpoint("closed"), settings, state_partitions=run.state_partitions)
     jobs.run_to_end(q)
     return spark.read.schema(jobs.SERIES_SCHEMA).parquet(f"{run.store}/closed")
 
@@ -162,10 +164,10 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, settings: Setti
     run = Run(spark, "stream-resume")
     n = _land(spark, data_dir, "event_messages", "timestamp", run, chunks, first=0, last=0)
     src = _stream(spark, run, "event_messages")
-    jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings))
+    jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions))
     _land(spark, data_dir, "event_messages", "timestamp", run, n, first=1)
     src = _stream(spark, run, "event_messages")
-    jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings))
+    jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions))
     s = jobs.stored_series(spark, run.store)
     return s.filter(F.col("series").isin(*metrics.SERIES)).select("series", "subject", "window_start", "hit_count", "byte_total")
 
@@ -233,7 +235,7 @@ def stream_log_lines_metrics(spark: SparkSession, data_dir: str, settings: Setti
     _land(spark, data_dir, "access_lines", "line_id", run, chunks=1)
     src = _stream(spark, run, "access_lines")
     events = parse.parse_events(src)
-    m = jobs.start_metrics(events, run.store, run.checkpoint("metrics"), settings)
+    m = jobs.start_metrics(events, run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions)
     a = jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting"))
     jobs.run_to_end(m, a)
     s = jobs.stored_series(spark, run.store)

@@ -88,22 +88,50 @@ def _metrics_sink(store: str, settings: Settings):
     return write
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; its stateful operators get ``state_partitions`` partitions.
+
+    A stateful query fixes its partition count (``spark.sql.shuffle.partitions``
+    at first start) in its checkpoint, so it is chosen once for the expected
+    state size rather than taken from whatever the session holds.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _trigger(writer, trigger: str):
     if trigger == "available_now":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
 
 
-def start_metrics(events: DataFrame, store: str, checkpoint: str, settings: Settings = DEFAULTS, trigger: str = "available_now", name: str | None = None) -> StreamingQuery:
+def start_metrics(
+    events: DataFrame,
+    store: str,
+    checkpoint: str,
+    settings: Settings = DEFAULTS,
+    trigger: str = "available_now",
+    name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start the metrics job writing under ``store``."""
     writer = windowed_counts(events, settings).writeStream.outputMode("update").foreachBatch(_metrics_sink(store, settings))
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return _start(events.sparkSession, _trigger(writer, trigger), state_partitions)
 
 
-def start_closed_windows(events: DataFrame, out: str, checkpoint: str, settings: Settings = DEFAULTS, trigger: str = "available_now") -> StreamingQuery:
+def start_closed_windows(
+    events: DataFrame, out: str, checkpoint: str, settings: Settings = DEFAULTS, trigger: str = "available_now", state_partitions: int | None = None
+) -> StreamingQuery:
     """Emit each window's final counts once, after the watermark closes it (``append`` mode).
 
     The file sink commits each batch exactly once through its own log.
@@ -112,7 +140,7 @@ def start_closed_windows(events: DataFrame, out: str, checkpoint: str, settings:
     """
     closed = windowed_counts(events, settings).filter(F.col("series") != metrics.EVENTS)
     writer = closed.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(events.sparkSession, _trigger(writer, trigger), state_partitions)
 
 
 def _outcome_sink(store: str):
@@ -122,11 +150,15 @@ def _outcome_sink(store: str):
     return write
 
 
-def start_accounting(outcomes: DataFrame, store: str, checkpoint: str, trigger: str = "available_now") -> StreamingQuery:
-    """Running count per ``outcome`` (no watermark: every row counts once)."""
+def start_accounting(outcomes: DataFrame, store: str, checkpoint: str, trigger: str = "available_now", state_partitions: int | None = 1) -> StreamingQuery:
+    """Running count per ``outcome`` (no watermark: every row counts once).
+
+    The state holds a handful of outcome keys, so one state partition is
+    enough; counts are combined inside each task before the shuffle.
+    """
     counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_outcome_sink(store)).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(outcomes.sparkSession, _trigger(writer, trigger), state_partitions)
 
 
 def start_file_sink(rows: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: str = "available_now") -> StreamingQuery:
