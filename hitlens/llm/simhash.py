@@ -24,7 +24,9 @@ from hitlens.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 #: Fingerprints in one piece of a trie; a larger trie is joined piece by piece.
-PIECE = 1024
+PIECE = 512
+#: Most pairs of fingerprints that are held in memory at once, if all are near.
+HELD_PAIRS = 2_000_000
 
 
 def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
@@ -67,16 +69,26 @@ def _join_tries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie, prints = rows["trie"].to_numpy(), rows["bits"].to_numpy()
         order = np.lexsort((prints.view(np.uint64), trie))
         trie, prints = trie[order], prints[order]
-        a, b = near_pairs(trie, prints.view(np.uint64))
-        roots = local_roots(len(prints), a, b)
-        linked = roots != np.arange(len(roots))
-        return pd.DataFrame({"node": prints[linked], "root": prints[roots[linked]]})
+        starts = np.flatnonzero(np.r_[True, trie[1:] != trie[:-1]])
+        sizes = np.diff(np.r_[starts, len(trie)])
+        # Whole tries, as many together as the bound on held pairs allows.
+        share = np.cumsum(sizes.astype(np.int64) ** 2) // HELD_PAIRS
+        edges = [*starts[np.r_[True, share[1:] != share[:-1]]], len(trie)]
+        nodes, roots = [], []
+        for low, high in zip(edges, edges[1:]):
+            part = prints[low:high]
+            found = local_roots(len(part), *near_pairs(trie[low:high], part.view(np.uint64)))
+            linked = found != np.arange(len(found))
+            nodes.append(part[linked])
+            roots.append(part[found[linked]])
+        return pd.DataFrame({"node": np.concatenate(nodes), "root": np.concatenate(roots)})
 
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch])
         last = rows["trie"].to_numpy() == rows["trie"].iloc[-1] if len(rows) else []
         rest = rows[last]
-        yield walk(rows[~np.asarray(last, bool)])
+        if len(rest) < len(rows):
+            yield walk(rows[~np.asarray(last, bool)])
     if rest is not None and len(rest):
         yield walk(rest)
 
