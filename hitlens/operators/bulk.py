@@ -55,11 +55,6 @@ def day_bounds(series: DataFrame) -> tuple[date, date] | None:
     return row.lo, row.hi
 
 
-# Largest number of (request range, day) rows sent to every task as a
-# broadcast; above it the range join shuffles both sides instead.
-BROADCAST_BUCKET_ROWS = 2_000_000
-
-
 def _day_buckets(params: DataFrame, bounds: tuple[date, date]) -> DataFrame:
     lo_day = F.greatest(F.to_date("from_ts"), F.lit(bounds[0]))
     hi_day = F.least(F.to_date("to_ts"), F.lit(bounds[1]))
@@ -67,33 +62,18 @@ def _day_buckets(params: DataFrame, bounds: tuple[date, date]) -> DataFrame:
     return params.select(*PARAM, F.explode(days).alias("day"))
 
 
-def _bucket_rows(params: DataFrame, bounds: tuple[date, date]) -> int:
-    """Exact number of day buckets the distinct request ranges expand into."""
-    lo_day = F.greatest(F.to_date("from_ts"), F.lit(bounds[0]))
-    hi_day = F.least(F.to_date("to_ts"), F.lit(bounds[1]))
-    width = F.greatest(F.datediff(hi_day, lo_day) + 1, F.lit(0))
-    return params.agg(F.coalesce(F.sum(width), F.lit(0))).first()[0]
-
-
 def _matches(params: DataFrame, series: DataFrame, bounds: tuple[date, date] | None) -> DataFrame:
     """Series rows inside each distinct request range: ``PARAM..., window_start, hit_count, byte_total``.
 
-    The expanded request side is broadcast only when its exact row count
-    (computed from the distinct ranges, two numbers per range) is within
-    ``BROADCAST_BUCKET_ROWS``; otherwise both sides are shuffled on
-    ``(series, subject, day)`` into a sort-merge join.
+    Both sides meet on ``(series, subject, day)``; adaptive execution picks
+    the join by the measured bytes of each side.
     """
     keyed = series.select("series", "subject", "window_start", "hit_count", "byte_total", utc_day(F.col("window_start")).alias("day"))
     if bounds is None:
         return params.join(keyed.limit(0), on=["series", "subject"], how="inner").select(
             *PARAM, "window_start", "hit_count", "byte_total"
         )
-    buckets = _day_buckets(params, bounds)
-    if _bucket_rows(params, bounds) <= BROADCAST_BUCKET_ROWS:
-        buckets = F.broadcast(buckets)
-    else:
-        buckets = buckets.hint("merge")
-    joined = buckets.join(keyed, on=["series", "subject", "day"], how="inner")
+    joined = _day_buckets(params, bounds).join(keyed, on=["series", "subject", "day"], how="inner")
     return joined.filter((F.col("window_start") >= F.col("from_ts")) & (F.col("window_start") <= F.col("to_ts"))).select(
         *PARAM, "window_start", "hit_count", "byte_total"
     )

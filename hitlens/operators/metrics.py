@@ -109,31 +109,23 @@ def series_table(series: DataFrame, name: str) -> DataFrame:
     return rows.select(*cols)
 
 
-# Largest n for which a top-n leaderboard keeps each window in one group;
-# Spark then cuts every window to n rows inside each task before the shuffle.
-TOP_N_GROUP_LIMIT = 1000
-
-
 def ip_leaderboard(ip_series: DataFrame, max_rank: int | None = None, partitions: int | None = None) -> DataFrame:
     """Rank the IPs of each window by count descending, then IP text ascending.
 
     ``window_start, client_ip, request_count, rank`` with ranks 1, 2, ...
     per window.
 
-    With a small ``max_rank`` each window is one window-function group, but
+    With ``max_rank`` each window is one window-function group, but
     Spark limits it to ``max_rank`` rows inside every task before the
     shuffle (WindowGroupLimit), so a busy window never reaches one task
     whole.  The full ranking (no ``max_rank``) is computed without putting
     any window into a single task: see :func:`rank_by_range`.
     """
-    if max_rank is not None and max_rank <= TOP_N_GROUP_LIMIT:
+    if max_rank is not None:
         w = Window.partitionBy("window_start").orderBy(F.col("request_count").desc(), F.col("client_ip").asc())
         ranked = ip_series.select("window_start", "client_ip", "request_count", F.row_number().over(w).alias("rank"))
         return ranked.filter(F.col("rank") <= max_rank)
-    ranked = rank_by_range(ip_series.select("window_start", "client_ip", "request_count"), partitions)
-    if max_rank is not None:
-        ranked = ranked.filter(F.col("rank") <= max_rank)
-    return ranked
+    return rank_by_range(ip_series.select("window_start", "client_ip", "request_count"), partitions)
 
 
 def rank_by_range(ip_series: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -74,6 +74,11 @@ def normalise(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def _is_ipv4(text):
+    in_range = F.forall(F.split(text, r"\."), lambda group: F.coalesce(group.try_cast("int") <= args.MAX_IPV4_GROUP, F.lit(False)))
+    return text.rlike(args.IPV4_GROUPS) & in_range
+
+
 def error_message(settings: Settings = DEFAULTS):
     """Column with the first failing rule's message, null for a valid request.
 
@@ -91,7 +96,7 @@ def error_message(settings: Settings = DEFAULTS):
         F.when(tool.isNull(), F.lit(args.MSG_UNKNOWN_METRIC))
         .when(missing, F.lit(args.MSG_MISSING))
         .when((tool == "count_hits") & subject.rlike(args.BLANK_PATTERN), F.lit(args.MSG_BLANK_PATH))
-        .when((tool == "ip_volume") & ~subject.rlike(args.IPV4_PATTERN), F.lit(args.MSG_BAD_IP))
+        .when((tool == "ip_volume") & ~_is_ipv4(subject), F.lit(args.MSG_BAD_IP))
         .when((tool == "status_distribution") & ~subject.rlike(args.STATUS_CLASS_PATTERN), F.lit(args.MSG_BAD_STATUS))
         .when(is_range & F.col("from_ts").isNull(), F.lit(args.MSG_BAD_FROM))
         .when(is_range & F.col("to_ts").isNull(), F.lit(args.MSG_BAD_TO))

@@ -174,7 +174,8 @@ SELECT request_id,
       OR (tool = 'top_ips' AND raw_from IS NULL) OR (tool = 'list_anomalies' AND raw_day IS NULL)
       THEN 'invalid or missing parameter'
     WHEN tool = 'count_hits' AND regexp_full_match(subject, '\\s*') THEN 'path must not be blank'
-    WHEN tool = 'ip_volume' AND NOT regexp_full_match(subject, '(([01]?\\d?\\d|2[0-4]\\d|25[0-5])\\.){{3}}([01]?\\d?\\d|2[0-4]\\d|25[0-5])')
+    WHEN tool = 'ip_volume' AND NOT (regexp_full_match(subject, '[0-9]{{1,3}}(\\.[0-9]{{1,3}}){{3}}')
+      AND coalesce(list_max([TRY_CAST(g AS INTEGER) FOR g IN string_split(subject, '.')]) <= 255, false))
       THEN 'ip must be a valid IPv4 address'
     WHEN tool = 'status_distribution' AND NOT regexp_full_match(subject, '[1-5]xx')
       THEN 'statusClass must be one of: 1xx 2xx 3xx 4xx 5xx'

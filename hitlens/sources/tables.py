@@ -82,28 +82,12 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Redistribute a scan that yields fewer splits than the cluster has cores.
-
-    Parsing raw text is the CPU-heavy step.  A large input already arrives
-    in many splits and is left alone; an input stored as a few unsplittable
-    row groups would otherwise be parsed by a handful of tasks, so it is
-    hash-partitioned on its unique key over the default parallelism first
-    (deterministic, so a retried task sees the same rows, and without the
-    local sort a round-robin repartition needs).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df
-
-
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "access_lines"), "line_id")
+    return read_table(spark, folder, "access_lines")
 
 
 def event_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "event_messages"), "partition", "offset")
+    return read_table(spark, folder, "event_messages")
 
 
 def window_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,15 +131,18 @@ def test_bulk_answers_cover_every_request(spark, sf001):
     assert out.filter(F.col("error").isNotNull() & F.col("total").isNotNull()).count() == 0
 
 
-def test_shuffled_range_join_gives_the_same_answers(spark, sf001, monkeypatch):
+def test_shuffled_range_join_gives_the_same_answers(spark, sf001):
     valid = requests.valid_requests(spark.read.parquet(f"{sf001}/lookup_requests.parquet"))
     series = access_log.window_series(spark, sf001).cache()
     bounds = bulk.day_bounds(series)
     broadcast = sorted(tuple(r) for r in bulk.bulk_range_rows(valid, series, bounds).collect())
-    monkeypatch.setattr(bulk, "BROADCAST_BUCKET_ROWS", 0)
-    shuffled_df = bulk.bulk_range_rows(valid, series, bounds)
-    assert "SortMergeJoin" in shuffled_df._jdf.queryExecution().executedPlan().toString()
-    assert sorted(tuple(r) for r in shuffled_df.collect()) == broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = bulk.bulk_range_rows(valid, series, bounds)
+        assert "SortMergeJoin" in shuffled_df._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in shuffled_df.collect()) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
