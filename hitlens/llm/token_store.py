@@ -90,18 +90,19 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> Non
 
         def code(texts):
             rows = []
-            for at in range(0, len(texts), 256):
-                batch = [t or "" for t in texts[at:at + 256]]
+            for at in range(0, len(texts), 32):
+                batch = [t or "" for t in texts[at:at + 32]]
                 for found in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                     rows.append((len(found.ids) + 1, pack(found.ids + [end_id])))
             return rows
 
         return code
 
-    coded = docs.select("doc_id", text_udf(make, n_tokens="long", codes="binary")("text").alias("c")).select("doc_id", "c.*")
+    # Texts are ordered before they are encoded: finding the ranges reads the rows twice.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.xxhash64("codes")
-    ordered = coded.repartitionByRange(parts, "doc_id", tie).sortWithinPartitions("doc_id", tie)
+    tie = F.xxhash64("text")
+    texts = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id", tie).sortWithinPartitions("doc_id", tie)
+    ordered = texts.select("doc_id", text_udf(make, n_tokens="long", codes="binary")("text").alias("c")).select("doc_id", "c.*")
     ordered.mapInPandas(_place, "doc_id long, n_tokens long, codes binary, offset long").withColumn(
         "part", F.spark_partition_id()
     ).write.parquet(folder)
