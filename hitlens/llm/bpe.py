@@ -12,6 +12,8 @@ Null counts as the empty text, which has no ids.
 
 import hashlib
 import re
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,8 +23,8 @@ from hitlens.llm.common import text_udf
 
 #: Characters under the rolling hash, and one cut per this many on average.
 HASH_SPAN, MEAN_CHUNK = 16, 512
-#: Chunks and words a task remembers before it starts anew.
-CACHE_ENTRIES = 20_000
+#: Characters of chunks and of words a task remembers before it starts anew.
+CACHE_CHARACTERS = 8_000_000
 _SPACE = re.compile("[ \n]")
 
 
@@ -34,6 +36,28 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once.
+
+    ``split`` cuts a text where the tokenizer never joins characters, so the
+    words' ids in a row are those of the text.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]]):
+        self.tokenizer, self.split, self.known, self.held = tokenizer, split, {}, 0
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text."""
+        if self.held > CACHE_CHARACTERS:
+            self.known, self.held = {}, 0
+        words = [self.split(text) for text in texts]
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = found.ids
+            self.held += len(word)
+        return [list(chain.from_iterable(map(self.known.__getitem__, parts))) for parts in words]
+
+
 def cut(text: str) -> list[str]:
     """Content-defined chunks; each but the last holds white space."""
     rolled = np.frombuffer(text.encode("utf-32-le"), np.uint32).copy()
@@ -53,17 +77,19 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk, remembering chunks and joins."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer, self.known, self.held = tokenizer, {}, 0
+        self.words = WordEncoder(tokenizer, _SPACE.split)
 
     def _encode(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = found.ids
+        for piece, ids in zip(new, self.words.encode(new)):
+            self.known[piece] = ids
+            self.held += len(piece)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, equal to encoding it whole."""
-        if len(self.known) > CACHE_ENTRIES:
-            self.known.clear()
+        if self.held > CACHE_CHARACTERS:
+            self.known, self.held = {}, 0
         plans, pieces = [], set()
         for text in texts:
             plan, join = [], ""

@@ -11,6 +11,7 @@ part files: part, doc_id, position of its first id within the part, and the code
 Null texts are empty documents; repeated ids keep all their rows.
 """
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -20,10 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitlens.llm.bpe import load
+from hitlens.llm.bpe import WordEncoder, load
 from hitlens.llm.common import text_udf
 
 RANK_STEP = 512
+#: A byte-level vocabulary never joins a word with a single space after it.
+_WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 def pack(ids) -> bytes:
@@ -86,14 +89,14 @@ def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def write(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
     """Encode every text, append ``end_id`` and store the ids in doc_id order."""
     def make():
-        tokenizer = load(tokenizer_file)
+        encoder = WordEncoder(load(tokenizer_file), _WORD_START.split)
 
         def code(texts):
             rows = []
             for at in range(0, len(texts), 32):
                 batch = [t or "" for t in texts[at:at + 32]]
-                for found in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                    rows.append((len(found.ids) + 1, pack(found.ids + [end_id])))
+                for ids in encoder.encode(batch):
+                    rows.append((len(ids) + 1, pack(ids + [end_id])))
             return rows
 
         return code
