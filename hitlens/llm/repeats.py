@@ -18,17 +18,18 @@ doc_id never loses bytes.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlens.llm.common import hot_join
-from hitlens.session import ensure_checkpoint_dir
+from hitlens.session import fresh_folder
 
 MATCH_BYTES = 50
 GRAM_BYTES = 20
 REACH = MATCH_BYTES - GRAM_BYTES + 1
 #: Bytes handled at once; slices overlap so that no position is lost.
 SLICE = 1 << 22
+#: Texts whose runs are compared before they are shuffled.
+BATCH_TEXTS = 1000
 
 
 def _refine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,28 +76,44 @@ def runs(data: bytes) -> pd.DataFrame:
     return pd.concat(parts) if parts else pd.DataFrame({c: np.zeros(0, np.int64) for c in ("gram", "form", "start", "positions")})
 
 
+def _settle(rows: pd.DataFrame, key: np.ndarray) -> pd.DataFrame:
+    """Mark the rows that a smaller doc_id of the same batch already repeats.
+
+    They need no further partner and get a bucket of their own, so a popular
+    passage reaches its bucket's task once per batch, not once per document.
+    """
+    gone = (rows["doc_id"].groupby(key).transform("min") < rows["doc_id"]).to_numpy()
+    gram = rows["gram"].to_numpy().view(np.uint64)
+    own = _refine(gram, np.arange(len(rows), dtype=np.uint64) + rows["doc_id"].to_numpy(np.int64).view(np.uint64))
+    return rows.assign(gram=np.where(gone, own, gram).view(np.int64), gone=gone)
+
+
 def _all_runs(batches):
     for rows in batches:
-        for at in range(0, len(rows), 500):
+        for at in range(0, len(rows), BATCH_TEXTS):
             found = []
-            for doc, key, text in rows.iloc[at:at + 500].itertuples(index=False):
+            for doc, key, text in rows.iloc[at:at + BATCH_TEXTS].itertuples(index=False):
                 part = runs(text.encode())
                 part.insert(0, "text_key", key)
                 part.insert(0, "doc_id", doc)
                 found.append(part)
-            yield pd.concat(found)
+            batch = pd.concat(found, ignore_index=True)
+            batch["span"] = batch.pop("start") * (REACH + 1) + batch.pop("positions")
+            yield _settle(batch, _refine(batch["gram"].to_numpy().view(np.uint64), batch["form"].to_numpy().view(np.uint64)))
 
 
 def _open_positions(batches):
     for rows in batches:
-        for doc, key, text, spans in rows.itertuples(index=False):
-            data = text.encode()
-            for start, positions in ((s["start"], s["positions"]) for s in spans):
-                grams, whole = buckets(data[start:start + positions + MATCH_BYTES - 1])
-                yield pd.DataFrame({
-                    "doc_id": doc, "text_key": key, "match": whole.view(np.int64),
-                    "gram": grams[:positions].view(np.int64), "start": start + np.arange(positions),
-                })
+        for at in range(0, len(rows), BATCH_TEXTS):
+            found = []
+            for doc, key, text, spans in rows.iloc[at:at + BATCH_TEXTS].itertuples(index=False):
+                data = text.encode()
+                for start, positions in (divmod(int(span), REACH + 1) for span in spans):
+                    whole = buckets(data[start:start + positions + MATCH_BYTES - 1])[1]
+                    found.append((np.full(positions, doc), np.full(positions, key), whole.view(np.int64), start + np.arange(positions)))
+            columns = (np.concatenate(c) for c in zip(*found))
+            batch = pd.DataFrame(dict(zip(("doc_id", "text_key", "gram", "start"), columns)))
+            yield _settle(batch, batch["gram"].to_numpy())
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -113,35 +130,37 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read back."""
+    folder = fresh_folder(rows.sparkSession, "repeats")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Add struct ``repeats``: n_bytes, n_removed, n_spans and the kept bytes.
 
     A byte goes if a string of ``MATCH_BYTES`` bytes over it also starts in a
     document with a smaller doc_id.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     ids = ["doc_id", "text_key"]
     texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(
         F.octet_length("text") >= MATCH_BYTES)
-    kinds = "doc_id long, text_key long, gram long, form long, start int, positions int"
-    found = texts.mapInPandas(_all_runs, kinds)
-    forms = found.groupBy("gram", "form").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_rows")).checkpoint()
-    shared = forms.groupBy("gram").agg(F.count("*").alias("n_forms"), F.sum("n_rows").alias("total")).where("total > 1")
-    shared = shared.withColumn("n_rows", F.col("n_forms")).drop("total").checkpoint()
-    known = hot_join(forms.withColumnRenamed("n_rows", "n_found"), shared, "gram").drop("n_rows")
-    known = known.withColumnRenamed("n_found", "n_rows").checkpoint()
-    marked = hot_join(found, known, "gram", "form").drop("n_rows", "gram", "form").checkpoint()
-    whole = marked.where("first_doc < doc_id").select(
-        *ids, "start", (F.col("start") + F.col("positions") + MATCH_BYTES - 1).alias("stop"))
-    unsure = marked.where("first_doc = doc_id and n_forms > 1").distinct().groupBy(*ids).agg(
-        F.collect_list(F.struct("start", "positions")).alias("spans"))
-    opened = texts.distinct().join(unsure, ids).select(*ids, "text", "spans").mapInPandas(
-        _open_positions, "doc_id long, text_key long, match long, gram long, start int").checkpoint()
-    earliest = opened.groupBy("gram", "match").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n_rows")
-    ).where("first_doc < last_doc").drop("last_doc").checkpoint()
-    single = hot_join(opened, earliest, "gram", "match").where("first_doc < doc_id").select(
-        *ids, "start", (F.col("start") + MATCH_BYTES).alias("stop"))
+    found = texts.mapInPandas(_all_runs, "doc_id long, text_key long, gram long, form long, span long, gone boolean")
+    first = F.first("doc_id").over(Window.partitionBy("gram", "form").orderBy("doc_id"))
+    bucket = Window.partitionBy("gram")
+    judged = _stored(found.repartition("gram").withColumn("gone", F.col("gone") | (first < F.col("doc_id"))).withColumn(
+        "mixed", F.min("form").over(bucket) != F.max("form").over(bucket)
+    ).where("gone or mixed").select(*ids, "span", "gone"))
+    start = F.floor(F.col("span") / (REACH + 1))
+    whole = judged.where("gone").select(
+        *ids, start.alias("start"), (start + F.col("span") % (REACH + 1) + MATCH_BYTES - 1).alias("stop"))
+    unsure = judged.where("not gone").groupBy(*ids).agg(F.collect_set("span").alias("spans"))
+    opened = texts.join(unsure, ids).select(*ids, "text", "spans").mapInPandas(
+        _open_positions, "doc_id long, text_key long, gram long, start long, gone boolean")
+    single = _stored(opened.repartition("gram").withColumn(
+        "gone", F.col("gone") | (F.min("doc_id").over(bucket) < F.col("doc_id"))
+    ).where("gone").select(*ids, "start", (F.col("start") + MATCH_BYTES).alias("stop")))
     ranges = whole.unionByName(single).distinct().groupBy(*ids).agg(F.collect_list(F.struct("start", "stop")).alias("_ranges"))
     ranges = ranges.select(F.struct(*ids).alias("_row"), "_ranges")
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
