@@ -9,7 +9,9 @@ global sort.
 Shuffling one row per position would cost many times the input. Neighbouring
 positions are therefore grouped into runs that share the smallest q-gram
 bucket in reach. Equal strings meet in equal q-gram buckets, so only runs of a
-shared bucket that differ elsewhere are compared position by position.
+shared bucket that differ elsewhere are compared position by position. Copies
+within a batch of texts are settled before the shuffle, which spreads popular
+passages; buckets are then judged by window functions, which may spill.
 
 Null and empty texts have nothing to remove. Rows that repeat a doc_id are
 separate documents with equal rank: neither removes from the other. A null
@@ -108,9 +110,14 @@ def _open_positions(batches):
             found = []
             for doc, key, text, spans in rows.iloc[at:at + BATCH_TEXTS].itertuples(index=False):
                 data = text.encode()
-                for start, positions in (divmod(int(span), REACH + 1) for span in spans):
-                    whole = buckets(data[start:start + positions + MATCH_BYTES - 1])[1]
-                    found.append((np.full(positions, doc), np.full(positions, key), whole.view(np.int64), start + np.arange(positions)))
+                first, length = np.divmod(np.sort(np.asarray(spans, np.int64)), REACH + 1)
+                start = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+                edges = np.searchsorted(start, np.arange(0, len(data) + SLICE, SLICE))
+                whole = [
+                    buckets(data[i * SLICE:(i + 1) * SLICE + MATCH_BYTES - 1])[1][start[low:high] - i * SLICE]
+                    for i, (low, high) in enumerate(zip(edges, edges[1:])) if low < high
+                ]
+                found.append((np.full(len(start), doc), np.full(len(start), key), np.concatenate(whole).view(np.int64), start))
             columns = (np.concatenate(c) for c in zip(*found))
             batch = pd.DataFrame(dict(zip(("doc_id", "text_key", "gram", "start"), columns)))
             yield _settle(batch, batch["gram"].to_numpy())
