@@ -126,7 +126,7 @@ class ChunkEncoder:
 
 def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add struct ``bpe``: the ids and the text they decode to."""
-    return docs.withColumn("bpe", _coder(tokenizer_file, lambda ids, text: (ids, text), ids="array<int>", decoded="string")("text"))
+    return docs.withColumn("bpe", _coder(tokenizer_file, lambda ids, text: (np.array(ids, np.int32), text), ids="array<int>", decoded="string")("text"))
 
 
 def digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
