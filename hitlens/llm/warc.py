@@ -6,10 +6,16 @@ conversion record (the page as plain text). Both name their response in
 Repeated responses give repeated records.
 """
 
+from html import unescape
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+
+def _decoded(texts: pd.Series) -> pd.Series:
+    """Texts with each named or numeric character reference decoded once."""
+    return texts.map(unescape, na_action="ignore")
 
 
 def plain_text(html: Column) -> Column:
@@ -17,9 +23,8 @@ def plain_text(html: Column) -> Column:
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
     text = F.regexp_replace(text, r"(?i)<(br|/p|/div|/h[1-6]|/li|/tr|/title)\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", " ")
-    for entity, plain in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(plain))
-    text = F.regexp_replace(text, r"[ \t\r\f]+", " ")
+    text = F.pandas_udf(_decoded, "string")(text)
+    text = F.regexp_replace(text, r"[ \t\r\f\u00a0]+", " ")
     return F.btrim(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
 
 

@@ -41,3 +41,13 @@ def test_derivatives_refer_to_their_response(spark):
     head, _, body = text["record"].partition("\r\n\r\n")
     assert f"Content-Length: {len(text['content'])}" in head and body == text["content"] + "\r\n\r\n"
     assert found["<urn:uuid:2>", "conversion"]["content"] == ""
+
+
+def test_character_references_are_decoded_once(spark):
+    made = [
+        ("<p>&copy; A &middot; caf&#233; &#xe9;</p>", "\u00a9 A \u00b7 caf\u00e9 \u00e9"),
+        ("&lt;b&gt; a&nbsp;&nbsp;b &amp;copy; &amp;lt;", "<b> a b &copy; &lt;"),
+        (None, None),
+    ]
+    pages = spark.createDataFrame(made, "html string, plain string")
+    assert all(r["text"] == r["plain"] for r in pages.select("plain", warc.plain_text(pages["html"]).alias("text")).collect())
