@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.llm import bpe, decontaminate, embeddings, language, repeats, simhash, token_store, toxicity, urls
+from hitlens.llm import bpe, decontaminate, embeddings, language, repeats, simhash, token_store, toxicity, urls, warc
 from hitlens.llm.common import remainder
 from hitlens.session import fresh_folder
 
@@ -88,3 +88,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and conversion records of every page, taken as a captured response."""
+    responses = _table(spark, folder, "pages").select(
+        "page_id", warc.record_id(F.col("page_id"), F.col("url")).alias("record_id"), F.col("url").alias("target_uri"),
+        F.lit("2025-09-01T00:00:00Z").alias("date"),
+        F.concat(F.lit("Content-Type: text/html\r\nContent-Length: "), F.octet_length("html").cast("string")).alias("http_headers"),
+        F.col("html").alias("body"),
+    )
+    return warc.derive(responses)

@@ -157,3 +157,8 @@ def test_toxicity_on_held_out_documents(spark, folder):
     toxic = dict(rows(spark, folder, "labels", "doc_id", "toxic"))
     found = [r for r in queries.toxic_documents(spark, folder).where("held_out").collect() if toxic.get(r["doc_id"]) is not None]
     assert np.mean([r["predicted"] == toxic[r["doc_id"]] for r in found]) > 0.9
+
+
+def test_every_page_has_two_records(spark, folder):
+    want = Counter((url, kind) for url, in rows(spark, folder, "pages", "url") for kind in ("metadata", "conversion"))
+    assert got(queries.page_derivatives(spark, folder), "target_uri", "warc_type") == want
