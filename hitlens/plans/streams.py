@@ -19,7 +19,7 @@ from hitlens.functions import events as ev
 from hitlens.operators import decode, ingest, metrics, parse
 from hitlens.operators.compaction import compact
 from hitlens.session import fresh_folder, use_utc
-from hitlens.sources.replay import replay_to_folder
+from hitlens.sources.replay import chunk_bounds, replay_to_folder
 from hitlens.sources.stored import DECODED_MESSAGES, MESSAGES, read_written
 from hitlens.sources.tables import read_table, stream_table
 from hitlens.streaming import jobs
@@ -48,9 +48,10 @@ class Run:
         return f"{self.root}/checkpoints/{name}"
 
 
-def _land(spark: SparkSession, data_dir: str, table: str, order_col: str, run: Run, chunks: int, first: int = 0, last: int | None = None) -> int:
-    """Replay ``table`` into the run's landing folder; returns the number of arrivals."""
-    return replay_to_folder(read_table(spark, data_dir, table), run.landing, order_col, chunks, first, last, run.files)
+def _land(spark: SparkSession, data_dir: str, table: str, order_col: str, run: Run, chunks: int) -> None:
+    """Replay ``table`` into the run's landing folder as ``chunks`` arrivals."""
+    rows = read_table(spark, data_dir, table)
+    replay_to_folder(rows, run.landing, order_col, chunk_bounds(rows, order_col, chunks), files_per_chunk=run.files)
 
 
 def _stream(spark: SparkSession, run: Run, table: str) -> DataFrame:
@@ -162,10 +163,12 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, settings: Setti
     """
     use_utc(spark)
     run = Run(spark, "stream-resume")
-    n = _land(spark, data_dir, "event_messages", "timestamp", run, chunks, first=0, last=0)
+    messages = read_table(spark, data_dir, "event_messages")
+    bounds = chunk_bounds(messages, "timestamp", chunks)
+    replay_to_folder(messages, run.landing, "timestamp", bounds, last=0, files_per_chunk=run.files)
     src = _stream(spark, run, "event_messages")
     jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions))
-    _land(spark, data_dir, "event_messages", "timestamp", run, n, first=1)
+    replay_to_folder(messages, run.landing, "timestamp", bounds, first=1, files_per_chunk=run.files)
     src = _stream(spark, run, "event_messages")
     jobs.run_to_end(jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions))
     s = jobs.stored_series(spark, run.store)

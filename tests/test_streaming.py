@@ -80,6 +80,17 @@ def test_resumed_stream_within_bounds(spark, odd):
     assert all(0 < v <= batch[k] for k, v in resumed.items())
 
 
+def test_resumed_stream_counts_equal_arrival_times(spark, tmp_path):
+    # Made-up messages; those from 450 to 799 arrive at the same moment.
+    rows = [
+        (*_message(i, "a", "2025-09-01T00:01:00Z")[:5], datetime(2025, 9, 1) + timedelta(seconds=450 if 450 <= i < 800 else i), 0)
+        for i in range(1000)
+    ]
+    spark.createDataFrame(rows, EVENT_MESSAGES).write.parquet(f"{tmp_path}/event_messages.parquet")
+    found = {r.series: r.hit_count for r in streams.stream_resume_after_stop(spark, str(tmp_path)).collect()}
+    assert found == {"path": 1000, "ip": 1000, "status": 1000}
+
+
 def test_upsert_sink_equals_compaction(spark, odd, tmp_path):
     want = sorted(tuple(r) for r in stored.compact_window_updates(spark, odd, out=str(tmp_path / "c")).collect())
     got = sorted(tuple(r) for r in streams.stream_upsert_sink(spark, odd).collect())
