@@ -2,10 +2,10 @@
 
 A rolling hash cuts texts at places that depend on the text alone, so passages
 shared by documents give equal chunks, which a task encodes once. A cut may
-split a word: the text between the last white space before the cut and the
-first after it is encoded again. White space bounds every token of a word
-vocabulary, so the joined ids equal those of the whole text. Should a chunk's
-edge not agree with its re-encoding, the document is encoded whole.
+split a word or a run of white space: the text from the last word end before the
+cut to the first after it is encoded again. No token reaches from a word into the
+white space after it, so the joined ids equal those of the whole text. Should a
+chunk's edge not agree with its re-encoding, the document is encoded whole.
 
 Null counts as the empty text, which has no ids.
 """
@@ -25,7 +25,8 @@ from hitlens.llm.common import text_udf
 HASH_SPAN, MEAN_CHUNK = 16, 512
 #: Characters of chunks and of words a task remembers before it starts anew.
 CACHE_CHARACTERS = 8_000_000
-_SPACE = re.compile("[ \n]")
+#: The first and the last word of a text that white space follows.
+_FIRST_END, _LAST_END = re.compile(r"\S[ \n]"), re.compile(r".*\S(?=[ \n])", re.DOTALL)
 
 
 def load(path: str) -> Tokenizer:
@@ -59,7 +60,7 @@ class WordEncoder:
 
 
 def cut(text: str) -> list[str]:
-    """Content-defined chunks; each but the last holds white space."""
+    """Content-defined chunks; each but the last holds the end of a word."""
     rolled = np.frombuffer(text.encode("utf-32-le"), np.uint32).copy()
     span, factor = 1, 0x9E3779B1
     while span < HASH_SPAN:
@@ -67,7 +68,7 @@ def cut(text: str) -> list[str]:
         span, factor = span * 2, factor * factor & 0xFFFFFFFF
     chunks, start = [], 0
     for end in (np.flatnonzero((rolled >> 8) % MEAN_CHUNK == 0) + 1).tolist():
-        if _SPACE.search(text, start, end):
+        if _FIRST_END.search(text, start, end):
             chunks.append(text[start:end])
             start = end
     return chunks + [text[start:]]
@@ -78,12 +79,11 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.known, self.held = tokenizer, {}, 0
-        self.words = WordEncoder(tokenizer, _SPACE.split)
 
     def _encode(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self.known]
-        for piece, ids in zip(new, self.words.encode(new)):
-            self.known[piece] = ids
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = found.ids
             self.held += len(piece)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -94,12 +94,11 @@ class ChunkEncoder:
         for text in texts:
             plan, join = [], ""
             for chunk in cut(text):
-                first = _SPACE.search(chunk)
+                first = _FIRST_END.search(chunk)
                 if not first:
                     join += chunk
                     continue
-                last = max(chunk.rfind(" "), chunk.rfind("\n"))
-                head, tail = chunk[:first.start()], chunk[last:]
+                head, tail = chunk[:first.start() + 1], chunk[_LAST_END.match(chunk).end():]
                 plan.append((join + head, chunk, head, tail))
                 join = tail
             plans.append((plan, join))
@@ -113,11 +112,7 @@ class ChunkEncoder:
         for join, chunk, head, tail in plan:
             whole, before, after = self.known[chunk], self.known[head], self.known[tail]
             stop = len(whole) - len(after)
-            if stop < len(before):
-                # The chunk's only white space starts its tail.
-                if whole != before + after:
-                    return self.tokenizer.encode(text, add_special_tokens=False).ids
-            elif whole[:len(before)] != before or whole[stop:] != after:
+            if stop < len(before) or whole[:len(before)] != before or whole[stop:] != after:
                 return self.tokenizer.encode(text, add_special_tokens=False).ids
             ids += self.known[join]
             ids += whole[len(before):stop]

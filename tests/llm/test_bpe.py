@@ -1,13 +1,20 @@
 """Ids and decoded texts on small rows."""
 
+import random
+
+import pytest
 from tokenizers import Tokenizer
 
 from hitlens.llm import bpe, queries
 
 
-def test_ids_and_decoded_texts(spark):
-    path = queries.tokenizer_file("word_bpe_49k.json")
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_and_decoded_texts(spark, vocabulary):
+    path = queries.tokenizer_file(vocabulary)
     texts = [None, "", "  ", "A  b\n\nc's d", "one two " * 500]
+    # Made-up texts with long runs of white space, so that cuts fall into them.
+    pick = random.Random(1)
+    texts += ["".join(pick.choices(["word", "it's", "\u00e9", "42", "--", " ", " ", "\n", "\t", "   ", "\u00a0"], k=4000)) for _ in range(40)]
     found = bpe.encode_decode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
     tokenizer = Tokenizer.from_file(path)
     for row in found.collect():
