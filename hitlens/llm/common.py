@@ -37,12 +37,16 @@ def remainder(column: str, modulus: int):
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % modulus
 
 
-def training_sample(rows: DataFrame, limit: int, column: str = "text") -> DataFrame:
-    """All rows, or a repeatable share of about ``limit`` of them, picked by text hash."""
-    share = min(1.0, limit / max(rows.count(), 1))
-    if share == 1.0:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000))
+def training_sample(rows: DataFrame, limit: int, label: str, column: str = "text") -> DataFrame:
+    """Of each ``label``, all rows or a repeatable share of about ``limit``, picked by text hash.
+
+    Rare labels thus stay whole in any table. ``weight`` is the number of rows
+    that a picked one stands for.
+    """
+    large = rows.groupBy(label).count().where(F.col("count") > limit).collect()
+    share = F.coalesce(*[F.when(F.col(label) == value, F.lit(limit / n)) for value, n in large], F.lit(1.0))
+    picked = rows.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < share * 1_000_000) if large else rows
+    return picked.withColumn("weight", 1 / share)
 
 
 def hot_join(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:

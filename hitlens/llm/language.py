@@ -15,7 +15,7 @@ from hitlens.llm.common import text_udf, training_sample
 
 BUCKETS = 1 << 14
 MAX_GRAM = 3
-#: The model is fitted on about this many labelled texts.
+#: The model is fitted on about this many labelled texts of each language.
 TRAINING_TEXTS = 20_000
 _LETTER = re.compile(r"[^\W\d_]")
 _OTHER = re.compile(r"[\W\d_]+")
@@ -39,7 +39,7 @@ def gram_counts(text: str) -> np.ndarray:
 
 def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their (bucket, language) log-probabilities from (text, lang)."""
-    sample = training_sample(texts.where("text is not null and lang is not null").select("text", "lang"), TRAINING_TEXTS)
+    sample = training_sample(texts.where("text is not null and lang is not null").select("text", "lang"), TRAINING_TEXTS, "lang")
 
     def count(batches):
         sums = {}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hitlens.llm.common import text_udf, training_sample
 
-#: The model is fitted on about this many labelled texts.
+#: The model is fitted on about this many toxic and as many other texts.
 TRAINING_TEXTS = 50_000
 #: Total weight of the Dirichlet prior, in words.
 PRIOR = 1000.0
@@ -72,7 +72,7 @@ def _excess(text: str | None, weights: dict, rate: float) -> float:
 
 def train(labelled: DataFrame) -> dict:
     """Token weights, extreme-value rate and logistic curve from (text, toxic)."""
-    sample = training_sample(labelled.where("toxic in (0, 1)").select("text", "toxic"), TRAINING_TEXTS)
+    sample = training_sample(labelled.where("toxic in (0, 1)").select("text", "toxic"), TRAINING_TEXTS, "toxic")
     words = sample.select("toxic", F.explode(
         F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))).alias("word"))
     counts = words.groupBy("word").agg(
@@ -98,7 +98,9 @@ def train(labelled: DataFrame) -> dict:
         low, high = (rate, high) if share @ np.exp(np.minimum(rate * score, 700)) < 1 else (low, rate)
     rate = min(low, 3.0)
     excess = text_udf(lambda: lambda texts: [(_excess(t, weights, rate),) for t in texts], x="double")
-    bins = sample.select("toxic", F.round(excess("text")["x"], 1).alias("x")).groupBy("x", "toxic").count().toPandas()
+    # Weights restore the share of toxic texts, which the curve's probabilities depend on.
+    bins = sample.select("toxic", "weight", F.round(excess("text")["x"], 1).alias("x")).groupBy("x", "toxic").agg(
+        F.sum("weight").alias("count")).toPandas()
     return {"weights": weights, "rate": rate, "curve": _logistic(*(bins[c].to_numpy(float) for c in ("x", "toxic", "count")))}
 
 
