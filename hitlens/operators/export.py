@@ -30,10 +30,11 @@ def anomaly_records(rows: DataFrame) -> DataFrame:
     return rows.select(utc_text(F.col("window_start")).alias("windowStart"), "metric", "subject", "value", "threshold")
 
 
-def write_json_records(records: DataFrame, path: str) -> None:
+def write_json_records(records: DataFrame, path: str, bounded: bool = True) -> None:
     """Write records as JSON lines (one object per row), replacing ``path``.
 
-    Records are small lookup answers; a single file keeps their order.
+    ``bounded`` records are small lookup answers, written as a single file.
+    Others, sorted, give part files whose names follow the order of the rows.
     Null fields are written as JSON null rather than dropped.
     """
-    records.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    (records.coalesce(1) if bounded else records).write.mode("overwrite").option("ignoreNullFields", "false").json(path)

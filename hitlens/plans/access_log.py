@@ -214,10 +214,10 @@ def table_row_counts(
     return totals.selectExpr(f"stack({len(names)}, {stack}) AS (table_name, row_count)")
 
 
-def _export(spark: SparkSession, records: DataFrame, label: str, out: str | None) -> DataFrame:
+def _export(spark: SparkSession, records: DataFrame, label: str, out: str | None, bounded: bool = True) -> DataFrame:
     """Write records as JSON lines and return them."""
     out = out or fresh_folder(spark, label)
-    export.write_json_records(records, out)
+    export.write_json_records(records, out, bounded)
     return records
 
 
@@ -243,7 +243,7 @@ def export_top_ip_records(spark, data_dir, out: str | None = None) -> DataFrame:
 
 def export_anomaly_records(spark, data_dir, out: str | None = None) -> DataFrame:
     """The default day's anomalies as public JSON records (also written)."""
-    return _export(spark, export.anomaly_records(anomalies_for_day(spark, data_dir)), "anomaly-records", out)
+    return _export(spark, export.anomaly_records(anomalies_for_day(spark, data_dir)), "anomaly-records", out, bounded=False)
 
 
 def replay_log_to_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

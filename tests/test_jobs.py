@@ -57,6 +57,23 @@ def test_export_writes_json_records(spark, sf001, tmp_path):
     assert all(d["windowStart"].endswith("Z") for d in written)
 
 
+def test_anomaly_export_is_written_in_ordered_parts(spark, tmp_path, monkeypatch):
+    # Made-up anomalies, more than one task should write.
+    found = spark.range(1000).selectExpr(
+        "timestamp_seconds(1756684800 + id * 60) AS window_start", "'ip' AS metric", "string(id) AS subject", "id AS value", "1L AS threshold")
+    monkeypatch.setattr(access_log, "anomalies_for_day", lambda *_: found.orderBy(F.col("window_start").desc()))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        rows = access_log.export_anomaly_records(spark, "", out=str(tmp_path / "records")).collect()
+    finally:
+        spark.conf.unset(merging)
+    parts = sorted((tmp_path / "records").glob("*.json"))
+    assert len(parts) > 1
+    written = [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+    assert [tuple(d.values()) for d in written] == [tuple(r) for r in rows]
+
+
 def test_replay_messages_carry_the_event(spark, odd):
     events = {r.line_id: r for r in access_log.parse_clf_events(spark, odd).collect()}
     msgs = access_log.replay_log_to_messages(spark, odd).collect()
