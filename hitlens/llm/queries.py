@@ -5,7 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.llm import bpe, decontaminate, embeddings, language, repeats, simhash, token_store, toxicity, urls, warc
+from hitlens.llm import (
+    bpe, decontaminate, embeddings, language, repeats, search, shards, simhash, token_store, toxicity, urls, warc, whitening,
+)
 from hitlens.llm.common import remainder
 from hitlens.session import fresh_folder
 
@@ -14,6 +16,7 @@ URL_RULES = {
     "com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block",
 }
 END_OF_TEXT = 2
+SHARDS = 8
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +102,21 @@ def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("html").alias("body"),
     )
     return warc.derive(responses)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document; the shards hold near equal numbers of bytes."""
+    dealt = shards.assign(_table(spark, folder, "documents"), SHARDS)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the leading whitened components."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
