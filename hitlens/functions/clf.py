@@ -13,16 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The line grammar, anchored at both ends, with seven capture groups:
-# host, time text, method, path, protocol, status text, bytes text.
-LINE_PATTERN = (
-    r'^(\S+)\s+\S+\s+\S+\s+'
-    r'\[([^\]]+)\]\s+'
-    r'"(\S+)\s+(\S+)\s+([^"]*)"\s+'
-    r'(\d{3}|-)\s+'
-    r'(\d+|-)\s*\z'
-)
-FIELD_NAMES = ("host", "time_text", "method", "path", "protocol", "status_text", "bytes_text")
+# Pattern of each captured field, in line order.
+FIELDS = {
+    "host": r"\S+",
+    "time_text": r"[^\]]+",
+    "method": r"\S+",
+    "path": r"\S+",
+    "protocol": r'[^"]*',
+    "status_text": r"\d{3}|-",
+    "bytes_text": r"\d+|-",
+}
+FIELD_NAMES = tuple(FIELDS)
+# A whole line; each blank stands for a run of whitespace.
+LINE_LAYOUT = r'{host} \S+ \S+ \[{time_text}\] "{method} {path} {protocol}" {status_text} {bytes_text}'
+LINE_PATTERN = r"\A" + LINE_LAYOUT.replace(" ", r"\s+").format(**{name: f"({p})" for name, p in FIELDS.items()}) + r"\z"
 
 # Bracketed time: dd/Mon/yyyy:HH:mm:ss, one space, then a +hhmm or -hhmm offset.
 TIME_PATTERN = r'^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\z'
@@ -98,12 +102,3 @@ def dash_to_zero(text: Column, type_name: str) -> Column:
 
 def normalise_method(method: Column) -> Column:
     return F.when(method.rlike(LETTERS_PATTERN), method).otherwise(F.lit(UNKNOWN_METHOD))
-
-
-def reject_reason(parts: Column, event_time: Column, host: Column) -> Column:
-    """The first failing check, or null for an accepted line."""
-    return (
-        F.when(~fields_matched(parts), F.lit(MALFORMED))
-        .when(event_time.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(~is_ip_host(host), F.lit(NON_IP_HOST))
-    )

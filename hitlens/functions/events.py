@@ -30,14 +30,12 @@ BAD_TIME = "bad_time"
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object.
 
-    ``json_object_keys`` is null for invalid JSON and for non-objects; the
-    closing-brace test also refuses an object followed by trailing text,
-    which the JSON reader would otherwise ignore.
+    The JSON reader ignores whatever follows the first value, so the text is
+    also taken as the content of an array, which must then have one element.
     """
-    return (
-        F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-        & text.rlike(r"\}[ \t\r\n]*\z")
-    )
+    as_object = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce((elements == 1) & as_object.isNotNull(), F.lit(False))
 
 
 def decode_event(text: Column) -> Column:

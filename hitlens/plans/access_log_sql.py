@@ -6,14 +6,11 @@ out the parsing and counting rules independently of the Spark jobs in
 Lookup statements use the jobs' default arguments.
 """
 
-# The line grammar (seven groups: host, time, method, path, protocol,
-# status, bytes), with whitespace spelled out as space, tab, LF, VT, FF, CR.
-_WS = r"[ \t\n\x0B\f\r]"
-_NWS = r"[^ \t\n\x0B\f\r]"
-LINE_RE = (
-    rf'^({_NWS}+){_WS}+{_NWS}+{_WS}+{_NWS}+{_WS}+\[([^\]]+)\]{_WS}+'
-    rf'"({_NWS}+){_WS}+({_NWS}+){_WS}+([^"]*)"{_WS}+(\d{{3}}|-){_WS}+(\d+|-){_WS}*$'
-)
+# The line as a list of its parts, with whitespace spelled out as space, tab, LF, VT, FF, CR.
+_WS = r"[ \t\n\x0B\f\r]+"
+_WORD = r"[^ \t\n\x0B\f\r]+"
+_REQUEST = _WS.join((f'"({_WORD})', f"({_WORD})", r'([^"]*)"'))
+LINE_RE = "^" + _WS.join((f"({_WORD})", _WORD, _WORD, r"\[([^\]]+)\]", _REQUEST, r"(\d{3}|-)", r"(\d+|-)")) + "$"
 # Bracketed time: dd/Mon/yyyy:HH:mm:ss +hhmm.
 TIME_RE = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}$"
 # English month abbreviations in calendar order.

@@ -13,13 +13,11 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 
-LINE = re.compile(
-    r'^(\S+)\s+\S+\s+\S+\s+\[([^\]]+)\]\s+"(\S+)\s+(\S+)\s+([^"]*)"\s+(\d{3}|-)\s+(\d+|-)\s*\Z', re.ASCII
-)
 TIME = re.compile(r'^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\Z', re.ASCII)
 HOST = re.compile(r'^\d{1,3}(\.\d{1,3}){3}\Z', re.ASCII)
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 UTC = timezone.utc
+BLANK, DIGITS = r"[ \t\r\n\x0b\x0c]+", set("0123456789")
 
 
 def clf_time(text: str):
@@ -37,13 +35,31 @@ def clf_time(text: str):
     return (local - off).replace(tzinfo=None)
 
 
+def take_apart(text: str):
+    """Host, time, method, path, protocol, status and bytes of a line, or None."""
+    words = re.split(BLANK, text, maxsplit=3)
+    if len(words) < 4 or not words[0] or not words[3].startswith("["):
+        return None
+    time_text, bracket, request = words[3][1:].partition("]")
+    if not time_text or not bracket or not re.match(BLANK + '"', request):
+        return None
+    inside, _, numbers = request[request.index('"') + 1:].rpartition('"')
+    parts = re.split(BLANK, inside, maxsplit=2)
+    blank, *numbers = re.split(BLANK, numbers)
+    if len(parts) < 3 or not parts[0] or '"' in parts[2] or blank or len(numbers) != 2:
+        return None
+    status, size = numbers
+    if not (status == "-" or len(status) == 3 and set(status) <= DIGITS) or not (size == "-" or size and set(size) <= DIGITS):
+        return None
+    return words[0], time_text, *parts, status, size
+
+
 def parse(raw: bytes):
     """(reason, fields) where fields is a dict for matched lines."""
-    text = raw.decode("latin-1").strip(" \t\r\n\x0b\x0c")
-    m = LINE.match(text)
-    if not m:
+    found = take_apart(raw.decode("latin-1").strip(" \t\r\n\x0b\x0c"))
+    if found is None:
         return "malformed", None
-    host, ts, method, path, proto, status, nbytes = m.groups()
+    host, ts, method, path, proto, status, nbytes = found
     fields = dict(host=host, time_text=ts, method=method, path=path, protocol=proto, status_text=status, bytes_text=nbytes)
     t = clf_time(ts)
     fields["event_time"] = t
@@ -107,7 +123,7 @@ def decode_message(value: bytes):
     out = {}
     for k in ("host", "client_ip", "timestamp", "method", "path", "protocol"):
         v = d.get(k)
-        out[k] = v if isinstance(v, str) else None
+        out[k] = v if v is None or isinstance(v, str) else json.dumps(v)
     for k in ("status", "bytes"):
         v = d.get(k)
         out[k] = v if isinstance(v, int) and not isinstance(v, bool) else None

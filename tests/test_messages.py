@@ -2,7 +2,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from hitlens.functions import events as ev
 from hitlens.operators import decode
 from hitlens.plans import messages
 from tests import brute
@@ -89,3 +91,14 @@ def test_message_jobs_match_sql(spark, which, request):
         want = sorted(tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r) for r in con.execute(sql).fetchall())
         got = sorted(tuple(r) for r in fn(spark, folder).collect())
         assert got == want
+
+
+def test_only_one_json_object_is_decodable(spark):
+    # Made-up message values and whether each is exactly one JSON object.
+    made = {
+        '{"host":"a"}': True, ' {"host":"a", "n":{"x":[1]}}\n': True, "{}": True, '{"a":1,"a":2}': True,
+        '{"host":"a"}{"host":"b"}': False, "{'host':'a'}": False, '{"host":"a"} x}': False, '{"host":"a"},{}': False,
+        '[{"host":"a"}]': False, "null": False, "1": False, "": False, '{"host":"a"': False,
+    }
+    rows = spark.createDataFrame([(t,) for t in made], "t string").select("t", ev.is_json_object(F.col("t")).alias("ok"))
+    assert {r.t: r.ok for r in rows.collect()} == made
