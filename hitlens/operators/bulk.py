@@ -1,12 +1,12 @@
 """Answering a whole table of lookup requests with joins.
 
-Range requests are matched to the window series with a bucketed range
-join: each distinct request range is expanded into the UTC days it covers
-(clipped to the days the series holds), and requests meet series rows by
-equality on ``(series, subject, day)`` before the exact
-``from <= window_start <= to`` test.  A hot subject therefore only meets
-the windows of the days its requests ask for, never every window of that
-subject, and nothing is broadcast whose size is not bounded.
+Totals of ranges are differences of running sums per subject, so no row is built
+per request and window. Requests for the window rows themselves meet the series
+by a bucketed range join: each distinct request range is expanded into the UTC
+days it covers (clipped to the days the series holds), and requests meet series
+rows by equality on ``(series, subject, day)`` before the exact
+``from <= window_start <= to`` test.  Nothing is broadcast whose size is not
+bounded.
 
 Identical requests under different ids are answered once and the answer is
 joined back to every id.
@@ -79,12 +79,36 @@ def _matches(params: DataFrame, series: DataFrame, bounds: tuple[date, date] | N
     )
 
 
-def _totals(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*PARAM).agg(
-        F.sum("hit_count").alias("total"),
-        F.when(F.col("series") == "path", F.sum(F.coalesce(F.col("byte_total"), F.lit(0)))).alias("total_bytes"),
-        F.count(F.lit(1)).alias("windows_aggregated"),
-    )
+def _range_sums(params: DataFrame, series: DataFrame, spans: dict[str, tuple], settings: Settings) -> DataFrame:
+    """Hits, bytes and windows of each distinct request range, for every named ``(from, to)`` span.
+
+    A sum over a range is the difference of two running sums of its subject:
+    the one at its last window, less the one before its first. Only the window
+    starts that ranges begin or end at are looked up, so the rows of a subject
+    are bounded by time, however many requests name it. Output: ``PARAM`` and
+    ``<span>_hits, <span>_bytes, <span>_windows``, 0 where no window lies inside.
+    """
+    micros = settings.window_minutes * 60_000_000
+
+    def edge(instant, sign, span):
+        at = instant - F.pmod(instant, F.lit(micros))
+        return F.struct(at.alias("at"), F.lit(sign).alias("sign"), F.lit(span).alias("span"))
+
+    edges = params.select(*PARAM, F.inline(F.array(*[
+        side for span, (frm, to) in spans.items()
+        for side in (edge(F.unix_micros(frm) - 1, -1, span), edge(F.unix_micros(to), 1, span))])))
+    key = ["series", "subject", "at"]
+    marks = edges.select(*key).distinct().select(
+        *key, F.lit(True).alias("mark"), *[F.lit(0).cast("bigint").alias(c) for c in ("hits", "bytes", "windows")])
+    rows = series.join(params.select("series", "subject").distinct(), ["series", "subject"], "left_semi").select(
+        "series", "subject", F.unix_micros("window_start").alias("at"), F.lit(False).alias("mark"),
+        F.col("hit_count").alias("hits"), F.coalesce("byte_total", F.lit(0)).alias("bytes"), F.lit(1).cast("bigint").alias("windows"))
+    so_far = Window.partitionBy("series", "subject").orderBy("at", "mark").rowsBetween(Window.unboundedPreceding, 0)
+    sums = rows.unionByName(marks).select(
+        *key, "mark", *[F.sum(c).over(so_far).alias(c) for c in ("hits", "bytes", "windows")]).where("mark")
+    return edges.join(sums, key).groupBy(*PARAM).agg(*[
+        F.sum(F.when(F.col("span") == span, F.col("sign") * F.col(c)).otherwise(0)).alias(f"{span}_{c}")
+        for span in spans for c in ("hits", "bytes", "windows")])
 
 
 def bulk_range_rows(valid: DataFrame, series: DataFrame, bounds=None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,49 +127,64 @@ def bulk_range_rows(valid: DataFrame, series: DataFrame, bounds=None, settings:
     )
 
 
-def bulk_range_totals(valid: DataFrame, series: DataFrame, bounds=None) -> DataFrame:
+def _answer(span: str) -> list:
+    """Public columns of one span's sums."""
+    found = F.col(f"{span}_windows") > 0
+    return [
+        F.when(found, F.col(f"{span}_hits")).alias("total"),
+        F.when(found & (F.col("series") == "path"), F.col(f"{span}_bytes")).alias("total_bytes"),
+        F.col(f"{span}_windows").alias("windows_aggregated"),
+    ]
+
+
+def bulk_range_totals(valid: DataFrame, series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``request_id, total, total_bytes, windows_aggregated``; requests with no window get no row."""
     reqs = range_requests(valid)
-    params = reqs.select(*PARAM).distinct()
-    t = _totals(_matches(params, series, bounds))
-    out = reqs.select("request_id", *PARAM).join(t, on=list(PARAM), how="inner")
-    return out.select("request_id", "total", "total_bytes", "windows_aggregated")
+    asked = {"own": (F.col("from_ts"), F.col("to_ts"))}
+    sums = _range_sums(reqs.select(*PARAM).distinct(), series, asked, settings).where("own_windows > 0")
+    return reqs.join(sums, on=list(PARAM), how="inner").select("request_id", *_answer("own"))
 
 
-def bulk_widen_empty(valid: DataFrame, series: DataFrame, bounds=None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Totals per range request; an empty range is retried once over the default range.
+def bulk_widen_empty(valid: DataFrame, series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Totals per range request; an empty range is answered over the default range instead.
 
     ``request_id, widened, total, total_bytes, windows_aggregated``.  A
-    request still empty after widening has null totals and 0 windows.
+    request still empty after widening has null totals and 0 windows. Both
+    ranges are summed in the same pass.
     """
     reqs = range_requests(valid)
-    params = reqs.select(*PARAM).distinct()
-    first = _totals(_matches(params, series, bounds))
-    tried = params.join(first, on=list(PARAM), how="left")
-    empty = tried.filter(F.col("windows_aggregated").isNull()).select("series", "subject").distinct()
-    wide_params = empty.select(
-        "series", "subject", literal_instant(settings.default_from).alias("from_ts"), literal_instant(settings.default_to).alias("to_ts")
-    )
-    second = _totals(_matches(wide_params, series, bounds)).drop("from_ts", "to_ts")
-    answered = reqs.join(first, on=list(PARAM), how="left").select(
-        "request_id", "series", "subject", "total", "total_bytes", "windows_aggregated"
-    )
-    done = answered.filter(F.col("windows_aggregated").isNotNull()).select(
-        "request_id", F.lit(False).alias("widened"), "total", "total_bytes", "windows_aggregated"
-    )
-    retried = (
-        answered.filter(F.col("windows_aggregated").isNull())
-        .select("request_id", "series", "subject")
-        .join(second, on=["series", "subject"], how="left")
-        .select(
-            "request_id",
-            F.lit(True).alias("widened"),
-            "total",
-            "total_bytes",
-            F.coalesce(F.col("windows_aggregated"), F.lit(0)).cast("bigint").alias("windows_aggregated"),
-        )
-    )
-    return done.unionByName(retried)
+    spans = {
+        "own": (F.col("from_ts"), F.col("to_ts")),
+        "wide": (literal_instant(settings.default_from), literal_instant(settings.default_to)),
+    }
+    answered = reqs.join(_range_sums(reqs.select(*PARAM).distinct(), series, spans, settings), on=list(PARAM), how="inner")
+    widened = F.col("own_windows") == 0
+    own, wide = (F.struct(*_answer(span)) for span in spans)
+    return answered.select("request_id", widened.alias("widened"), F.when(widened, wide).otherwise(own).alias("a")).select(
+        "request_id", "widened", "a.*")
+
+
+def _ranked(valid: DataFrame, leaderboard: DataFrame) -> DataFrame:
+    reqs = valid.filter(F.col("tool") == TOP_TOOL).select("request_id", F.col("window_ts").alias("window_start"), "n_final")
+    joined = reqs.join(leaderboard, on="window_start", how="inner").filter(F.col("rank") <= F.col("n_final"))
+    return joined.select("request_id", "client_ip", "request_count", "rank")
+
+
+def answer_sums(valid: DataFrame, series: DataFrame, leaderboard: DataFrame, anomalies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``request_id, tool, answer_rows, total, total_bytes`` of every valid request that has an answer.
+
+    ``answer_rows`` counts the windows, clients or anomalies that answer it,
+    and ``total`` adds up their counts.
+    """
+    ranges = bulk_range_totals(valid, series, settings).select(
+        "request_id", F.col("windows_aggregated").alias("answer_rows"), "total", "total_bytes")
+    no_bytes = F.lit(None).cast("bigint").alias("total_bytes")
+    tops = _ranked(valid, leaderboard).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("answer_rows"), F.sum("request_count").alias("total")).select("*", no_bytes)
+    days = bulk_day_anomalies(valid, anomalies).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("answer_rows"), F.sum("value").alias("total")).select("*", no_bytes)
+    sums = ranges.unionByName(tops).unionByName(days)
+    return valid.select("request_id", "tool").join(sums, "request_id").select("request_id", "tool", "answer_rows", "total", "total_bytes")
 
 
 def bulk_top_ips(valid: DataFrame, ip_series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -154,10 +193,7 @@ def bulk_top_ips(valid: DataFrame, ip_series: DataFrame, settings: Settings = DE
     Each window's leaderboard is cut to the largest allowed n before the
     join, so a busy window meets its requests with at most that many rows.
     """
-    reqs = valid.filter(F.col("tool") == TOP_TOOL).select("request_id", F.col("window_ts").alias("window_start"), "n_final")
-    board = ip_leaderboard(ip_series, max_rank=settings.max_top_n)
-    joined = reqs.join(board, on="window_start", how="inner").filter(F.col("rank") <= F.col("n_final"))
-    return joined.select("request_id", "client_ip", "request_count", "rank")
+    return _ranked(valid, ip_leaderboard(ip_series, max_rank=settings.max_top_n))
 
 
 def bulk_day_anomalies(valid: DataFrame, anomalies: DataFrame) -> DataFrame:
@@ -167,7 +203,7 @@ def bulk_day_anomalies(valid: DataFrame, anomalies: DataFrame) -> DataFrame:
     return joined.select("request_id", "window_start", "metric", "subject", "value", "threshold")
 
 
-def bulk_answers(validated: DataFrame, series: DataFrame, ip_series: DataFrame, anomalies: DataFrame, bounds=None, settings: Settings = DEFAULTS) -> DataFrame:
+def bulk_answers(validated: DataFrame, series: DataFrame, ip_series: DataFrame, anomalies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One summary row per request: how it was routed and answered.
 
     ``request_id, tool, error, widened, answer_rows, total, total_bytes,
@@ -177,11 +213,11 @@ def bulk_answers(validated: DataFrame, series: DataFrame, ip_series: DataFrame,
     number of rows returned.
     """
     valid = validated.filter(F.col("error").isNull())
-    widened = bulk_widen_empty(valid, series, bounds, settings)
-    rows = bulk_range_rows(valid, series, bounds, settings).groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    widened = bulk_widen_empty(valid, series, settings)
     tops = bulk_top_ips(valid, ip_series, settings).groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"))
     days = bulk_day_anomalies(valid, anomalies).groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    counts = rows.unionByName(tops).unionByName(days)
+    counts = tops.unionByName(days)
+    returned = F.when(F.col("widened"), 0).otherwise(F.least("windows_aggregated", F.lit(settings.range_row_cap)))
     out = (
         validated.select("request_id", "tool", "error")
         .join(widened, on="request_id", how="left")
@@ -192,7 +228,7 @@ def bulk_answers(validated: DataFrame, series: DataFrame, ip_series: DataFrame,
         "tool",
         "error",
         "widened",
-        F.when(F.col("error").isNull(), F.coalesce(F.col("n_rows"), F.lit(0))).cast("bigint").alias("answer_rows"),
+        F.when(F.col("error").isNull(), F.coalesce("n_rows", returned, F.lit(0))).cast("bigint").alias("answer_rows"),
         "total",
         "total_bytes",
         "windows_aggregated",

@@ -33,13 +33,6 @@ def _valid(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return requests.valid_requests(lookup_requests(spark, data_dir), settings).checkpoint(eager=True)
 
 
-def _series(spark: SparkSession, data_dir: str, settings: Settings):
-    """The log's three series, materialised once (lineage cut) with their day span."""
-    ensure_checkpoint_dir(spark)
-    s = access_log.window_series(spark, data_dir, settings).checkpoint(eager=True)
-    return s, bulk.day_bounds(s)
-
-
 def _requested_series(spark: SparkSession, data_dir: str, valid: DataFrame, settings: Settings):
     """Only the series rows of subjects some range request names, materialised once.
 
@@ -63,15 +56,13 @@ def bulk_range_rows(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def bulk_range_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Uncapped totals of every valid range request with at least one window."""
     valid = _valid(spark, data_dir, settings)
-    s, bounds = _requested_series(spark, data_dir, valid, settings)
-    return bulk.bulk_range_totals(valid, s, bounds)
+    return bulk.bulk_range_totals(valid, access_log.window_series(spark, data_dir, settings), settings)
 
 
 def bulk_widen_empty(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Totals of every valid range request, widening empty ranges once to the default range."""
     valid = _valid(spark, data_dir, settings)
-    s, bounds = _requested_series(spark, data_dir, valid, settings)
-    return bulk.bulk_widen_empty(valid, s, bounds, settings)
+    return bulk.bulk_widen_empty(valid, access_log.window_series(spark, data_dir, settings), settings)
 
 
 def bulk_top_ips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,8 +87,9 @@ def bulk_day_anomalies(
 
 def bulk_request_answers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request normalised, validated, routed and answered, one summary row each."""
-    s, bounds = _series(spark, data_dir, settings)
+    ensure_checkpoint_dir(spark)
+    s = access_log.window_series(spark, data_dir, settings).checkpoint(eager=True)
     ip = metrics.series_table(s, "metrics_by_ip")
     a = anom.series_anomalies(s, settings.ip_floor, settings.status_floor)
     validated = requests.validate(lookup_requests(spark, data_dir), settings).checkpoint(eager=True)
-    return bulk.bulk_answers(validated, s, ip, a, bounds, settings)
+    return bulk.bulk_answers(validated, s, ip, a, settings)

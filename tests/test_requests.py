@@ -71,7 +71,7 @@ def test_bulk_matches_single_lookups(spark, sf001):
     st = access_log.status_window_metrics(spark, sf001).cache()
     bounds = bulk.day_bounds(series)
     valid_df = validated.filter("error IS NULL")
-    totals = {r.request_id: (r.total, r.total_bytes, r.windows_aggregated) for r in bulk.bulk_range_totals(valid_df, series, bounds).collect()}
+    totals = {r.request_id: (r.total, r.total_bytes, r.windows_aggregated) for r in bulk.bulk_range_totals(valid_df, series).collect()}
     rows = {}
     for r in bulk.bulk_range_rows(valid_df, series, bounds).collect():
         rows.setdefault(r.request_id, []).append((r.window_start, r.value, r.byte_total))
@@ -120,7 +120,7 @@ def test_widen_empty(spark):
         SCHEMA,
     )
     valid = requests.valid_requests(reqs)
-    got = {r.request_id: (r.widened, r.total, r.total_bytes, r.windows_aggregated) for r in bulk.bulk_widen_empty(valid, series, bulk.day_bounds(series)).collect()}
+    got = {r.request_id: (r.widened, r.total, r.total_bytes, r.windows_aggregated) for r in bulk.bulk_widen_empty(valid, series).collect()}
     assert got == {1: (False, 3, 30, 1), 2: (True, 3, 30, 1), 3: (True, None, None, 0), 4: (True, 3, 30, 1)}
 
 
