@@ -16,8 +16,8 @@ from hitlens.operators import anomalies as anom
 from hitlens.operators import export, ingest, lookups, metrics, parse
 from hitlens.session import fresh_folder, use_utc
 from hitlens.sources import stored as stored_schemas
-from hitlens.sources.stored import read_written, write_by_day
 from hitlens.sources.tables import access_lines
+from hitlens.sources.versions import read_current, replace_table
 
 # Default arguments of the single lookups over the log.
 DEFAULT_PATH = "/shop/index.html"
@@ -136,8 +136,8 @@ def window_anomalies(
     """The anomaly table, written partitioned by UTC day and read back."""
     out = out or fresh_folder(spark, "anomalies")
     rows = anomalies(spark, data_dir, ip_floor, status_floor)
-    write_by_day(rows, out, "window_start", "metric", "subject")
-    stored = read_written(spark, out, stored_schemas.ANOMALIES)
+    replace_table(rows, out, "window_start", "metric", "subject")
+    stored = read_current(spark, out, stored_schemas.ANOMALIES)
     return stored.select(*anom.ANOMALY_COLUMNS)
 
 

@@ -3,8 +3,8 @@
 The log is parsed once and aggregated once (the three series in a single
 shuffle).  The series are written first; the leaderboard and the anomaly
 table are derived from the written series, so the raw log is never read
-twice.  Every table is partitioned by UTC day and rewriting replaces the
-days present, so a rerun replaces rather than duplicates output.
+twice.  Every table is partitioned by UTC day, and a rerun replaces it as a
+whole, also where it has fewer days or none.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from hitlens.operators import anomalies as anom
 from hitlens.operators import ingest, metrics, parse
 from hitlens.session import fresh_folder, use_utc
 from hitlens.sources import stored as stored_schemas
-from hitlens.sources.stored import read_written, write_by_day
 from hitlens.sources.tables import access_lines
+from hitlens.sources.versions import read_current, replace_table
+
 
 def backfill(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> dict[str, str]:
     """Parse ``lines`` and write the result tables under ``out``.
@@ -42,11 +43,11 @@ def backfill(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> dict[
         series = metrics.all_series(accepted, settings).persist(StorageLevel.MEMORY_AND_DISK)
         for name, table in metrics.TABLE_OF_SERIES.items():
             rows = metrics.series_table(series, table).withColumn("day", utc_day(F.col("window_start")))
-            write_by_day(rows, paths[table], metrics.KEY_OF_SERIES[metrics.SERIES_OF_TABLE[table]], "window_start")
+            replace_table(rows, paths[table], metrics.KEY_OF_SERIES[metrics.SERIES_OF_TABLE[table]], "window_start")
         ingest.outcome_counts(classified, by=("file_name",)).write.mode("overwrite").parquet(paths["ingest"])
         board = metrics.ip_leaderboard(metrics.series_table(series, "metrics_by_ip"))
-        write_by_day(board.withColumn("day", utc_day(F.col("window_start"))), paths["top_ips_by_window"], "window_start", "rank")
-        write_by_day(anom.series_anomalies(series, settings.ip_floor, settings.status_floor), paths["anomalies"], "window_start")
+        replace_table(board.withColumn("day", utc_day(F.col("window_start"))), paths["top_ips_by_window"], "window_start", "rank")
+        replace_table(anom.series_anomalies(series, settings.ip_floor, settings.status_floor), paths["anomalies"], "window_start")
     finally:
         classified.unpersist()
         if series is not None:
@@ -56,9 +57,9 @@ def backfill(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> dict[
 
 def read_series(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The three written series as ``series, subject, window_start, hit_count, byte_total``."""
-    p = read_written(spark, paths["metrics_by_path"], stored_schemas.PATH_METRICS)
-    i = read_written(spark, paths["metrics_by_ip"], stored_schemas.IP_METRICS)
-    s = read_written(spark, paths["metrics_by_status"], stored_schemas.STATUS_METRICS)
+    p = read_current(spark, paths["metrics_by_path"], stored_schemas.PATH_METRICS)
+    i = read_current(spark, paths["metrics_by_ip"], stored_schemas.IP_METRICS)
+    s = read_current(spark, paths["metrics_by_status"], stored_schemas.STATUS_METRICS)
     return (
         p.select(F.lit(metrics.PATH).alias("series"), F.col("path").alias("subject"), "window_start", "hit_count", "byte_total")
         .unionByName(i.select(F.lit(metrics.IP).alias("series"), F.col("client_ip").alias("subject"), "window_start", F.col("request_count").alias("hit_count"), F.lit(None).cast("bigint").alias("byte_total")))
@@ -78,8 +79,7 @@ def land_parsed_events(spark: SparkSession, data_dir: str, out: str | None = Non
     """Land accepted events by UTC day; quarantine rejected lines with their reason.
 
     Writes ``out/events`` (partitioned by ``day``) and ``out/quarantine``
-    (``line_id, line, reason``).  Rerunning over the same input replaces the
-    same days with the same rows.
+    (``line_id, line, reason``).  A rerun replaces the events.
     """
     use_utc(spark)
     out = out or fresh_folder(spark, "landed-events")
@@ -92,9 +92,9 @@ def land_parsed_events(spark: SparkSession, data_dir: str, out: str | None = Non
             ),
             settings,
         ).withColumn("day", utc_day(F.col("event_time"))).drop("window_start")
-        write_by_day(landed, f"{out}/events", "line_id")
+        replace_table(landed, f"{out}/events", "line_id")
         c.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         c.unpersist()
-    stored = read_written(spark, f"{out}/events", stored_schemas.LANDED_EVENTS)
+    stored = read_current(spark, f"{out}/events", stored_schemas.LANDED_EVENTS)
     return stored.select(*parse.EVENT_COLUMNS, "status_class", "day")

@@ -11,8 +11,9 @@ from hitlens.functions.windows import utc_day
 from hitlens.operators import anomalies as anom
 from hitlens.operators import decode, metrics
 from hitlens.session import fresh_folder, use_utc
-from hitlens.sources.stored import LANDED_MESSAGES, read_written, write_by_day
+from hitlens.sources.stored import LANDED_MESSAGES
 from hitlens.sources.tables import event_messages
+from hitlens.sources.versions import read_current, replace_table
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def land_decoded_messages(spark: SparkSession, data_dir: str, out: str | None =
     """Land usable events partitioned by UTC day; quarantine the rest with a reason.
 
     Writes ``out/events`` (partitioned by ``day``) and ``out/quarantine``
-    (``partition, offset, value, reason``), replacing earlier output for
-    the same days, and returns the landed events read back.
+    (``partition, offset, value, reason``), replacing earlier output,
+    and returns the landed events read back.
     """
     use_utc(spark)
     out = out or fresh_folder(spark, "landed-messages")
@@ -58,10 +59,10 @@ def land_decoded_messages(spark: SparkSession, data_dir: str, out: str | None =
     d = d.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         landed = d.filter(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS, utc_day(F.col("event_time")).alias("day"))
-        write_by_day(landed, f"{out}/events", "partition", "offset")
+        replace_table(landed, f"{out}/events", "partition", "offset")
         quarantine = d.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         d.unpersist()
-    stored = read_written(spark, f"{out}/events", LANDED_MESSAGES)
+    stored = read_current(spark, f"{out}/events", LANDED_MESSAGES)
     return stored.select(*decode.DECODED_COLUMNS, "day")

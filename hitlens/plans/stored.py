@@ -15,8 +15,9 @@ from hitlens.operators import arguments as args
 from hitlens.operators import compaction, lookups
 from hitlens.plans.access_log import DEFAULT_IP, DEFAULT_PATH, DEFAULT_WINDOW
 from hitlens.session import fresh_folder, use_utc
-from hitlens.sources.stored import COMPACTED, read_written, write_by_day
+from hitlens.sources.stored import COMPACTED
 from hitlens.sources.tables import window_updates
+from hitlens.sources.versions import read_current, replace_table
 
 # Series names used by the stored tables.
 STORED_SERIES = ("metrics_by_path", "metrics_by_ip", "metrics_by_status")
@@ -29,20 +30,20 @@ def compact_updates(updates: DataFrame, out: str, previous: DataFrame | None = N
     One aggregation and one write: the layout ``out/series=<table>/day=<d>``
     gives each series its own day-partitioned table.  The winning
     ``batch_id`` is kept, so compacting the output together with the same
-    updates again changes nothing; rewriting replaces only the days present.
+    updates again changes nothing; a rerun replaces the whole store.
     """
     cols = ("batch_id", "series", "subject", "window_start", "hit_count", "byte_total")
     rows = updates.select(*cols)
     if previous is not None:
         rows = rows.unionByName(previous.select(*cols))
     merged = compaction.compact(rows)
-    write_by_day(merged, out, "subject", "window_start", partitions=("series", "day"))
+    replace_table(merged, out, "subject", "window_start", partitions=("series", "day"))
     return read_compacted(merged.sparkSession, out)
 
 
 def read_compacted(spark: SparkSession, out: str) -> DataFrame:
     """The stored tables as one ``series, subject, window_start, day, hit_count, byte_total, batch_id`` frame."""
-    return read_written(spark, out, COMPACTED).select(*STORED_COLUMNS, "batch_id")
+    return read_current(spark, out, COMPACTED).select(*STORED_COLUMNS, "batch_id")
 
 
 def compact_window_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -89,7 +90,7 @@ def read_stored_series(spark: SparkSession, store: str, series: str, frm: str, t
     lookup reads only the days it asks for.
     """
     lo, hi = args.check_range(frm, to)
-    rows = read_written(spark, store, COMPACTED)
+    rows = read_current(spark, store, COMPACTED)
     return rows.filter(
         (F.col("series") == series)
         & (F.col("day") >= F.lit(lo.date()))

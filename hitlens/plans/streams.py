@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from hitlens.config import DEFAULTS, Settings
 from hitlens.functions import clf
 from hitlens.functions import events as ev
-from hitlens.operators import decode, ingest, metrics, parse
+from hitlens.operators import anomalies as anom
+from hitlens.operators import bulk, decode, ingest, metrics, parse, requests
 from hitlens.operators.compaction import compact
-from hitlens.session import fresh_folder, use_utc
+from hitlens.plans.backfill import read_series
+from hitlens.session import ensure_checkpoint_dir, fresh_folder, use_utc
 from hitlens.sources.replay import chunk_bounds, replay_to_folder
 from hitlens.sources.stored import DECODED_MESSAGES, MESSAGES, read_written
-from hitlens.sources.tables import read_table, stream_table
-from hitlens.streaming import jobs
+from hitlens.sources.tables import lookup_requests, read_table, stream_stored, stream_table
+from hitlens.streaming import jobs, tables
 
 MESSAGE_OUTCOMES = ("usable", ev.UNDECODABLE, ev.BAD_TIME)
 UPDATES_WITH_BATCH = "series string, subject string, window_start timestamp, hit_count bigint, byte_total bigint, batch_id bigint"
@@ -39,6 +41,7 @@ class Run:
         self.root = fresh_folder(spark, label)
         self.landing = f"{self.root}/landing"
         self.store = f"{self.root}/store"
+        self.tables = f"{self.root}/tables"
         self.files = max(1, spark.sparkContext.defaultParallelism)
         # State partitions sized for a replayed table, not the session default.
         self.state_partitions = self.files
@@ -75,28 +78,36 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     return parse.classify_lines(lines).select(parse.outcome().alias("outcome"))
 
 
-def run_message_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, chunks: int = 1, label: str = "stream-metrics") -> Run:
-    """Replay the message table and run the metrics and accounting jobs over it."""
+def run_message_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Run:
+    """Run the metrics and accounting jobs over the message table, read as a stream where it lies."""
     use_utc(spark)
-    run = Run(spark, label)
-    _land(spark, data_dir, "event_messages", "timestamp", run, chunks)
-    src = _stream(spark, run, "event_messages")
+    run = Run(spark, "stream-metrics")
+    src = stream_stored(spark, data_dir, "event_messages")
     m = jobs.start_metrics(message_events(src), run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions)
     a = jobs.start_accounting(message_outcomes(src), run.store, run.checkpoint("accounting"))
     jobs.run_to_end(m, a)
     return run
 
 
+def run_message_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Run:
+    """Run the metrics job over the message table and keep the five result tables current."""
+    use_utc(spark)
+    run = Run(spark, "stream-tables")
+    events = message_events(stream_stored(spark, data_dir, "event_messages"))
+    jobs.run_to_end(tables.start(
+        events, run.store, run.tables, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions))
+    return run
+
+
 def _series_of(spark: SparkSession, run: Run, series: str) -> DataFrame:
     """Current stored rows of one series of a run."""
     return jobs.stored_series(spark, run.store).filter(F.col("series") == series)
 
 
 def stream_access_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whole-window counts of the three series kept by the continuous job."""
-    run = run_message_metrics(spark, data_dir, settings)
-    s = jobs.stored_series(spark, run.store)
-    return s.filter(F.col("series").isin(*metrics.SERIES)).select("series", "subject", "window_start", "hit_count", "byte_total")
+    """Whole-window counts of the three series, read from the tables that the continuous job writes."""
+    run = run_message_tables(spark, data_dir, settings)
+    return read_series(spark, {name: f"{run.tables}/{name}" for name in metrics.TABLE_OF_SERIES.values()})
 
 
 def stream_path_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -118,16 +129,35 @@ def stream_status_metrics(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_top_ips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Leaderboard of the job's current IP counts: one row per window and IP."""
-    run = run_message_metrics(spark, data_dir, settings)
-    ip = metrics.series_table(_series_of(spark, run, metrics.IP), "metrics_by_ip")
-    return metrics.ip_leaderboard(ip)
+    """The leaderboard table that the continuous job writes: one row per window and IP."""
+    run = run_message_tables(spark, data_dir, settings)
+    return tables.read_table(spark, run.tables, tables.LEADERBOARD).drop("day")
 
 
 def stream_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Spikes flagged by the continuous job, at their current counts."""
-    run = run_message_metrics(spark, data_dir, settings)
-    return jobs.stored_anomalies(spark, run.store)
+    """Spikes at their current counts, read from the anomaly table that the continuous job writes by day."""
+    run = run_message_tables(spark, data_dir, settings)
+    return tables.read_table(spark, run.tables, tables.ANOMALIES).select(*anom.ANOMALY_COLUMNS)
+
+
+def stream_answer_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Number and sum of the answer rows of every valid lookup request.
+
+    The continuous job writes its tables from the message stream; the requests
+    are then answered from these tables alone.
+    """
+    run = run_message_tables(spark, data_dir, settings)
+    return answer_from_tables(lookup_requests(spark, data_dir), run.tables, settings)
+
+
+def answer_from_tables(asked: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """``request_id, tool, answer_rows, total, total_bytes`` of the requests that ``folder``'s tables answer."""
+    spark = asked.sparkSession
+    ensure_checkpoint_dir(spark)
+    valid = requests.valid_requests(asked, settings).checkpoint(eager=True)
+    series = read_series(spark, {name: f"{folder}/{name}" for name in metrics.TABLE_OF_SERIES.values()})
+    board, flagged = (tables.read_table(spark, folder, name) for name in (tables.LEADERBOARD, tables.ANOMALIES))
+    return bulk.answer_sums(valid, series, board, flagged, settings)
 
 
 def stream_late_drops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -179,8 +209,7 @@ def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages written by a file sink (each message exactly once)."""
     use_utc(spark)
     run = Run(spark, "stream-decode")
-    _land(spark, data_dir, "event_messages", "timestamp", run, chunks=2)
-    src = _stream(spark, run, "event_messages")
+    src = stream_stored(spark, data_dir, "event_messages")
     rows = decode.decode_messages(src).select(*decode.DECODED_COLUMNS)
     jobs.run_to_end(jobs.start_file_sink(rows, f"{run.store}/decoded", run.checkpoint("decoded")))
     return read_written(spark, f"{run.store}/decoded", DECODED_MESSAGES).select(*decode.DECODED_COLUMNS)
@@ -225,8 +254,7 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running outcome counts over the log replayed as a stream of line files."""
     use_utc(spark)
     run = Run(spark, "stream-ingest")
-    _land(spark, data_dir, "access_lines", "line_id", run, chunks=2)
-    src = _stream(spark, run, "access_lines")
+    src = stream_stored(spark, data_dir, "access_lines")
     jobs.run_to_end(jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting")))
     return jobs.stored_outcomes(spark, run.store, clf.OUTCOMES)
 
@@ -235,8 +263,7 @@ def stream_log_lines_metrics(spark: SparkSession, data_dir: str, settings: Setti
     """The three window series kept current over raw lines arriving as files."""
     use_utc(spark)
     run = Run(spark, "stream-lines")
-    _land(spark, data_dir, "access_lines", "line_id", run, chunks=1)
-    src = _stream(spark, run, "access_lines")
+    src = stream_stored(spark, data_dir, "access_lines")
     events = parse.parse_events(src)
     m = jobs.start_metrics(events, run.store, run.checkpoint("metrics"), settings, state_partitions=run.state_partitions)
     a = jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting"))
@@ -253,8 +280,7 @@ def stream_replay_log_to_messages(spark: SparkSession, data_dir: str) -> DataFra
     """
     use_utc(spark)
     run = Run(spark, "stream-replay")
-    _land(spark, data_dir, "access_lines", "line_id", run, chunks=2)
-    src = _stream(spark, run, "access_lines")
+    src = stream_stored(spark, data_dir, "access_lines")
     msgs = ingest.to_messages(parse.parse_events(src))
     q1 = jobs.start_file_sink(msgs, f"{run.store}/messages", run.checkpoint("messages"), fmt="json")
     q2 = jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting"))

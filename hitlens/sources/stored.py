@@ -7,7 +7,6 @@ for a table that holds no rows yet and never samples files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SERIES = "series string, subject string, window_start timestamp, hit_count bigint, byte_total bigint, day date"
 PATH_METRICS = "path string, window_start timestamp, hit_count bigint, byte_total bigint, day date"
@@ -30,25 +29,7 @@ DECODED_MESSAGES = (
 )
 MESSAGES = "line_id bigint, key string, value string"
 
+
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table written by a job (partition columns included in ``schema``)."""
+    """Files that a streaming job wrote (partition columns included in ``schema``)."""
     return spark.read.schema(schema).parquet(path)
-
-
-def write_by_day(df: DataFrame, path: str, *sort_cols: str, partitions: tuple[str, ...] = ("day",)) -> None:
-    """Write ``df`` partitioned by ``partitions`` (default ``day``), replacing the partitions it holds.
-
-    The ``rebalance`` hint lets adaptive execution group each partition's
-    rows into files of the advisory size: a quiet day becomes one file
-    instead of one small file per task, and a day holding a large share of
-    all rows is split over several tasks rather than written by one.
-    Rows are sorted by key and window inside each file so Parquet
-    statistics let lookups skip row groups.
-    """
-    laid_out = df.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *sort_cols)
-    (
-        laid_out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )

@@ -82,6 +82,18 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def stream_stored(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of one input table where it lies, be it a folder of files or a single one.
+
+    A single file is picked by its name in ``folder``, as streams read folders only.
+    """
+    table = table_path(folder, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_table(spark, table, name, max_files_per_trigger)
+    return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", path.getName()).parquet(folder)
+
+
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "access_lines")
 

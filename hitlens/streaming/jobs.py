@@ -18,6 +18,8 @@ events: a micro-batch replayed after a failure overwrites its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +77,7 @@ def windowed_counts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def _metrics_sink(store: str, settings: Settings):
+def _metrics_sink(store: str, settings: Settings, after_batch: Callable[[int], None] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -84,6 +86,8 @@ def _metrics_sink(store: str, settings: Settings):
             upsert.write_batch(flagged, f"{store}/{ANOMALY_UPDATES}", batch_id)
         finally:
             rows.unpersist()
+        if after_batch is not None:
+            after_batch(batch_id)
 
     return write
 
@@ -120,9 +124,11 @@ def start_metrics(
     trigger: str = "available_now",
     name: str | None = None,
     state_partitions: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the metrics job writing under ``store``."""
-    writer = windowed_counts(events, settings).writeStream.outputMode("update").foreachBatch(_metrics_sink(store, settings))
+    """Start the metrics job writing under ``store``; ``after_batch`` gets the id of each written micro-batch."""
+    sink = _metrics_sink(store, settings, after_batch)
+    writer = windowed_counts(events, settings).writeStream.outputMode("update").foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

@@ -86,3 +86,9 @@ def test_replay_messages_carry_the_event(spark, odd):
             e.host, e.client_ip, e.method, e.path, e.protocol, e.status, e.bytes
         )
         assert brute.message_time(v["timestamp"]) == e.event_time
+
+
+def test_rerun_replaces_the_anomalies(spark, odd, tmp_path):
+    out = str(tmp_path / "anomalies")
+    assert access_log.window_anomalies(spark, odd, 3, 10, out=out).count() > 0
+    assert access_log.window_anomalies(spark, odd, 10**9, 10**9, out=out).count() == 0
