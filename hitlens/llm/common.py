@@ -14,11 +14,12 @@ from hitlens.session import ensure_checkpoint_dir
 HOT_SHARE = 0.001
 
 
-def text_udf(make: Callable, **fields: str):
+def text_udf(make: Callable, rows_at_once: int = 0, **fields: str):
     """A column function from text to a struct of the given fields (name=type).
 
     ``make()`` runs once per task and returns a function from a list of texts
-    (None for null) to a list of tuples in field order.
+    (None for null) to a list of tuples in field order. ``rows_at_once`` bounds
+    the results a task holds; without it they are those of one Arrow batch.
     """
     names = list(fields)
 
@@ -26,8 +27,10 @@ def text_udf(make: Callable, **fields: str):
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         score = make()
         for texts in batches:
-            rows = score([t if isinstance(t, str) else None for t in texts])
-            yield pd.DataFrame(rows, columns=names)
+            step = rows_at_once or max(len(texts), 1)
+            for at in range(0, max(len(texts), 1), step):
+                rows = score([t if isinstance(t, str) else None for t in texts.iloc[at:at + step]])
+                yield pd.DataFrame(rows, columns=names)
 
     return apply
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hitlens.llm.common import training_sample
 
-#: The trees are fitted on about this many URLs.
+#: The trees are fitted on about this many allowed and as many blocked URLs.
 TRAINING_URLS = 50_000
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "suffix_rate", "suffix_share"]
 
@@ -58,11 +58,13 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = _lexical(split.select("*", rule.alias("rule"), verdict.alias("ruling")))
-    known = training_sample(ruled.where("ruling is not null"), TRAINING_URLS, "url").withColumn(
+    # Picked by page, so that a URL on very many pages can't fill the sample.
+    known = training_sample(ruled.where("ruling is not null"), TRAINING_URLS, "ruling", "page_id").withColumn(
         "label", (F.col("ruling") == "block").cast("double"))
     # The sample bounds the number of suffixes.
-    rates = known.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
-    total, blocked = rates.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+    rates = known.groupBy("suffix").agg(
+        F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("blocked"))
+    total, blocked = rates.agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
     columns = ["page_id", "host", "path", "rule"]
     if blocked in (0, total):
         only = "block" if total and blocked else "allow"
@@ -76,6 +78,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         full = rows.join(rates, "suffix", "left").fillna({"suffix_rate": base, "suffix_share": 0.0})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(full)
 
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(vectors(known).select("features", "label"))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="weight").fit(
+        vectors(known).select("features", "label", "weight"))
     guess = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return trees.transform(vectors(ruled)).select(*columns, F.coalesce("ruling", guess).alias("verdict"))

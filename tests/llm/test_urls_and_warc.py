@@ -2,7 +2,10 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from hitlens.llm import queries, urls, warc
+from hitlens.llm.common import training_sample
 
 
 def test_rules_decide_before_the_trees(spark):
@@ -24,6 +27,22 @@ def test_rules_decide_before_the_trees(spark):
     assert (found[5]["host"], found[6]["path"]) == ("", "")
 
 
+def test_one_url_on_most_pages(spark, monkeypatch):
+    monkeypatch.setattr(urls, "TRAINING_URLS", 200)
+    made = ["http://a.com/"] * 3000 + [f"http://b{i}.net/fr/{i}" for i in range(300)] + [f"http://c{i}.org/{i}" for i in range(50)]
+    found = urls.judge(spark.createDataFrame(list(enumerate(made)), "page_id long, url string"), queries.URL_RULES).collect()
+    assert {(r["rule"], r["verdict"]) for r in found if r["rule"]} == {("com/", "allow"), ("net/fr/", "block")}
+    assert len(found) == len(made)
+
+
+def test_sample_is_bounded_per_label(spark):
+    made = spark.createDataFrame([(i, "same", "a" if i % 10 else "b") for i in range(5000)], "id long, text string, label string")
+    sizes = {r["label"]: (r["n"], r["w"]) for r in training_sample(made, 300, "label", "id").groupBy("label").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w")).collect()}
+    assert all(200 < n < 400 for n, _ in sizes.values())
+    assert 3500 < sizes["a"][1] < 5500 and 350 < sizes["b"][1] < 650
+
+
 def test_no_urls(spark):
     assert urls.judge(spark.createDataFrame([], "page_id long, url string"), queries.URL_RULES).count() == 0
 
