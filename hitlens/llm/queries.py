@@ -40,8 +40,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> dict:
     """Model learned from the labelled documents outside the held-out fold."""
-    labels = _table(spark, folder, "labels").where(remainder("doc_id", 3) != 1).select("doc_id", "toxic").distinct()
-    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").where(remainder("doc_id", 3) != 1)
+    return toxicity.train(_table(spark, folder, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

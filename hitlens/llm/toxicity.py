@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.llm.common import text_udf, training_sample
+from hitlens.session import fresh_folder
 
 #: The model is fitted on about this many toxic and as many other texts.
 TRAINING_TEXTS = 50_000
@@ -70,9 +71,14 @@ def _excess(text: str | None, weights: dict, rate: float) -> float:
     return max(-20.0, min(60.0, rate * best - math.log(n + 1)))
 
 
-def train(labelled: DataFrame) -> dict:
-    """Token weights, extreme-value rate and logistic curve from (text, toxic)."""
-    sample = training_sample(labelled.where("toxic in (0, 1)").select("text", "toxic"), TRAINING_TEXTS, "toxic")
+def train(docs: DataFrame, labels: DataFrame) -> dict:
+    """Token weights, extreme-value rate and logistic curve from (doc_id, text) and (doc_id, toxic)."""
+    # The sample's bound lets its ids be broadcast, so no other text moves; its texts are stored once.
+    picked = training_sample(
+        labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct(), TRAINING_TEXTS, "toxic", "doc_id")
+    folder = fresh_folder(docs.sparkSession, "toxicity")
+    docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic", "weight").write.parquet(folder)
+    sample = docs.sparkSession.read.parquet(folder)
     words = sample.select("toxic", F.explode(
         F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))).alias("word"))
     counts = words.groupBy("word").agg(

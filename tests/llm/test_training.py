@@ -14,7 +14,8 @@ def test_rare_language_is_learned(spark, monkeypatch):
 
 def test_rare_toxic_texts_are_learned(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 200)
-    made = [(f"a calm text number {i}", 0) for i in range(4000)] + [(f"you grobble {i}", 1) for i in range(20)]
-    model = toxicity.train(spark.createDataFrame(made, "text string, toxic int"))
+    made = [(i, f"a calm text number {i}", 0) for i in range(4000)] + [(4000 + i, f"you grobble {i}", 1) for i in range(20)]
+    made = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = toxicity.train(made.drop("toxic"), made.drop("text"))
     found = toxicity.score(spark.createDataFrame([("you grobble",), ("a calm text",)], "text string"), model).collect()
     assert found[0]["toxicity"]["score"] > toxicity.THRESHOLD > found[1]["toxicity"]["score"]
