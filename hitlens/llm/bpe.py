@@ -23,8 +23,8 @@ from hitlens.llm.common import text_udf
 
 #: Characters under the rolling hash, and one cut per this many on average.
 HASH_SPAN, MEAN_CHUNK = 16, 512
-#: Characters of chunks and of words a task remembers before it starts anew.
-CACHE_CHARACTERS = 8_000_000
+#: Characters of chunks, and number of words, that a task remembers before it starts anew.
+CACHE_CHARACTERS, CACHE_WORDS = 8_000_000, 200_000
 #: The first and the last word of a text that white space follows.
 _FIRST_END, _LAST_END = re.compile(r"\S[ \n]"), re.compile(r".*\S(?=[ \n])", re.DOTALL)
 
@@ -45,17 +45,16 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]]):
-        self.tokenizer, self.split, self.known, self.held = tokenizer, split, {}, 0
+        self.tokenizer, self.split, self.known = tokenizer, split, {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text."""
-        if self.held > CACHE_CHARACTERS:
-            self.known, self.held = {}, 0
+        if len(self.known) > CACHE_WORDS:
+            self.known = {}
         words = [self.split(text) for text in texts]
         new = list(set(chain.from_iterable(words)).difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = found.ids
-            self.held += len(word)
         return [list(chain.from_iterable(map(self.known.__getitem__, parts))) for parts in words]
 
 
@@ -147,4 +146,4 @@ def _coder(tokenizer_file: str, result, **fields: str):
 
         return code
 
-    return text_udf(make, **fields)
+    return text_udf(make, rows_at_once=512, **fields)
