@@ -29,7 +29,7 @@ MATCH_BYTES = 50
 GRAM_BYTES = 20
 REACH = MATCH_BYTES - GRAM_BYTES + 1
 #: Bytes handled at once; slices overlap so that no position is lost.
-SLICE = 1 << 22
+SLICE = 1 << 19
 #: Texts whose runs are compared before they are shuffled.
 BATCH_TEXTS = 1000
 
