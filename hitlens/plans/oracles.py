@@ -47,6 +47,23 @@ WHERE window_start = TIMESTAMPTZ '2025-09-10 14:20:00+00'
 ORDER BY request_count DESC, client_ip ASC LIMIT 10
 """
 
+STORED_STATUS_RANGE_LOOKUP_SQL = f"""
+SELECT subject AS status_class, window_start, hit_count AS count
+FROM ({COMPACT_WINDOW_UPDATES_SQL})
+WHERE series = 'metrics_by_status' AND subject = '4xx'
+  AND window_start BETWEEN TIMESTAMPTZ '2025-09-01 00:00:00+00' AND TIMESTAMPTZ '2025-10-01 00:00:00+00'
+ORDER BY window_start DESC LIMIT 10000
+"""
+
+STORED_ANOMALIES_FOR_DAY_SQL = f"""
+SELECT window_start, CASE series WHEN 'metrics_by_ip' THEN 'ip_request_spike' ELSE 'status_' || subject || '_spike' END AS metric,
+       subject, hit_count AS value, CAST(CASE series WHEN 'metrics_by_ip' THEN 500 ELSE 200 END AS BIGINT) AS threshold
+FROM ({COMPACT_WINDOW_UPDATES_SQL})
+WHERE day = DATE '2025-09-18' AND (series = 'metrics_by_ip' AND hit_count >= 500
+  OR series = 'metrics_by_status' AND subject IN ('4xx', '5xx') AND hit_count >= 200)
+ORDER BY window_start DESC, metric, subject
+"""
+
 # Every message decoded: eight typed event fields, whether the value is one
 # JSON object (ok) and the UTC event time.  A value that is not exactly one
 # JSON object gives nulls everywhere; a field of the wrong JSON type is null.

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.config import DEFAULTS, Settings
+from hitlens.operators import anomalies as anom
 from hitlens.operators import arguments as args
 from hitlens.operators import compaction, lookups
-from hitlens.plans.access_log import DEFAULT_IP, DEFAULT_PATH, DEFAULT_WINDOW
+from hitlens.plans.access_log import DEFAULT_DAY, DEFAULT_IP, DEFAULT_PATH, DEFAULT_STATUS_CLASS, DEFAULT_WINDOW
 from hitlens.session import fresh_folder, use_utc
 from hitlens.sources.stored import COMPACTED
 from hitlens.sources.tables import window_updates
@@ -82,6 +83,24 @@ def stored_top_ips_for_window(spark, data_dir, window: str = DEFAULT_WINDOW, n:
     return lookups.top_ips(rows, window, n, settings)
 
 
+def stored_status_range_lookup(
+    spark, data_dir, status_class: str = DEFAULT_STATUS_CLASS, frm: str = DEFAULTS.default_from, to: str = DEFAULTS.default_to
+) -> DataFrame:
+    """Status-class range lookup over the current stored rows."""
+    rows = _stored(spark, data_dir, "metrics_by_status").select(
+        F.col("subject").alias("status_class"), "window_start", F.col("hit_count").alias("count")
+    )
+    return lookups.status_range(rows, status_class, frm, to)
+
+
+def stored_anomalies_for_day(spark, data_dir, day: str = DEFAULT_DAY, settings: Settings = DEFAULTS) -> DataFrame:
+    """Anomalies of one UTC day, judged on each key's latest stored count."""
+    use_utc(spark)
+    rows = compaction.compact(window_updates(spark, data_dir))
+    flagged = anom.series_anomalies(rows, settings.ip_floor, settings.status_floor, "metrics_by_ip", "metrics_by_status")
+    return lookups.anomalies_for_day(flagged, day)
+
+
 def read_stored_series(spark: SparkSession, store: str, series: str, frm: str, to: str) -> DataFrame:
     """Stored rows of one series whose window starts in ``[frm, to]``.
 

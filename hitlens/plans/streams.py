@@ -1,11 +1,11 @@
-"""Continuous jobs run over the input tables replayed as streams.
-
-Each function replays its input table into a landing folder under a fresh
-run folder (in arrival order, optionally as several files so the job sees
-several micro-batches), runs the streaming job with an ``availableNow``
-trigger until the input is consumed, and returns the stored result read
-back.  The same ``hitlens.streaming`` jobs run unchanged against a live
-landing folder or message topic with a processing-time trigger.
+"""Continuous jobs run over the input tables, read as streams.
+
+Each function runs a streaming job with an ``availableNow`` trigger until the
+input is consumed and returns the stored result read back. Tables are streamed
+where they lie. Only the jobs that need several arrivals, to stop between two or
+to close windows, land their input in parts first. The same ``hitlens.streaming``
+jobs run unchanged against a live landing folder or message topic with a
+processing-time trigger.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from hitlens.session import ensure_checkpoint_dir, fresh_folder, use_utc
 from hitlens.sources.replay import chunk_bounds, replay_to_folder
 from hitlens.sources.stored import DECODED_MESSAGES, MESSAGES, read_written
 from hitlens.sources.tables import lookup_requests, read_table, stream_stored, stream_table
-from hitlens.streaming import jobs, tables
+from hitlens.streaming import jobs, lines, tables
 
 MESSAGE_OUTCOMES = ("usable", ev.UNDECODABLE, ev.BAD_TIME)
 UPDATES_WITH_BATCH = "series string, subject string, window_start timestamp, hit_count bigint, byte_total bigint, batch_id bigint"
@@ -33,8 +33,8 @@ UPDATES_WITH_BATCH = "series string, subject string, window_start timestamp, hit
 class Run:
     """Folders of one streaming run: landing input, stored output, checkpoints.
 
-    The landing folder receives the replayed table as ``files`` files per
-    arrival, and readers take one arrival per micro-batch.
+    A job that needs several arrivals gets them in the landing folder, each as
+    ``files`` files, and takes one per micro-batch.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -73,9 +73,9 @@ def message_outcomes(messages: DataFrame) -> DataFrame:
     return d.select(F.coalesce(decode.message_outcome(), F.lit("usable")).alias("outcome"))
 
 
-def line_outcomes(lines: DataFrame) -> DataFrame:
+def line_outcomes(log: DataFrame) -> DataFrame:
     """``outcome`` of every line: accepted or its reject reason."""
-    return parse.classify_lines(lines).select(parse.outcome().alias("outcome"))
+    return parse.classify_lines(log).select(parse.outcome().alias("outcome"))
 
 
 def run_message_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Run:
@@ -286,3 +286,29 @@ def stream_replay_log_to_messages(spark: SparkSession, data_dir: str) -> DataFra
     q2 = jobs.start_accounting(line_outcomes(src), run.store, run.checkpoint("accounting"))
     jobs.run_to_end(q1, q2)
     return spark.read.schema(MESSAGES).json(f"{run.store}/messages")
+
+
+def stream_future_dated_lines(
+    spark: SparkSession, data_dir: str, future_from: str = DEFAULTS.default_to, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Window counts over the log as a stream, with lines dated from ``future_from`` on set aside.
+
+    The run's ``set_aside_and_dropped`` table says how many lines were
+    future-dated and how many were dropped as late.
+    """
+    use_utc(spark)
+    run = Run(spark, "stream-future")
+    jobs.run_to_end(*lines.start_setting_aside(
+        stream_stored(spark, data_dir, "access_lines"), future_from, run.store, run.checkpoint("lines"), settings,
+        state_partitions=run.state_partitions))
+    lines.set_aside_and_dropped(spark, run.store).write.parquet(f"{run.tables}/set_aside_and_dropped")
+    return lines.all_windows(spark, run.store, settings)
+
+
+def stream_ingest_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of accepted and rejected lines per log file."""
+    use_utc(spark)
+    run = Run(spark, "stream-files")
+    jobs.run_to_end(lines.start_file_counts(
+        stream_stored(spark, data_dir, "access_lines"), run.store, run.checkpoint("files"), state_partitions=run.state_partitions))
+    return lines.file_counts(spark, run.store)

@@ -149,11 +149,13 @@ def start_closed_windows(
     return _start(events.sparkSession, _trigger(writer, trigger), state_partitions)
 
 
-def _outcome_sink(store: str):
+def start_upserts(counts: DataFrame, folder: str, checkpoint: str, trigger: str = "available_now", state_partitions: int | None = None) -> StreamingQuery:
+    """Write the changed rows of a running count after each micro-batch; a replayed batch overwrites its own."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert.write_batch(batch, f"{store}/{OUTCOME_UPDATES}", batch_id)
+        upsert.write_batch(batch, folder, batch_id)
 
-    return write
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(counts.sparkSession, _trigger(writer, trigger), state_partitions)
 
 
 def start_accounting(outcomes: DataFrame, store: str, checkpoint: str, trigger: str = "available_now", state_partitions: int | None = 1) -> StreamingQuery:
@@ -163,8 +165,7 @@ def start_accounting(outcomes: DataFrame, store: str, checkpoint: str, trigger:
     enough; counts are combined inside each task before the shuffle.
     """
     counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_outcome_sink(store)).option("checkpointLocation", checkpoint)
-    return _start(outcomes.sparkSession, _trigger(writer, trigger), state_partitions)
+    return start_upserts(counts, f"{store}/{OUTCOME_UPDATES}", checkpoint, trigger, state_partitions)
 
 
 def start_file_sink(rows: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: str = "available_now") -> StreamingQuery:

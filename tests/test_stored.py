@@ -32,6 +32,8 @@ def test_stored_lookups_match_sql(spark, sf001):
         (stored.stored_path_range_lookup, oracles.STORED_PATH_RANGE_LOOKUP_SQL),
         (stored.stored_ip_range_lookup, oracles.STORED_IP_RANGE_LOOKUP_SQL),
         (stored.stored_top_ips_for_window, oracles.STORED_TOP_IPS_FOR_WINDOW_SQL),
+        (stored.stored_status_range_lookup, oracles.STORED_STATUS_RANGE_LOOKUP_SQL),
+        (stored.stored_anomalies_for_day, oracles.STORED_ANOMALIES_FOR_DAY_SQL),
     ]
     for fn, sql in cases:
         got = [tuple(r) for r in fn(spark, sf001).collect()]
