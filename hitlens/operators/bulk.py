@@ -111,20 +111,20 @@ def _range_sums(params: DataFrame, series: DataFrame, spans: dict[str, tuple], s
         for span in spans for c in ("hits", "bytes", "windows")])
 
 
-def bulk_range_rows(valid: DataFrame, series: DataFrame, bounds=None, settings: Settings = DEFAULTS) -> DataFrame:
-    """``request_id, window_start, value, byte_total``: the newest ``range_row_cap`` windows per request."""
+def _range_rows(valid: DataFrame, series: DataFrame, bounds, settings: Settings) -> DataFrame:
+    """``request_id, tool``, ``PARAM``, window values and ``row_no``, newest first, up to the row cap."""
     reqs = range_requests(valid)
-    params = reqs.select(*PARAM).distinct()
-    m = _matches(params, series, bounds)
+    m = _matches(reqs.select(*PARAM).distinct(), series, bounds)
     w = Window.partitionBy(*PARAM).orderBy(F.col("window_start").desc())
-    kept = m.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= settings.range_row_cap)
-    out = reqs.select("request_id", *PARAM).join(kept, on=list(PARAM), how="inner")
-    return out.select(
-        "request_id",
-        "window_start",
-        F.col("hit_count").alias("value"),
-        F.when(F.col("series") == "path", F.col("byte_total")).alias("byte_total"),
-    )
+    kept = m.withColumn("row_no", F.row_number().over(w)).filter(F.col("row_no") <= settings.range_row_cap)
+    return reqs.join(kept, on=list(PARAM), how="inner").select(
+        "request_id", "tool", "subject", "row_no", "window_start", F.col("hit_count").alias("value"),
+        F.when(F.col("series") == "path", F.col("byte_total")).alias("byte_total"))
+
+
+def bulk_range_rows(valid: DataFrame, series: DataFrame, bounds=None, settings: Settings = DEFAULTS) -> DataFrame:
+    """``request_id, window_start, value, byte_total``: the newest ``range_row_cap`` windows per request."""
+    return _range_rows(valid, series, bounds, settings).select("request_id", "window_start", "value", "byte_total")
 
 
 def _answer(span: str) -> list:
@@ -203,6 +203,39 @@ def bulk_day_anomalies(valid: DataFrame, anomalies: DataFrame) -> DataFrame:
     return joined.select("request_id", "window_start", "metric", "subject", "value", "threshold")
 
 
+def _numbered_anomalies(anomalies: DataFrame) -> DataFrame:
+    """Add ``row_no``: the anomaly's place in its day, newest window first, then by metric and subject.
+
+    Anomalies are numbered within their window. A day has few windows, so a
+    small table says how many anomalies the later ones hold.
+    """
+    sizes = anomalies.groupBy("day", "window_start").agg(F.count(F.lit(1)).alias("n"))
+    later = Window.partitionBy("day").orderBy(F.col("window_start").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("day", "window_start", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("day", "window_start").orderBy("metric", "subject")
+    return anomalies.withColumn("at", F.row_number().over(inside)).join(before, ["day", "window_start"]).withColumn(
+        "row_no", (F.col("at") + F.col("before")).cast("int")).drop("at", "before")
+
+
+def answer_rows(valid: DataFrame, series: DataFrame, anomalies: DataFrame, bounds=None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every answer row of every valid request in one layout, numbered in the order of its lookup.
+
+    ``request_id, row_no, tool, window_start, subject, value, byte_total,
+    metric, threshold``; what a lookup doesn't give is null.
+    """
+    null = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    ranges = _range_rows(valid, series, bounds, settings).select(
+        "request_id", "row_no", "tool", "window_start", "subject", "value", "byte_total", null("string", "metric"), null("bigint", "threshold"))
+    ip = series.filter(F.col("series") == "ip").select(F.col("subject").alias("client_ip"), "window_start", F.col("hit_count").alias("request_count"))
+    tops = bulk_top_ips(valid, ip, settings).join(valid.select("request_id", "tool", "window_ts"), "request_id").select(
+        "request_id", F.col("rank").alias("row_no"), "tool", F.col("window_ts").alias("window_start"), F.col("client_ip").alias("subject"),
+        F.col("request_count").alias("value"), null("bigint", "byte_total"), null("string", "metric"), null("bigint", "threshold"))
+    days = valid.filter(F.col("tool") == DAY_TOOL).select("request_id", "tool", F.col("day_date").alias("day"))
+    flagged = days.join(_numbered_anomalies(anomalies), "day").select(
+        "request_id", "row_no", "tool", "window_start", "subject", "value", null("bigint", "byte_total"), "metric", "threshold")
+    return ranges.unionByName(tops).unionByName(flagged)
+
+
 def bulk_answers(validated: DataFrame, series: DataFrame, ip_series: DataFrame, anomalies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One summary row per request: how it was routed and answered.
 

@@ -9,7 +9,7 @@ from hitlens.config import DEFAULTS, Settings
 from hitlens.operators import anomalies as anom
 from hitlens.operators import bulk, metrics, requests
 from hitlens.plans import access_log
-from hitlens.session import ensure_checkpoint_dir, use_utc
+from hitlens.session import ensure_checkpoint_dir, fresh_folder, use_utc
 from hitlens.sources.tables import lookup_requests
 
 
@@ -93,3 +93,14 @@ def bulk_request_answers(spark: SparkSession, data_dir: str, settings: Settings
     a = anom.series_anomalies(s, settings.ip_floor, settings.status_floor)
     validated = requests.validate(lookup_requests(spark, data_dir), settings).checkpoint(eager=True)
     return bulk.bulk_answers(validated, s, ip, a, settings)
+
+
+def request_answer_rows(spark: SparkSession, data_dir: str, out: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """All answer rows of all valid requests, written as one table and read back."""
+    valid = _valid(spark, data_dir, settings)
+    s = access_log.window_series(spark, data_dir, settings).checkpoint(eager=True)
+    flagged = anom.series_anomalies(s, settings.ip_floor, settings.status_floor)
+    answers = bulk.answer_rows(valid, s, flagged, bulk.day_bounds(s), settings)
+    out = out or fresh_folder(spark, "answers")
+    answers.write.parquet(out)
+    return spark.read.schema(answers.schema).parquet(out)

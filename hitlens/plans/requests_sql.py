@@ -66,3 +66,16 @@ SELECT q.request_id, a.window_start, a.metric, a.subject, a.value, a.threshold
 FROM ({_VALID}) q JOIN ({WINDOW_ANOMALIES_SQL}) a ON a.day = q.day_date
 WHERE q.tool = 'list_anomalies'
 """
+
+REQUEST_ANSWER_ROWS_SQL = f"""
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY window_start DESC) AS INTEGER) AS row_no,
+       q.tool, r.window_start, q.subject, r.value, r.byte_total, CAST(NULL AS VARCHAR) AS metric, CAST(NULL AS BIGINT) AS threshold
+FROM ({BULK_RANGE_ROWS_SQL}) r JOIN ({_VALID}) q USING (request_id)
+UNION ALL
+SELECT request_id, r.rank, q.tool, q.window_ts, r.client_ip, r.request_count, NULL, NULL, NULL
+FROM ({BULK_TOP_IPS_SQL}) r JOIN ({_VALID}) q USING (request_id)
+UNION ALL
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY window_start DESC, metric, subject) AS INTEGER),
+       'list_anomalies', window_start, subject, value, NULL, metric, threshold
+FROM ({BULK_DAY_ANOMALIES_SQL})
+"""

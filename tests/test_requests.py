@@ -159,3 +159,18 @@ def test_request_jobs_match_sql(spark, which, request):
         want = {r[0]: tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r) for r in con.execute(sql).fetchall()}
         got = {r[0]: tuple(r) for r in fn(spark, folder).collect()}
         assert got == want
+
+
+def test_answer_rows_follow_the_single_lookups(spark, odd):
+    valid = requests.valid_requests(spark.read.parquet(f"{odd}/lookup_requests.parquet")).cache()
+    series = access_log.window_series(spark, odd).cache()
+    flagged = access_log.anomalies(spark, odd, 3, 10).cache()
+    found = {}
+    for r in bulk.answer_rows(valid, series, flagged, bulk.day_bounds(series)).orderBy("request_id", "row_no").collect():
+        found.setdefault(r.request_id, []).append(r)
+    assert all([r.row_no for r in rows] == list(range(1, len(rows) + 1)) for rows in found.values())
+    days = [q for q in valid.collect() if q.tool == "list_anomalies"]
+    assert any(q.request_id in found for q in days)
+    for q in days:
+        want = lookups.anomalies_for_day(flagged, str(q.day_date)).collect()
+        assert [(r.window_start, r.metric, r.subject, r.value, r.threshold) for r in found.get(q.request_id, [])] == [tuple(w) for w in want]

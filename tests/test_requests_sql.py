@@ -9,6 +9,7 @@ CASES = [
     (requests_sql.BULK_RANGE_ROWS_SQL, requests.bulk_range_rows),
     (requests_sql.BULK_RANGE_TOTALS_SQL, requests.bulk_range_totals),
     (requests_sql.BULK_WIDEN_EMPTY_SQL, requests.bulk_widen_empty),
+    (requests_sql.REQUEST_ANSWER_ROWS_SQL, requests.request_answer_rows),
     (requests_sql.BULK_TOP_IPS_SQL, requests.bulk_top_ips),
     (requests_sql.BULK_DAY_ANOMALIES_SQL, requests.bulk_day_anomalies),
     (access_log_sql.LAND_PARSED_EVENTS_SQL, backfill.land_parsed_events),
