@@ -17,7 +17,6 @@ BUCKETS = 1 << 14
 MAX_GRAM = 3
 #: The model is fitted on about this many labelled texts of each language.
 TRAINING_TEXTS = 20_000
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHER = re.compile(r"[\W\d_]+")
 _SLICE = 1 << 20
 
@@ -65,7 +64,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
         langs, logs = shared.value
 
         def score(text):
-            if not langs or text is None or not _LETTER.search(text):
+            if not langs or text is None or not any(map(str.isalpha, text)):
                 return "und", 0.0
             counts = gram_counts(text)
             used = np.flatnonzero(counts)

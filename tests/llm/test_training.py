@@ -12,6 +12,13 @@ def test_rare_language_is_learned(spark, monkeypatch):
     assert found["language"]["lang_pred"] == "de"
 
 
+def test_texts_without_letters_have_no_language(spark):
+    made = [("the house", "en"), ("die Äpfel", "de"), ("½ ² 7", "de")]
+    model = language.train(spark.createDataFrame(made, "text string, lang string"))
+    texts = spark.createDataFrame([("½ ²",), ("12 _ -",), ("",), (None,)], "text string")
+    assert {tuple(r["language"]) for r in language.predict(texts, model).collect()} == {("und", 0.0)}
+
+
 def test_rare_toxic_texts_are_learned(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 200)
     made = [(i, f"a calm text number {i}", 0) for i in range(4000)] + [(4000 + i, f"you grobble {i}", 1) for i in range(20)]
