@@ -18,6 +18,9 @@ from hitlens.operators import anomalies as anom
 from hitlens.operators.metrics import TABLE_OF_SERIES
 from hitlens.session import ensure_checkpoint_dir
 
+#: Tasks among which the counts behind one anomaly are dealt.
+JOIN_PARTS = 64
+
 
 def anomaly_traffic(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``window_start, metric, subject, path, requests, clients, byte_total`` of every flagged window.
@@ -44,7 +47,10 @@ def anomaly_traffic(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         F.struct(F.lit(anom.IP_SPIKE).alias("metric"), F.col("client_ip").alias("subject")),
         F.struct(spike.alias("metric"), F.col("status_class").alias("subject")))))
     key = ["window_start", "metric", "subject"]
-    return subjects.join(flagged, key).groupBy(*key, "path").agg(
+    # What is flagged is busy by definition, so the counts of one anomaly meet it in many tasks.
+    part = F.pmod(F.xxhash64("path", "client_ip"), F.lit(JOIN_PARTS)).alias("part")
+    parts = flagged.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(JOIN_PARTS - 1).cast("bigint"))).alias("part"))
+    return subjects.select("*", part).join(parts, [*key, "part"]).groupBy(*key, "path").agg(
         F.sum("n").alias("requests"), F.count_distinct("client_ip").alias("clients"), F.sum("bytes").alias("byte_total"))
 
 

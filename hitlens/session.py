@@ -20,8 +20,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir;
-    failing both, a folder under the session's warehouse directory).
+    Read from ``spark.checkpoint.dir`` or the SparkContext checkpoint dir. A
+    local session without either uses a folder under its warehouse directory.
     Jobs write their tables and streaming checkpoints under it, so the
     folder must be visible to every executor; a machine-local temporary
     folder would not survive the loss of an executor.
@@ -30,8 +30,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # The warehouse folder is the other location a cluster configures
-        # for shared table storage.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/hitlens-work"
     return root.rstrip("/")
 
