@@ -11,6 +11,7 @@ Null counts as the empty text, which has no ids.
 """
 
 import hashlib
+import os
 import re
 from collections.abc import Callable
 from itertools import chain
@@ -24,13 +25,18 @@ from hitlens.llm.common import text_udf
 #: Characters under the rolling hash, and one cut per this many on average.
 HASH_SPAN, MEAN_CHUNK = 16, 512
 #: Characters of chunks, and number of words, that a task remembers before it starts anew.
-CACHE_CHARACTERS, CACHE_WORDS = 8_000_000, 200_000
+CACHE_CHARACTERS, CACHE_WORDS = 2_000_000, 200_000
 #: The first and the last word of a text that white space follows.
 _FIRST_END, _LAST_END = re.compile(r"\S[ \n]"), re.compile(r".*\S(?=[ \n])", re.DOTALL)
 
 
 def load(path: str) -> Tokenizer:
-    """The tokenizer file without truncation and padding."""
+    """The tokenizer file without truncation and padding.
+
+    A Spark task has one core, on which the tokenizer's own threads would only
+    cost time and memory; they stay off unless the environment asks for them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
