@@ -130,4 +130,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     first = first.select(F.struct("doc_id", "text_key").alias("_row")).distinct()
     keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    return keyed.dropDuplicates(["_row"]).join(first, keyed["_row"].eqNullSafe(first["_row"]), "left_semi").drop("_row")
+    # Both steps have the same key, so the texts are shuffled once. Structs are equal where both hold a null.
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
