@@ -11,7 +11,8 @@ positions are therefore grouped into runs that share the smallest q-gram
 bucket in reach. Equal strings meet in equal q-gram buckets, so only runs of a
 shared bucket that differ elsewhere are compared position by position. Copies
 within a batch of texts are settled before the shuffle, which spreads popular
-passages; buckets are then judged by window functions, which may spill.
+passages, and so are popular q-grams with ever different text around them.
+Buckets are then judged by window functions, which may spill.
 
 Null and empty texts have nothing to remove. Rows that repeat a doc_id are
 separate documents with equal rank: neither removes from the other. A null
@@ -20,7 +21,7 @@ doc_id never loses bytes.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.session import fresh_folder
@@ -32,6 +33,8 @@ REACH = MATCH_BYTES - GRAM_BYTES + 1
 SLICE = 1 << 19
 #: Texts whose runs are compared before they are shuffled.
 BATCH_TEXTS = 1000
+#: Runs of one bucket and batch beyond which the batch itself finds them mixed.
+POPULAR = 8
 
 
 def _refine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -78,6 +81,13 @@ def runs(data: bytes) -> pd.DataFrame:
     return pd.concat(parts) if parts else pd.DataFrame({c: np.zeros(0, np.int64) for c in ("gram", "form", "start", "positions")})
 
 
+def _own_buckets(rows: pd.DataFrame, alone: np.ndarray) -> np.ndarray:
+    """The rows' buckets, with a new one for each row that needs no partner."""
+    gram = rows["gram"].to_numpy().view(np.uint64)
+    own = _refine(gram, np.arange(len(rows), dtype=np.uint64) + rows["doc_id"].to_numpy(np.int64).view(np.uint64))
+    return np.where(alone, own, gram).view(np.int64)
+
+
 def _settle(rows: pd.DataFrame, key: np.ndarray) -> pd.DataFrame:
     """Mark the rows that a smaller doc_id of the same batch already repeats.
 
@@ -85,9 +95,25 @@ def _settle(rows: pd.DataFrame, key: np.ndarray) -> pd.DataFrame:
     passage reaches its bucket's task once per batch, not once per document.
     """
     gone = (rows["doc_id"].groupby(key).transform("min") < rows["doc_id"]).to_numpy()
-    gram = rows["gram"].to_numpy().view(np.uint64)
-    own = _refine(gram, np.arange(len(rows), dtype=np.uint64) + rows["doc_id"].to_numpy(np.int64).view(np.uint64))
-    return rows.assign(gram=np.where(gone, own, gram).view(np.int64), gone=gone)
+    return rows.assign(gram=_own_buckets(rows, gone), gone=gone)
+
+
+def _open_popular(rows: pd.DataFrame) -> pd.DataFrame:
+    """Mark the runs of popular buckets that this batch already shows to be mixed.
+
+    They will be compared position by position whatever other batches hold.
+    Two runs of different form stay in the bucket and show the same to those.
+    """
+    rows = rows.assign(mixed=False)
+    left = rows.loc[~rows["gone"], ["gram", "form"]]
+    left = left[left.groupby("gram")["form"].transform("size") > POPULAR]
+    if len(left):
+        forms = left.groupby("gram")["form"]
+        low, high = forms.transform("min"), forms.transform("max")
+        moved = left.index[(low != high) & (left["form"] != low) & (left["form"] != high)]
+        rows.loc[moved, "mixed"] = True
+        rows["gram"] = _own_buckets(rows, rows["mixed"].to_numpy())
+    return rows
 
 
 def _all_runs(batches):
@@ -101,7 +127,8 @@ def _all_runs(batches):
                 found.append(part)
             batch = pd.concat(found, ignore_index=True)
             batch["span"] = batch.pop("start") * (REACH + 1) + batch.pop("positions")
-            yield _settle(batch, _refine(batch["gram"].to_numpy().view(np.uint64), batch["form"].to_numpy().view(np.uint64)))
+            forms = _refine(batch["gram"].to_numpy().view(np.uint64), batch["form"].to_numpy().view(np.uint64))
+            yield _open_popular(_settle(batch, forms))
 
 
 def _open_positions(batches):
@@ -123,9 +150,9 @@ def _open_positions(batches):
             yield _settle(batch, batch["gram"].to_numpy())
 
 
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _cut(texts: pd.Series, spans: pd.Series, whole_characters: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, ranges in zip(texts, spans):
+    for text, ranges, whole in zip(texts, spans, whole_characters):
         data = np.frombuffer((text or "").encode(), np.uint8)
         edge = np.zeros(len(data) + 1, np.int64)
         if ranges is not None and len(ranges):
@@ -133,7 +160,10 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
             np.add.at(edge, [r["stop"] for r in ranges], -1)
         gone = np.cumsum(edge[:-1]) > 0
         n_spans = int((gone & ~np.r_[False, gone[:-1]]).sum())
-        rows.append((len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
+        kept = data[~gone].tobytes()
+        if whole and n_spans:
+            kept = kept.decode("utf-8", "ignore").encode()
+        rows.append((len(data), int(gone.sum()), n_spans, kept))
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -144,20 +174,22 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Add struct ``repeats``: n_bytes, n_removed, n_spans and the kept bytes.
 
     A byte goes if a string of ``MATCH_BYTES`` bytes over it also starts in a
-    document with a smaller doc_id.
+    document with a smaller doc_id. With ``whole_characters``, ``kept`` also
+    loses what is left of a character that lost some of its bytes, so that it
+    can be cast to a string.
     """
     ids = ["doc_id", "text_key"]
     texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(
         F.octet_length("text") >= MATCH_BYTES)
-    found = texts.mapInPandas(_all_runs, "doc_id long, text_key long, gram long, form long, span long, gone boolean")
+    found = texts.mapInPandas(_all_runs, "doc_id long, text_key long, gram long, form long, span long, gone boolean, mixed boolean")
     first = F.first("doc_id").over(Window.partitionBy("gram", "form").orderBy("doc_id"))
     bucket = Window.partitionBy("gram")
     judged = _stored(found.repartition("gram").withColumn("gone", F.col("gone") | (first < F.col("doc_id"))).withColumn(
-        "mixed", F.min("form").over(bucket) != F.max("form").over(bucket)
+        "mixed", F.col("mixed") | (F.min("form").over(bucket) != F.max("form").over(bucket))
     ).where("gone or mixed").select(*ids, "span", "gone"))
     start = F.floor(F.col("span") / (REACH + 1))
     whole = judged.where("gone").select(
@@ -172,7 +204,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = ranges.select(F.struct(*ids).alias("_row"), "_ranges")
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    return keyed.join(ranges, "_row", "left").withColumn("repeats", cut("text", "_ranges")).drop("_row", "_ranges")
+    return keyed.join(ranges, "_row", "left").withColumn(
+        "repeats", cut("text", "_ranges", F.lit(whole_characters))
+    ).drop("_row", "_ranges")
 
 
 def digests(cleaned: DataFrame) -> DataFrame:
@@ -181,11 +215,3 @@ def digests(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(
         "doc_id", kept["n_bytes"].alias("n_bytes"), kept["n_removed"].alias("n_removed"),
         kept["n_spans"].alias("n_spans"), F.sha2(kept["kept"], 256).alias("kept_sha256"))
-
-
-def kept_text(kept: Column) -> Column:
-    """Kept bytes as text; a character that lost some of its bytes goes."""
-    def decode(values: pd.Series) -> pd.Series:
-        return values.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-    return F.pandas_udf(decode, "string")(kept)

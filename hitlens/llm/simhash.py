@@ -3,8 +3,10 @@
 A fingerprint holds the majority bits of a text's word-shingle hashes. Two
 fingerprints within ``MAX_BITS`` of each other agree on at least one of four
 16-bit blocks, so each fingerprint enters four tries, one rooted at each of
-its blocks. Pairs of trie nodes are then walked downwards together; a pair is
-dropped as soon as its differing bits exceed the budget.
+its blocks. The fingerprints of a large trie enter four smaller ones each, by
+the same rule for their remaining bits. Pairs of trie nodes are then walked
+downwards together; a pair is dropped as soon as its differing bits exceed the
+budget.
 
 Null and empty texts have fingerprint zero. Repeated rows share a fingerprint
 and a component. Other columns are kept.
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.llm.common import local_roots, text_udf, with_component
@@ -23,8 +25,10 @@ from hitlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-#: Fingerprints in one piece of a trie; a larger trie is joined piece by piece.
+#: Fingerprints that are joined as one trie; a larger trie is split.
 PIECE = 512
+#: Times that a large trie is split by further bits, before it is cut into pieces.
+SPLITS = 2
 #: Most pairs of fingerprints that are held in memory at once, if all are near.
 HELD_PAIRS = 2_000_000
 
@@ -93,25 +97,46 @@ def _join_tries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield walk(rest)
 
 
+def _blocks(n_bits: int) -> list[tuple[int, int]]:
+    """(lowest bit, width) of MAX_BITS + 1 blocks: one of them is equal in any two near fingerprints."""
+    edges = [n_bits * i // (MAX_BITS + 1) for i in range(MAX_BITS + 2)]
+    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+
+
+def _keyed(prints: DataFrame, n_bits: int) -> DataFrame:
+    """Each fingerprint once per block of its ``left`` bits, keyed by all blocks used so far.
+
+    ``left`` then holds the bits outside these blocks.
+    """
+    def take(low: int, width: int) -> Column:
+        value = F.shiftrightunsigned("left", low).bitwiseAND((1 << width) - 1)
+        below = F.col("left").bitwiseAND((1 << low) - 1)
+        above = F.shiftleft(F.shiftrightunsigned("left", low + width), low) if low + width < 64 else F.lit(0).cast("long")
+        return F.struct(F.xxhash64("trie", F.lit(low), value).alias("trie"), above.bitwiseOR(below).alias("left"))
+
+    taken = F.explode(F.array(*[take(*block) for block in _blocks(n_bits)]))
+    return prints.select("bits", taken.alias("k")).select("bits", "k.*")
+
+
 def links(prints: DataFrame) -> DataFrame:
     """Links that connect all fingerprints (column ``bits``, distinct) within the bit budget."""
-    blocks = prints.select(
-        "bits",
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("bits", 16 * i).bitwiseAND(0xFFFF).alias("value"))
-            for i in range(4)
-        ])).alias("k"),
-    ).select("bits", "k.*")
-    sizes = blocks.groupBy("block", "value").agg(F.ceil(F.count("*") / PIECE).alias("pieces")).where("pieces > 1")
-    # Large tries are cut into pieces and every pair of pieces is joined.
-    dealt = blocks.join(sizes, ["block", "value"], "left").fillna(1, ["pieces"]).withColumn(
+    tries = _keyed(prints.select("bits", F.lit(0).cast("long").alias("trie"), F.col("bits").alias("left")), 64)
+    whole, n_bits = [], 64
+    for _ in range(SPLITS):
+        n_bits -= n_bits // (MAX_BITS + 1)
+        large = tries.groupBy("trie").count().where(F.col("count") > PIECE).select("trie").checkpoint()
+        whole.append(tries.join(large, "trie", "left_anti").select("trie", "bits"))
+        tries = _keyed(tries.join(large, "trie", "left_semi"), n_bits)
+    # What is still large is cut into pieces, and every pair of pieces is joined.
+    sizes = tries.groupBy("trie").agg(F.ceil(F.count("*") / PIECE).alias("pieces")).where("pieces > 1")
+    dealt = tries.join(sizes, "trie", "left").fillna(1, ["pieces"]).withColumn(
         "mine", F.pmod(F.xxhash64("bits"), F.col("pieces"))
     ).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-    tries = dealt.select(
-        F.xxhash64("block", "value", F.least("mine", "other"), F.greatest("mine", "other")).alias("trie"), "bits"
-    )
+    joined = dealt.select(F.xxhash64("trie", F.least("mine", "other"), F.greatest("mine", "other")).alias("trie"), "bits")
+    for part in whole:
+        joined = joined.unionByName(part)
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tries.repartition(parts, "trie").sortWithinPartitions("trie").mapInPandas(
+    return joined.repartition(parts, "trie").sortWithinPartitions("trie").mapInPandas(
         _join_tries, "node long, root long"
     ).distinct()
 
