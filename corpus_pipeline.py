@@ -20,10 +20,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages of earlier documents; those with nothing left go."""
-    cleaned = repeats.remove_repeats(docs)
+    cleaned = repeats.remove_repeats(docs, whole_characters=True)
     changed = F.col("repeats.n_removed") > 0
     emptied = changed & (F.col("repeats.n_removed") == F.col("repeats.n_bytes"))
-    text = F.when(changed, repeats.kept_text("repeats.kept")).otherwise(F.col("text"))
+    text = F.when(changed, F.col("repeats.kept").cast("string")).otherwise(F.col("text"))
     return cleaned.where(~emptied).withColumn("text", text).withColumn(
         "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop("repeats")
 
