@@ -31,8 +31,8 @@ GRAM_BYTES = 20
 REACH = MATCH_BYTES - GRAM_BYTES + 1
 #: Bytes handled at once; slices overlap so that no position is lost.
 SLICE = 1 << 19
-#: Texts whose runs are compared before they are shuffled.
-BATCH_TEXTS = 1000
+#: Rows of runs or positions that are compared before they are shuffled.
+BATCH_ROWS = 250_000
 #: Runs of one bucket and batch beyond which the batch itself finds them mixed.
 POPULAR = 8
 
@@ -116,48 +116,60 @@ def _open_popular(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
+def _gathered(parts):
+    """Frames of about ``BATCH_ROWS`` rows from smaller ones."""
+    held, n_rows = [], 0
+    for part in parts:
+        held.append(part)
+        n_rows += len(part)
+        if n_rows >= BATCH_ROWS:
+            yield pd.concat(held, ignore_index=True)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _all_runs(batches):
-    for rows in batches:
-        for at in range(0, len(rows), BATCH_TEXTS):
-            found = []
-            for doc, key, text in rows.iloc[at:at + BATCH_TEXTS].itertuples(index=False):
+    def parts():
+        for rows in batches:
+            for doc, key, text in rows.itertuples(index=False):
                 part = runs(text.encode())
                 part.insert(0, "text_key", key)
                 part.insert(0, "doc_id", doc)
-                found.append(part)
-            batch = pd.concat(found, ignore_index=True)
-            batch["span"] = batch.pop("start") * (REACH + 1) + batch.pop("positions")
-            forms = _refine(batch["gram"].to_numpy().view(np.uint64), batch["form"].to_numpy().view(np.uint64))
-            yield _open_popular(_settle(batch, forms))
+                yield part
+
+    for batch in _gathered(parts()):
+        batch["span"] = batch.pop("start") * (REACH + 1) + batch.pop("positions")
+        forms = _refine(batch["gram"].to_numpy().view(np.uint64), batch["form"].to_numpy().view(np.uint64))
+        yield _open_popular(_settle(batch, forms))
 
 
 def _open_positions(batches):
-    for rows in batches:
-        for at in range(0, len(rows), BATCH_TEXTS):
-            found = []
-            for doc, key, text, spans in rows.iloc[at:at + BATCH_TEXTS].itertuples(index=False):
+    def parts():
+        for rows in batches:
+            for doc, key, text, spans in rows.itertuples(index=False):
                 data = text.encode()
                 first, length = np.divmod(np.sort(np.asarray(spans, np.int64)), REACH + 1)
                 start = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
                 edges = np.searchsorted(start, np.arange(0, len(data) + SLICE, SLICE))
-                whole = [
-                    buckets(data[i * SLICE:(i + 1) * SLICE + MATCH_BYTES - 1])[1][start[low:high] - i * SLICE]
-                    for i, (low, high) in enumerate(zip(edges, edges[1:])) if low < high
-                ]
-                found.append((np.full(len(start), doc), np.full(len(start), key), np.concatenate(whole).view(np.int64), start))
-            columns = (np.concatenate(c) for c in zip(*found))
-            batch = pd.DataFrame(dict(zip(("doc_id", "text_key", "gram", "start"), columns)))
-            yield _settle(batch, batch["gram"].to_numpy())
+                for i, (low, high) in enumerate(zip(edges, edges[1:])):
+                    if low < high:
+                        whole = buckets(data[i * SLICE:(i + 1) * SLICE + MATCH_BYTES - 1])[1]
+                        gram = whole[start[low:high] - i * SLICE].view(np.int64)
+                        yield pd.DataFrame({"doc_id": doc, "text_key": key, "gram": gram, "start": start[low:high]})
+
+    for batch in _gathered(parts()):
+        yield _settle(batch, batch["gram"].to_numpy())
 
 
-def _cut(texts: pd.Series, spans: pd.Series, whole_characters: pd.Series) -> pd.DataFrame:
+def _cut(texts: pd.Series, starts: pd.Series, stops: pd.Series, whole_characters: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, ranges, whole in zip(texts, spans, whole_characters):
+    for text, first, last, whole in zip(texts, starts, stops, whole_characters):
         data = np.frombuffer((text or "").encode(), np.uint8)
         edge = np.zeros(len(data) + 1, np.int64)
-        if ranges is not None and len(ranges):
-            np.add.at(edge, [r["start"] for r in ranges], 1)
-            np.add.at(edge, [r["stop"] for r in ranges], -1)
+        if first is not None:
+            np.add.at(edge, np.asarray(first, np.int64), 1)
+            np.add.at(edge, np.asarray(last, np.int64), -1)
         gone = np.cumsum(edge[:-1]) > 0
         n_spans = int((gone & ~np.r_[False, gone[:-1]]).sum())
         kept = data[~gone].tobytes()
@@ -202,10 +214,11 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     ).where("gone").select(*ids, "start", (F.col("start") + MATCH_BYTES).alias("stop")))
     ranges = whole.unionByName(single).distinct().groupBy(*ids).agg(F.collect_list(F.struct("start", "stop")).alias("_ranges"))
     ranges = ranges.select(F.struct(*ids).alias("_row"), "_ranges")
-    cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+    # Declared nondeterministic, or a filter on the result would cut every text a second time.
+    cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary").asNondeterministic()
     keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
     return keyed.join(ranges, "_row", "left").withColumn(
-        "repeats", cut("text", "_ranges", F.lit(whole_characters))
+        "repeats", cut("text", "_ranges.start", "_ranges.stop", F.lit(whole_characters))
     ).drop("_row", "_ranges")
 
 
