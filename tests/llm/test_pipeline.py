@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from hitlens.llm import queries
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_root, tmp_path):
@@ -30,5 +31,5 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_root, tmp_
     assert {i for i in range(5) if first + i in left} == {0, 3, 4}
     assert left[first] == base
     assert shared in left[first + 3] and shared not in left[first + 4]
-    toxic = {r["doc_id"] for r in spark.read.parquet(f"{source}/labels.parquet").where("toxic = 1").collect()}
-    assert len(toxic & set(left)) < len(toxic) / 5
+    flagged = {r["doc_id"] for r in queries.toxic_documents(spark, str(tmp_path)).where("predicted = 1").collect()}
+    assert flagged and not flagged & set(left)
