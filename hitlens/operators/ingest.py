@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.functions import clf
@@ -12,28 +12,24 @@ from hitlens.functions.events import encode_event
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
 
 
-def outcome_counts(classified: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``by..., lines, accepted, malformed, bad_timestamp, non_ip_host``.
+def outcome_totals(lines: str | None = None) -> list[Column]:
+    """Aggregates ``lines, accepted, malformed, bad_timestamp, non_ip_host`` over the outcome in ``reason``.
 
-    One aggregation over classified lines (see ``classify_lines``); a line
-    has exactly one outcome, so the four counts add up to ``lines``.
+    A line has exactly one outcome, so the four counts add up to ``lines``.
+    Rows that already stand for several lines name the column with their number.
     """
-    reason = F.col("reason")
-    aggs = [
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(reason.isNull()).alias(clf.ACCEPTED),
-        F.count_if(reason == clf.MALFORMED).alias(clf.MALFORMED),
-        F.count_if(reason == clf.BAD_TIMESTAMP).alias(clf.BAD_TIMESTAMP),
-        F.count_if(reason == clf.NON_IP_HOST).alias(clf.NON_IP_HOST),
-    ]
-    return classified.groupBy(*by).agg(*aggs) if by else classified.agg(*aggs)
-
-
-def outcome_rows(classified: DataFrame) -> DataFrame:
-    """``outcome, lines``: one row per outcome, all four present (possibly 0)."""
-    totals = outcome_counts(classified)
-    stack = ", ".join(f"'{o}', `{o}`" for o in clf.OUTCOMES)
-    return totals.selectExpr(f"stack({len(clf.OUTCOMES)}, {stack}) AS (outcome, lines)")
+    number, reason = F.col(lines) if lines else F.lit(1), F.col("reason")
+
+    def total(condition, name):
+        return F.coalesce(F.sum(F.when(condition, number)), F.lit(0)).alias(name)
+
+    rejected = [total(reason == name, name) for name in (clf.MALFORMED, clf.BAD_TIMESTAMP, clf.NON_IP_HOST)]
+    return [total(F.lit(True), "lines"), total(reason.isNull(), clf.ACCEPTED), *rejected]
+
+
+def outcome_counts(classified: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``by...`` and :func:`outcome_totals` of classified lines (see ``classify_lines``)."""
+    return classified.groupBy(*by).agg(*outcome_totals())
 
 
 def to_messages(events: DataFrame) -> DataFrame:

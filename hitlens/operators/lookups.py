@@ -131,12 +131,3 @@ def table_preview(table: DataFrame, name: str, n: int = 10) -> DataFrame:
         raise ValueError("n must not be negative")
     order = [F.col(c).asc() if d == "asc" else F.col(c).desc() for c, d in PREVIEW_ORDER[name]]
     return table.orderBy(*order).limit(n)
-
-
-def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, row_count`` for each named table; empty tables give 0."""
-    parts = [t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, t in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

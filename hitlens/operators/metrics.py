@@ -8,7 +8,7 @@ and task before anything moves across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.config import DEFAULTS, Settings
@@ -65,6 +65,18 @@ def status_metrics(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
+def series_fields(series: tuple[str, ...] = SERIES) -> list[Column]:
+    """An event's ``series, subject, bytes`` in each of ``series``; bytes count for paths only."""
+    no_bytes = F.lit(None).cast("bigint")
+    every = {
+        PATH: (F.col("path"), F.coalesce(F.col("bytes"), F.lit(0))),
+        IP: (F.col("client_ip"), no_bytes),
+        STATUS: (status_class(F.col("status")), no_bytes),
+        EVENTS: (F.lit(ALL_EVENTS), no_bytes),
+    }
+    return [F.struct(F.lit(s).alias("series"), every[s][0].alias("subject"), every[s][1].alias("bytes")) for s in series]
+
+
 def series_rows(events: DataFrame, with_totals: bool = False, series: tuple[str, ...] = SERIES) -> DataFrame:
     """One row per event and series it belongs to: ``series, subject, bytes, event_time``.
 
@@ -72,17 +84,8 @@ def series_rows(events: DataFrame, with_totals: bool = False, series: tuple[str,
     ``with_totals`` every event also counts once in the ``events`` series.
     ``series`` picks which of the three series to emit.
     """
-    no_bytes = F.lit(None).cast("bigint")
-    every = {
-        PATH: F.struct(F.lit(PATH).alias("series"), F.col("path").alias("subject"), F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")),
-        IP: F.struct(F.lit(IP).alias("series"), F.col("client_ip").alias("subject"), no_bytes.alias("bytes")),
-        STATUS: F.struct(F.lit(STATUS).alias("series"), status_class(F.col("status")).alias("subject"), no_bytes.alias("bytes")),
-    }
-    parts = [every[name] for name in series]
-    if with_totals:
-        parts.append(F.struct(F.lit(EVENTS).alias("series"), F.lit(ALL_EVENTS).alias("subject"), no_bytes.alias("bytes")))
-    exploded = events.select("event_time", F.inline(F.array(*parts)))
-    return exploded.filter(F.col("subject").isNotNull())
+    parts = series_fields((*series, EVENTS) if with_totals else series)
+    return events.select("event_time", F.inline(F.array(*parts))).filter(F.col("subject").isNotNull())
 
 
 def all_series(events: DataFrame, settings: Settings = DEFAULTS, series: tuple[str, ...] = SERIES) -> DataFrame:

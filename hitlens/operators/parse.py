@@ -76,10 +76,9 @@ def clf_timestamps(lines: DataFrame) -> DataFrame:
     return c.filter("matched").select("line_id", "time_text", "event_time")
 
 
-def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",), text_col: str | None = None) -> DataFrame:
-    """Accepted lines as typed request events; rejected lines are dropped."""
-    c = classify_lines(lines, keep=keep, text_col=text_col)
-    return c.filter(F.col("reason").isNull()).select(
+def accepted_events(classified: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The accepted ones of classified lines as typed request events."""
+    return classified.filter(F.col("reason").isNull()).select(
         *keep,
         "host",
         "client_ip",
@@ -92,6 +91,11 @@ def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",), text_co
     )
 
 
+def parse_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",), text_col: str | None = None) -> DataFrame:
+    """Accepted lines as typed request events; rejected lines are dropped."""
+    return accepted_events(classify_lines(lines, keep=keep, text_col=text_col), keep)
+
+
 def reject_reasons(lines: DataFrame) -> DataFrame:
     """``line_id, reason`` for every line that is not accepted."""
     c = classify_lines(lines)

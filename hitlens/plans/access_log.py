@@ -7,7 +7,7 @@ path or IP is filtered right after parsing and only its rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.config import DEFAULTS, Settings
@@ -214,36 +214,38 @@ def table_row_counts(
     return totals.selectExpr(f"stack({len(names)}, {stack}) AS (table_name, row_count)")
 
 
-def _export(spark: SparkSession, records: DataFrame, label: str, out: str | None, bounded: bool = True) -> DataFrame:
-    """Write records as JSON lines and return them."""
+def _export(spark: SparkSession, records: DataFrame, order: list, label: str, out: str | None, bounded: bool = True) -> DataFrame:
+    """Write records as JSON lines and return what was written, in ``order``."""
     out = out or fresh_folder(spark, label)
     export.write_json_records(records, out, bounded)
-    return records
+    return spark.read.schema(records.schema).json(out).orderBy(*order)
 
 
 def export_path_records(spark, data_dir, out: str | None = None) -> DataFrame:
     """The default path range lookup as public JSON records (also written)."""
-    return _export(spark, export.path_records(path_range_lookup(spark, data_dir)), "path-records", out)
+    return _export(spark, export.path_records(path_range_lookup(spark, data_dir)), [F.desc("windowStart")], "path-records", out)
 
 
 def export_ip_records(spark, data_dir, out: str | None = None) -> DataFrame:
     """The default IP range lookup as public JSON records (also written)."""
-    return _export(spark, export.ip_records(ip_range_lookup(spark, data_dir)), "ip-records", out)
+    return _export(spark, export.ip_records(ip_range_lookup(spark, data_dir)), [F.desc("windowStart")], "ip-records", out)
 
 
 def export_status_records(spark, data_dir, out: str | None = None) -> DataFrame:
     """The default status-class range lookup as public JSON records (also written)."""
-    return _export(spark, export.status_records(status_range_lookup(spark, data_dir)), "status-records", out)
+    return _export(spark, export.status_records(status_range_lookup(spark, data_dir)), [F.desc("windowStart")], "status-records", out)
 
 
 def export_top_ip_records(spark, data_dir, out: str | None = None) -> DataFrame:
     """The default top-N lookup as public JSON records (also written)."""
-    return _export(spark, export.top_ip_records(top_ips_for_window(spark, data_dir)), "top-ip-records", out)
+    order = [F.desc("requestCount"), "clientIp"]
+    return _export(spark, export.top_ip_records(top_ips_for_window(spark, data_dir)), order, "top-ip-records", out)
 
 
 def export_anomaly_records(spark, data_dir, out: str | None = None) -> DataFrame:
     """The default day's anomalies as public JSON records (also written)."""
-    return _export(spark, export.anomaly_records(anomalies_for_day(spark, data_dir)), "anomaly-records", out, bounded=False)
+    order = [F.desc("windowStart"), "metric", "subject"]
+    return _export(spark, export.anomaly_records(anomalies_for_day(spark, data_dir)), order, "anomaly-records", out, bounded=False)
 
 
 def replay_log_to_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -251,13 +253,14 @@ def replay_log_to_messages(spark: SparkSession, data_dir: str, out: str | None =
 
     Messages are written as JSON lines under ``out`` (the folder a message
     stream source or a topic loader picks up); counts of accepted and
-    skipped lines by reason are written beside them under ``out/_ingest``.
+    skipped lines by reason are taken in the same pass and written beside
+    them under ``out/_ingest``.
     """
     use_utc(spark)
     out = out or fresh_folder(spark, "messages")
-    lines = access_lines(spark, data_dir)
-    msgs = ingest.to_messages(parse.parse_events(lines))
-    msgs.write.mode("overwrite").json(f"{out}/messages")
-    counts = ingest.outcome_rows(parse.classify_lines(lines))
+    seen = Observation()
+    lines = parse.classify_lines(access_lines(spark, data_dir)).observe(seen, *ingest.outcome_totals())
+    ingest.to_messages(parse.accepted_events(lines)).write.mode("overwrite").json(f"{out}/messages")
+    counts = spark.createDataFrame([(name, seen.get[name]) for name in clf.OUTCOMES], "outcome string, lines bigint")
     counts.write.mode("overwrite").json(f"{out}/_ingest")
     return spark.read.schema(stored_schemas.MESSAGES).json(f"{out}/messages")

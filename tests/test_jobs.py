@@ -44,6 +44,27 @@ def test_backfill_writes_tables_and_reruns_cleanly(spark, odd, tmp_path):
     assert spark.read.parquet(f"{out}/metrics_by_ip").count() == spark.read.parquet(f"{out}/top_ips_by_window").count()
 
 
+def test_backfill_counts_the_outcomes_of_each_file(spark, odd, tmp_path):
+    backfill.backfill_access_metrics(spark, odd, out=str(tmp_path))
+    counts = spark.read.parquet(f"{tmp_path}/ingest")
+    assert _rows(counts) == _rows(access_log.ingest_accounting(spark, odd).select(*counts.columns))
+    assert sum(r.lines for r in counts.collect()) == len(brute.lines(odd))
+
+
+def test_replay_counts_the_lines_it_skips(spark, odd, tmp_path):
+    def outcomes(folder, out):
+        n_messages = access_log.replay_log_to_messages(spark, folder, out=out).count()
+        counts = {r.outcome: r.lines for r in spark.read.json(f"{out}/_ingest").collect()}
+        assert counts["accepted"] == n_messages
+        return counts
+
+    reasons = access_log.clf_reject_reasons(spark, odd).groupBy("reason").count().collect()
+    found = outcomes(odd, str(tmp_path / "all"))
+    assert {name: n for name, n in found.items() if n and name != "accepted"} == {r.reason: r["count"] for r in reasons}
+    spark.read.parquet(f"{odd}/access_lines.parquet").where("false").write.parquet(f"{tmp_path}/none/access_lines.parquet")
+    assert set(outcomes(str(tmp_path / "none"), str(tmp_path / "empty")).values()) == {0}
+
+
 def test_export_writes_json_records(spark, sf001, tmp_path):
     out = str(tmp_path / "records")
     rows = access_log.export_path_records(spark, sf001, out=out).collect()
