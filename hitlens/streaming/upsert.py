@@ -33,6 +33,24 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
+def write_source_batches(rows: DataFrame, folder: str, micro_batch: int) -> None:
+    """Write rows of many source batches as ``folder/written=N``, replacing an earlier attempt.
+
+    The rows of one source ``batch_id`` lie together in one file. A folder for
+    each would cost more time than its few rows.
+    """
+    whole = rows.repartition("batch_id").dropDuplicates().sortWithinPartitions("batch_id")
+    whole.write.mode("overwrite").parquet(f"{folder}/written={micro_batch}")
+
+
+def read_source_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of every source ``batch_id`` as last written; earlier copies are left out whole."""
+    stored = spark.read.schema(f"{schema}, written bigint").parquet(folder)
+    last = stored.groupBy(F.col("batch_id").alias("_batch")).agg(F.max("written").alias("_last"))
+    current = F.col("batch_id").eqNullSafe(F.col("_batch")) & (F.col("written") == F.col("_last"))
+    return stored.join(last, current).drop("_batch", "_last", "written")
+
+
 def latest(rows: DataFrame, key: tuple[str, ...], values: tuple[str, ...], keep_batch: bool = False) -> DataFrame:
     """The values of the largest ``batch_id`` for each key (a partial aggregate)."""
     kept = (*values, "batch_id") if keep_batch else values

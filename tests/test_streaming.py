@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hitlens.plans import access_log, messages, stored, streams
 from hitlens.sources.tables import EVENT_MESSAGES, stream_table
-from hitlens.streaming import jobs
+from hitlens.streaming import jobs, upsert
 
 
 def _message(i, ip, ts):
@@ -97,6 +97,15 @@ def test_upsert_sink_equals_compaction(spark, odd, tmp_path):
     assert got == want
 
 
+def test_many_source_batches_share_files_and_replays_replace(spark, tmp_path):
+    folder = str(tmp_path / "updates")
+    upsert.write_source_batches(spark.range(300).selectExpr("id div 2 as batch_id", "id as hits"), folder, 0)
+    upsert.write_source_batches(spark.createDataFrame([(7, 99)], "batch_id long, hits long"), folder, 1)
+    found = upsert.read_source_batches(spark, folder, "batch_id long, hits long")
+    assert sorted(map(tuple, found.collect())) == sorted([(i // 2, i) for i in range(300) if i // 2 != 7] + [(7, 99)])
+    assert len(found.inputFiles()) < 20
+
+
 def test_stream_ingest_and_replay_equal_batch(spark, odd):
     counts = {r.outcome: r.lines for r in streams.stream_ingest_counts(spark, odd).collect()}
     acc = access_log.ingest_accounting(spark, odd).agg(*[F.sum(c).alias(c) for c in ("lines", "accepted", "malformed", "bad_timestamp", "non_ip_host")]).first()
