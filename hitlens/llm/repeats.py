@@ -9,7 +9,8 @@ global sort.
 Shuffling one row per position would cost many times the input. Neighbouring
 positions are therefore grouped into runs that share the smallest q-gram
 bucket in reach. Equal strings meet in equal q-gram buckets, so only runs of a
-shared bucket that differ elsewhere are compared position by position. Copies
+shared bucket that differ elsewhere are compared position by position; they are
+shuffled as plain bytes, which are fewer than the hashes of all their positions. Copies
 within a batch of texts are settled before the shuffle, which spreads popular
 passages, and so are popular q-grams with ever different text around them.
 Buckets are then judged by window functions, which may spill.
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlens.session import fresh_folder
+from hitlens.session import fresh_folder, release_shuffles
 
 MATCH_BYTES = 50
 GRAM_BYTES = 20
@@ -57,9 +58,9 @@ def buckets(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return grams, ids
 
 
-def runs(data: bytes) -> pd.DataFrame:
+def runs(data: bytes) -> dict[str, np.ndarray]:
     """Runs of match positions that share their smallest q-gram bucket."""
-    parts = []
+    parts = [[np.zeros(0, np.int64)] * 4]
     for at in range(0, max(len(data) - MATCH_BYTES + 1, 0), SLICE):
         grams, whole = buckets(data[at:at + SLICE + MATCH_BYTES - 1])
         low, size = grams, 1
@@ -75,10 +76,8 @@ def runs(data: bytes) -> pd.DataFrame:
             first = np.repeat(first, cuts) + step * REACH
             length = np.diff(np.r_[first, len(low)])
         form = _refine(_refine(whole[first], whole[first + length - 1]), length.astype(np.uint64))
-        parts.append(pd.DataFrame({
-            "gram": low[first].view(np.int64), "form": form.view(np.int64), "start": first + at, "positions": length,
-        }))
-    return pd.concat(parts) if parts else pd.DataFrame({c: np.zeros(0, np.int64) for c in ("gram", "form", "start", "positions")})
+        parts.append([low[first].view(np.int64), form.view(np.int64), first + at, length])
+    return dict(zip(("gram", "form", "start", "positions"), map(np.concatenate, zip(*parts))))
 
 
 def _own_buckets(rows: pd.DataFrame, alone: np.ndarray) -> np.ndarray:
@@ -102,74 +101,91 @@ def _open_popular(rows: pd.DataFrame) -> pd.DataFrame:
     """Mark the runs of popular buckets that this batch already shows to be mixed.
 
     They will be compared position by position whatever other batches hold.
-    Two runs of different form stay in the bucket and show the same to those.
+    Two runs of different form stay in the bucket and tell those of it.
     """
-    rows = rows.assign(mixed=False)
+    rows = rows.assign(popular=False)
     left = rows.loc[~rows["gone"], ["gram", "form"]]
     left = left[left.groupby("gram")["form"].transform("size") > POPULAR]
     if len(left):
         forms = left.groupby("gram")["form"]
         low, high = forms.transform("min"), forms.transform("max")
-        moved = left.index[(low != high) & (left["form"] != low) & (left["form"] != high)]
-        rows.loc[moved, "mixed"] = True
-        rows["gram"] = _own_buckets(rows, rows["mixed"].to_numpy())
+        rows.loc[left.index[low != high], "popular"] = True
+        moved = np.zeros(len(rows), bool)
+        moved[left.index[(low != high) & (left["form"] != low) & (left["form"] != high)]] = True
+        rows["gram"] = _own_buckets(rows, moved)
     return rows
 
 
 def _gathered(parts):
-    """Frames of about ``BATCH_ROWS`` rows from smaller ones."""
+    """Frames of about ``BATCH_ROWS`` rows from the columns of many texts."""
     held, n_rows = [], 0
+
+    def frame():
+        return pd.DataFrame({name: np.concatenate([part[name] for part in held]) for name in held[0]})
+
     for part in parts:
         held.append(part)
-        n_rows += len(part)
+        n_rows += len(part["gram"])
         if n_rows >= BATCH_ROWS:
-            yield pd.concat(held, ignore_index=True)
+            yield frame()
             held, n_rows = [], 0
     if n_rows:
-        yield pd.concat(held, ignore_index=True)
+        yield frame()
+
+
+def _of_text(doc: int, key: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    n_rows = len(columns["gram"])
+    return {"doc_id": np.full(n_rows, doc, np.int64), "text_key": np.full(n_rows, key, np.int64), **columns}
 
 
 def _all_runs(batches):
-    def parts():
-        for rows in batches:
-            for doc, key, text in rows.itertuples(index=False):
-                part = runs(text.encode())
-                part.insert(0, "text_key", key)
-                part.insert(0, "doc_id", doc)
-                yield part
-
-    for batch in _gathered(parts()):
+    parts = (_of_text(doc, key, runs(text.encode())) for rows in batches for doc, key, text in rows.itertuples(index=False))
+    for batch in _gathered(parts):
         batch["span"] = batch.pop("start") * (REACH + 1) + batch.pop("positions")
         forms = _refine(batch["gram"].to_numpy().view(np.uint64), batch["form"].to_numpy().view(np.uint64))
         yield _open_popular(_settle(batch, forms))
 
 
-def _open_positions(batches):
-    def parts():
-        for rows in batches:
-            for doc, key, text, spans in rows.itertuples(index=False):
-                data = text.encode()
-                first, length = np.divmod(np.sort(np.asarray(spans, np.int64)), REACH + 1)
-                start = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
-                edges = np.searchsorted(start, np.arange(0, len(data) + SLICE, SLICE))
-                for i, (low, high) in enumerate(zip(edges, edges[1:])):
-                    if low < high:
-                        whole = buckets(data[i * SLICE:(i + 1) * SLICE + MATCH_BYTES - 1])[1]
-                        gram = whole[start[low:high] - i * SLICE].view(np.int64)
-                        yield pd.DataFrame({"doc_id": doc, "text_key": key, "gram": gram, "start": start[low:high]})
-
-    for batch in _gathered(parts()):
-        yield _settle(batch, batch["gram"].to_numpy())
-
-
-def _cut(texts: pd.Series, starts: pd.Series, stops: pd.Series, whole_characters: pd.Series) -> pd.DataFrame:
+def _positions(data: bytes, first: np.ndarray, length: np.ndarray):
+    """Bucket and place of every match position of the given runs."""
+    start = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+    edges = np.searchsorted(start, np.arange(0, len(data) + SLICE, SLICE))
+    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+        if low < high:
+            whole = buckets(data[i * SLICE:(i + 1) * SLICE + MATCH_BYTES - 1])[1]
+            yield {"gram": whole[start[low:high] - i * SLICE].view(np.int64), "start": start[low:high]}
+
+
+def _open_runs(batches):
+    """Runs with their bytes under the q-gram's bucket; those of popular q-grams as single positions."""
+    def popular(rows):
+        for doc, key, text, spans, _, _ in rows.itertuples(index=False):
+            if len(spans):
+                for part in _positions(text.encode(), *np.divmod(np.sort(np.asarray(spans, np.int64)), REACH + 1)):
+                    yield _of_text(doc, key, part)
+
+    for rows in batches:
+        for batch in _gathered(popular(rows)):
+            yield _settle(batch, batch["gram"].to_numpy()).assign(positions=1, content=b"")
+        found = []
+        for doc, key, text, _, spans, grams in rows.itertuples(index=False):
+            data = text.encode() if len(spans) else b""
+            for span, gram in zip(spans.tolist(), grams.tolist()):
+                start, positions = divmod(span, REACH + 1)
+                found.append((doc, key, gram, start, False, positions, data[start:start + positions + MATCH_BYTES - 1]))
+        yield pd.DataFrame(found, columns=["doc_id", "text_key", "gram", "start", "gone", "positions", "content"])
+
+
+def _cut(texts: pd.Series, places: pd.Series, whole_characters: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, first, last, whole in zip(texts, starts, stops, whole_characters):
+    for text, found, whole in zip(texts, places, whole_characters):
         data = np.frombuffer((text or "").encode(), np.uint8)
         edge = np.zeros(len(data) + 1, np.int64)
-        if first is not None:
-            np.add.at(edge, np.asarray(first, np.int64), 1)
-            np.add.at(edge, np.asarray(last, np.int64), -1)
+        if found is not None:
+            start, marks = np.divmod(np.asarray(found, np.int64), 1 << REACH)
+            run, step = np.nonzero(marks[:, None] >> np.arange(REACH) & 1)
+            np.add.at(edge, start[run] + step, 1)
+            np.add.at(edge, start[run] + step + MATCH_BYTES, -1)
         gone = np.cumsum(edge[:-1]) > 0
         n_spans = int((gone & ~np.r_[False, gone[:-1]]).sum())
         kept = data[~gone].tobytes()
@@ -183,7 +199,9 @@ def _stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared folder and read back."""
     folder = fresh_folder(rows.sparkSession, "repeats")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+    stored = rows.sparkSession.read.parquet(folder)
+    release_shuffles(rows.sparkSession)
+    return stored
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
@@ -195,31 +213,45 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     can be cast to a string.
     """
     ids = ["doc_id", "text_key"]
-    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(
+    # The text's hash tells rows of one doc_id apart. It would cost much disk where no doc_id repeats.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").take(1)
+    text_key = F.xxhash64("text") if repeated else F.lit(0).cast("long")
+    texts = docs.where("doc_id is not null").select("doc_id", text_key.alias("text_key"), "text").where(
         F.octet_length("text") >= MATCH_BYTES)
-    found = texts.mapInPandas(_all_runs, "doc_id long, text_key long, gram long, form long, span long, gone boolean, mixed boolean")
+    found = texts.mapInPandas(_all_runs, "doc_id long, text_key long, gram long, form long, span long, gone boolean, popular boolean")
     first = F.first("doc_id").over(Window.partitionBy("gram", "form").orderBy("doc_id"))
     bucket = Window.partitionBy("gram")
     judged = _stored(found.repartition("gram").withColumn("gone", F.col("gone") | (first < F.col("doc_id"))).withColumn(
-        "mixed", F.col("mixed") | (F.min("form").over(bucket) != F.max("form").over(bucket))
-    ).where("gone or mixed").select(*ids, "span", "gone"))
+        "mixed", F.min("form").over(bucket) != F.max("form").over(bucket)
+    ).withColumn("popular", F.max("popular").over(bucket)).where("gone or mixed or popular").select(
+        *ids, "span", "gone", F.when(~F.col("gone") & ~F.col("popular"), F.col("gram")).alias("gram")))
+    # A place is a start and one bit for each match position from there on.
     start = F.floor(F.col("span") / (REACH + 1))
     whole = judged.where("gone").select(
-        *ids, start.alias("start"), (start + F.col("span") % (REACH + 1) + MATCH_BYTES - 1).alias("stop"))
-    unsure = judged.where("not gone").groupBy(*ids).agg(F.collect_set("span").alias("spans"))
-    opened = texts.join(unsure, ids).select(*ids, "text", "spans").mapInPandas(
-        _open_positions, "doc_id long, text_key long, gram long, start long, gone boolean")
-    single = _stored(opened.repartition("gram").withColumn(
-        "gone", F.col("gone") | (F.min("doc_id").over(bucket) < F.col("doc_id"))
-    ).where("gone").select(*ids, "start", (F.col("start") + MATCH_BYTES).alias("stop")))
-    ranges = whole.unionByName(single).distinct().groupBy(*ids).agg(F.collect_list(F.struct("start", "stop")).alias("_ranges"))
-    ranges = ranges.select(F.struct(*ids).alias("_row"), "_ranges")
+        *ids, (start * (1 << REACH) + F.expr(f"shiftleft(1L, int(span % {REACH + 1}))") - 1).alias("place"))
+    # Stored by itself, so that the files of all runs are gone before the texts are shuffled.
+    unsure = _stored(judged.where("not gone").groupBy(*ids).agg(
+        F.collect_set(F.when(F.col("gram").isNull(), F.col("span"))).alias("popular"),
+        F.collect_set(F.when(F.col("gram").isNotNull(), F.struct("span", "gram"))).alias("runs")))
+    opened = texts.join(unsure, ids).select(*ids, "text", "popular", "runs.span", "runs.gram").mapInPandas(
+        _open_runs, "doc_id long, text_key long, gram long, start long, gone boolean, positions int, content binary")
+    string = Window.partitionBy("gram", "string")
+    single = _stored(opened.repartition("gram").select(
+        *ids, "gram", "start", "gone", "content", F.explode(F.expr("sequence(0, positions - 1)")).alias("step")
+    ).select(
+        *ids, "gram", "start", "gone", "step", F.xxhash64(F.expr(f"substring(content, step + 1, {MATCH_BYTES})")).alias("string")
+    ).withColumn("gone", F.col("gone") | (F.min("doc_id").over(string) < F.col("doc_id"))).where("gone").groupBy(
+        "gram", *ids, "start"
+    ).agg(F.expr("bit_or(shiftleft(1L, step))").alias("marks")).select(
+        *ids, (F.col("start") * (1 << REACH) + F.col("marks")).alias("place")))
+    places = whole.unionByName(single).groupBy(*ids).agg(F.collect_set("place").alias("_places"))
+    places = places.select(F.struct(*ids).alias("_row"), "_places")
     # Declared nondeterministic, or a filter on the result would cut every text a second time.
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary").asNondeterministic()
-    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    return keyed.join(ranges, "_row", "left").withColumn(
-        "repeats", cut("text", "_ranges.start", "_ranges.stop", F.lit(whole_characters))
-    ).drop("_row", "_ranges")
+    keyed = docs.withColumn("_row", F.struct("doc_id", text_key.alias("text_key")))
+    return keyed.join(places, "_row", "left").withColumn(
+        "repeats", cut("text", "_places", F.lit(whole_characters))
+    ).drop("_row", "_places")
 
 
 def digests(cleaned: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pandas as pd
+
 from hitlens.llm import repeats
 
 
@@ -36,3 +39,14 @@ def test_cut_characters_go_whole(spark):
     kept = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(docs, whole_characters=True).selectExpr(
         "doc_id", "cast(repeats.kept as string) as text").collect()}
     assert kept == {1: "xé" + tail, 2: "y"}
+
+
+def test_runs_to_compare_travel_as_their_bytes():
+    text = "".join(random.Random(6).choices("abcdefghij ", k=400))
+    found = repeats.runs(text.encode())
+    spans = found["start"] * (repeats.REACH + 1) + found["positions"]
+    rows = pd.DataFrame([(1, 0, text, np.zeros(0, np.int64), spans, found["gram"])])
+    sent = pd.concat(repeats._open_runs([rows]))
+    assert len(sent) == len(spans) and sent["positions"].sum() == len(text) - repeats.MATCH_BYTES + 1
+    assert [c.decode() for c in sent["content"]] == [
+        text[start:start + n + repeats.MATCH_BYTES - 1] for start, n in zip(found["start"], found["positions"])]
