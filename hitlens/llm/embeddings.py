@@ -1,8 +1,10 @@
 """Exact near-duplicate vectors by a metric range join.
 
 Unit vectors are dealt to the cell of their nearest pivot. By the triangle
-inequality only vectors near a cell's boundary can link into it, so only those
-are copied there; each cell is then joined alone, in bounded blocks.
+inequality only vectors near a cell's boundary can link into it. The cells of a
+label are laid in a row, which is cut into pieces of bounded size. Two pieces
+meet in one block, to which each sends the vectors that can link into the
+other. A vector is thus copied once per piece in its reach, not once per cell.
 
 Vectors that are null, zero, not finite, or without a label link with nothing.
 Equal vectors are compared once and counted as often as they occur.
@@ -14,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.llm.common import hot_join, local_roots, with_component
-from hitlens.session import ensure_checkpoint_dir
+from hitlens.session import ensure_checkpoint_dir, release_shuffles
 
 MIN_COSINE = 0.93
 #: Pivots per job; a fixed number, so the broadcast pivot matrix is bounded.
 PIVOTS = 32
-#: Vectors on either side of one block of a cell.
-BLOCK = 2048
+#: Vectors of one piece, and of either side of what a block compares at once.
+PIECE, TILE = 32768, 1024
 
 
 def _unit(vectors) -> np.ndarray:
@@ -44,19 +46,46 @@ def _cells(pivots: np.ndarray, radius: float):
     return cells
 
 
+def _blocks(classes: DataFrame, cells) -> DataFrame:
+    """Each vector with its ``piece``, once for every block (label, i, j) of two pieces that it may link in."""
+    layout = classes.select("label", cells("embedding")[0].alias("cell")).groupBy("label", "cell").agg(
+        F.count("*").alias("n")
+    ).groupBy("label").agg(F.collect_list(F.struct("cell", "n")).alias("held"), F.sum("n").alias("n_rows")).select(
+        "label", "n_rows",
+        F.expr(f"transform(sequence(0, {PIVOTS}), c -> aggregate(filter(held, h -> h.cell < c), 0L, (s, h) -> s + h.n))").alias("starts"))
+    # An empty cell counts as one vector long, so that rounding at a boundary cannot lose a vector.
+    ends = "greatest(starts[c + 1], starts[c] + 1)"
+    laid = hot_join(classes, layout.checkpoint(), "label").withColumn("cells", cells("embedding")).withColumn(
+        "spans", F.expr(f"transform(cells, c -> struct(starts[c] as low, {ends} as high))"))
+    return laid.select(
+        "label", "node", "embedding", "copies",
+        F.expr(f"(spans[0].low + pmod(xxhash64(node), spans[0].high - spans[0].low)) div {PIECE}").alias("piece"),
+        F.explode(F.expr(
+            f"array_distinct(flatten(transform(spans, s -> sequence(s.low div {PIECE}, (s.high - 1) div {PIECE}))))")).alias("other"),
+    ).select("label", F.least("piece", "other").alias("i"), F.greatest("piece", "other").alias("j"), "piece", "node", "embedding", "copies")
+
+
 def _join_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Count links of the block's own vectors and connect everything linked in it."""
-    nodes, index = np.unique(rows["node"].to_numpy(), return_inverse=True)
-    own = rows["own"].to_numpy()
-    units, copies = _unit(rows["embedding"]), rows["copies"].to_numpy()
-    left, right = np.flatnonzero(own), np.flatnonzero(~own)
-    near = units[left] @ units[right].T >= MIN_COSINE
-    near[index[left][:, None] == index[right][None, :]] = False
-    a, b = np.nonzero(near)
-    roots = local_roots(len(nodes), index[left][a], index[right][b])
-    counts = np.zeros(len(nodes), np.int64)
-    np.add.at(counts, index[left], near @ copies[right])
-    return pd.DataFrame({"node": nodes, "root": nodes[roots], "links": counts})
+    """Links and smallest linked node of every vector that links to another piece, or within its own."""
+    rows = rows.sort_values("node", ignore_index=True)
+    nodes, copies, piece = (rows[name].to_numpy() for name in ("node", "copies", "piece"))
+    i, j = rows["i"].iloc[0], rows["j"].iloc[0]
+    units, left, right = _unit(rows["embedding"]), np.flatnonzero(piece == i), np.flatnonzero(piece == j)
+    counts, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for at in range(0, len(left), TILE):
+        for to in range(at if i == j else 0, len(right), TILE):
+            ours, theirs = left[at:at + TILE], right[to:to + TILE]
+            near = units[ours] @ units[theirs].T >= MIN_COSINE
+            if i == j and at == to:
+                near = np.triu(near, 1)
+            if near.any():
+                a, b = np.nonzero(near)
+                a, b = ours[a], theirs[b]
+                np.add.at(counts, a, copies[b])
+                np.add.at(counts, b, copies[a])
+                roots = local_roots(len(nodes), roots[a], roots[b])[roots]
+    linked = counts > 0
+    return pd.DataFrame({"node": nodes[linked], "root": nodes[roots[linked]], "links": counts[linked]})
 
 
 def near_duplicates(vectors: DataFrame) -> DataFrame:
@@ -73,26 +102,18 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     classes = keyed.groupBy("node").agg(
         F.first("embedding").alias("embedding"), F.first("label").alias("label"), F.count("*").alias("copies")
     ).checkpoint()
+    release_shuffles(spark)
     picked = classes.orderBy(F.xxhash64("node"), "node").limit(PIVOTS).collect()
     if not picked:
         return alone.withColumn("kept", F.lit(True))
     cells = _cells(_unit([r["embedding"] for r in picked]), float(np.sqrt(2 - 2 * MIN_COSINE)))
-    placed = classes.select("node", "label", cells("embedding").alias("cells")).select(
-        "node", "label", F.posexplode("cells").alias("rank", "cell")
-    ).checkpoint()
-    sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("pieces"))
-    sized = placed.join(sizes, ["label", "cell"]).withColumn("mine", F.pmod(F.xxhash64("node"), F.col("pieces")))
-    across = F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))
-    key = ["node", "label", "cell"]
-    own = sized.where("rank = 0").select(*key, F.lit(True).alias("own"), F.col("mine").alias("i"), across.alias("j"))
-    met = sized.select(*key, F.lit(False).alias("own"), across.alias("i"), F.col("mine").alias("j"))
-    blocks = own.unionByName(met).join(classes.select("node", "embedding", "copies"), "node")
-    found = blocks.groupBy("label", "cell", "i", "j").applyInPandas(
+    found = _blocks(classes, cells).groupBy("label", "i", "j").applyInPandas(
         _join_block, "node long, root long, links long"
     ).checkpoint()
-    counts = found.groupBy("node").agg(F.sum("links").alias("links")).join(
-        classes.select("node", "copies"), "node"
-    ).select("node", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_rows"))
+    release_shuffles(spark)
+    counts = classes.select("node", "copies").join(
+        found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
+    ).select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n_rows"))
     linked = hot_join(keyed.select("vec_id", "node"), counts.checkpoint(), "node").drop("n_rows").checkpoint()
     named = with_component(linked, "node", "vec_id", found.select("node", "root"))
     return named.select("vec_id", "n_links", "component_id").unionByName(alone).withColumn(
