@@ -9,7 +9,10 @@ global sort.
 Shuffling one row per position would cost many times the input. Neighbouring
 positions are therefore grouped into runs that share the smallest q-gram
 bucket in reach. Equal strings meet in equal q-gram buckets, so only runs of a
-shared bucket that differ elsewhere are compared position by position; they are
+shared bucket that differ elsewhere may have to be compared position by position.
+The more text there is, the more q-grams recur by chance. An equal string also
+holds the text on one side of the q-gram, so of those runs only the ones that share a
+side with another document are compared. They are
 shuffled as plain bytes, which are fewer than the hashes of all their positions. Copies
 within a batch of texts are settled before the shuffle, which spreads popular
 passages, and so are popular q-grams with ever different text around them.
@@ -30,8 +33,12 @@ from hitlens.session import fresh_folder, release_shuffles
 MATCH_BYTES = 50
 GRAM_BYTES = 20
 REACH = MATCH_BYTES - GRAM_BYTES + 1
+#: A match reaches at least this far beyond its q-gram, to the left or to the right.
+SIDE = (MATCH_BYTES - GRAM_BYTES) // 2
 #: Bytes handled at once; slices overlap so that no position is lost.
 SLICE = 1 << 19
+#: The low bits that hold a position of a slice beside a q-gram's hash.
+PLACE = np.uint64((1 << 20) - 1)
 #: Rows of runs or positions that are compared before they are shuffled.
 BATCH_ROWS = 250_000
 #: Runs of one bucket and batch beyond which the batch itself finds them mixed.
@@ -59,15 +66,22 @@ def buckets(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def runs(data: bytes) -> dict[str, np.ndarray]:
-    """Runs of match positions that share their smallest q-gram bucket."""
+    """Runs of match positions that share their smallest q-gram bucket.
+
+    The upper half of ``gram`` is that bucket; the lower half tells the text to the
+    left and to the right of the q-gram. A run that holds its q-gram more than
+    once has a row for each different text around it.
+    """
     parts = [[np.zeros(0, np.int64)] * 4]
     for at in range(0, max(len(data) - MATCH_BYTES + 1, 0), SLICE):
         grams, whole = buckets(data[at:at + SLICE + MATCH_BYTES - 1])
-        low, size = grams, 1
+        # With its place in the low bits, the first of equal q-grams is the smallest.
+        low, size = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), 1
         while size < REACH:
             offset = min(size, REACH - size)
             low, size = np.minimum(low[:len(low) - offset], low[offset:]), size + offset
-        first = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
+        starts = np.r_[True, low[1:] != low[:-1]]
+        first = np.flatnonzero(np.r_[True, (low[1:] ^ low[:-1]) > PLACE])
         length = np.diff(np.r_[first, len(low)])
         if length.max() > REACH:
             # Periodic text: a run longer than the reach is cut.
@@ -76,7 +90,18 @@ def runs(data: bytes) -> dict[str, np.ndarray]:
             first = np.repeat(first, cuts) + step * REACH
             length = np.diff(np.r_[first, len(low)])
         form = _refine(_refine(whole[first], whole[first + length - 1]), length.astype(np.uint64))
-        parts.append([low[first].view(np.int64), form.view(np.int64), first + at, length])
+        starts[first] = True
+        seen = np.flatnonzero(starts)
+        place = (low[seen] & PLACE).astype(np.int64)
+        left, right = grams[np.maximum(place - SIDE, 0)], grams[np.minimum(place + SIDE, len(grams) - 1)]
+        around = (left >> np.uint64(32) & np.uint64(0xFFFF0000)) | right >> np.uint64(48)
+        run = np.arange(len(first))
+        if len(seen) > len(first):
+            run = np.searchsorted(first, seen, "right") - 1
+            run, around = np.divmod(np.unique(run.astype(np.uint64) << np.uint64(32) | around), np.uint64(1 << 32))
+            run = run.astype(np.int64)
+        bucket = _refine(low[first] & ~PLACE, np.uint64(0))[run] & np.uint64(0xFFFFFFFF00000000)
+        parts.append([(bucket | around).view(np.int64), form.view(np.int64)[run], first[run] + at, length[run]])
     return dict(zip(("gram", "form", "start", "positions"), map(np.concatenate, zip(*parts))))
 
 
@@ -100,11 +125,13 @@ def _settle(rows: pd.DataFrame, key: np.ndarray) -> pd.DataFrame:
 def _open_popular(rows: pd.DataFrame) -> pd.DataFrame:
     """Mark the runs of popular buckets that this batch already shows to be mixed.
 
-    They will be compared position by position whatever other batches hold.
-    Two runs of different form stay in the bucket and tell those of it.
+    They count as mixed whatever other batches hold.
+    Two runs of different form stay in the bucket and tell those of it. The
+    others move to buckets of their own and keep their q-gram as ``form``.
     """
-    rows = rows.assign(popular=False)
+    rows = rows.assign(popular=False, moved=False)
     left = rows.loc[~rows["gone"], ["gram", "form"]]
+    left["gram"] = left["gram"].to_numpy() >> 32
     left = left[left.groupby("gram")["form"].transform("size") > POPULAR]
     if len(left):
         forms = left.groupby("gram")["form"]
@@ -112,7 +139,8 @@ def _open_popular(rows: pd.DataFrame) -> pd.DataFrame:
         rows.loc[left.index[low != high], "popular"] = True
         moved = np.zeros(len(rows), bool)
         moved[left.index[(low != high) & (left["form"] != low) & (left["form"] != high)]] = True
-        rows["gram"] = _own_buckets(rows, moved)
+        rows["form"] = rows["form"].where(~moved, rows["gram"])
+        rows["gram"], rows["moved"] = _own_buckets(rows, moved), moved
     return rows
 
 
@@ -142,7 +170,7 @@ def _all_runs(batches):
     parts = (_of_text(doc, key, runs(text.encode())) for rows in batches for doc, key, text in rows.itertuples(index=False))
     for batch in _gathered(parts):
         batch["span"] = batch.pop("start") * (REACH + 1) + batch.pop("positions")
-        forms = _refine(batch["gram"].to_numpy().view(np.uint64), batch["form"].to_numpy().view(np.uint64))
+        forms = _refine((batch["gram"].to_numpy() >> 32).view(np.uint64), batch["form"].to_numpy().view(np.uint64))
         yield _open_popular(_settle(batch, forms))
 
 
@@ -218,21 +246,28 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     text_key = F.xxhash64("text") if repeated else F.lit(0).cast("long")
     texts = docs.where("doc_id is not null").select("doc_id", text_key.alias("text_key"), "text").where(
         F.octet_length("text") >= MATCH_BYTES)
-    found = texts.mapInPandas(_all_runs, "doc_id long, text_key long, gram long, form long, span long, gone boolean, popular boolean")
-    first = F.first("doc_id").over(Window.partitionBy("gram", "form").orderBy("doc_id"))
-    bucket = Window.partitionBy("gram")
-    judged = _stored(found.repartition("gram").withColumn("gone", F.col("gone") | (first < F.col("doc_id"))).withColumn(
-        "mixed", F.min("form").over(bucket) != F.max("form").over(bucket)
+    found = texts.mapInPandas(
+        _all_runs, "doc_id long, text_key long, gram long, form long, span long, gone boolean, popular boolean, moved boolean")
+    gram = F.shiftright("gram", 32)
+    first = F.first("doc_id").over(Window.partitionBy("bucket", "form").orderBy("doc_id"))
+    bucket = Window.partitionBy("bucket")
+    judged = _stored(found.repartition(gram).withColumn("bucket", gram).withColumn(
+        "gone", F.col("gone") | (~F.col("moved") & (first < F.col("doc_id")))
+    ).withColumn("mixed", F.min("form").over(bucket) != F.max("form").over(bucket)
     ).withColumn("popular", F.max("popular").over(bucket)).where("gone or mixed or popular").select(
-        *ids, "span", "gone", F.when(~F.col("gone") & ~F.col("popular"), F.col("gram")).alias("gram")))
+        *ids, "span", "gone", "popular", F.when(~F.col("gone"), F.when(F.col("moved"), F.col("form")).otherwise(F.col("gram"))).alias("gram")))
     # A place is a start and one bit for each match position from there on.
     start = F.floor(F.col("span") / (REACH + 1))
     whole = judged.where("gone").select(
         *ids, (start * (1 << REACH) + F.expr(f"shiftleft(1L, int(span % {REACH + 1}))") - 1).alias("place"))
+    # A q-gram with the text on its left, and one with the text on its right.
+    sides = judged.where("not gone").withColumn("side", F.explode(F.array(
+        F.expr("gram & ~65535L"), F.expr("gram & ~4294901760L"))))
+    shared = sides.groupBy("side").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     # Stored by itself, so that the files of all runs are gone before the texts are shuffled.
-    unsure = _stored(judged.where("not gone").groupBy(*ids).agg(
-        F.collect_set(F.when(F.col("gram").isNull(), F.col("span"))).alias("popular"),
-        F.collect_set(F.when(F.col("gram").isNotNull(), F.struct("span", "gram"))).alias("runs")))
+    unsure = _stored(sides.join(shared.select("side"), "side", "left_semi").groupBy(*ids).agg(
+        F.collect_set(F.when(F.col("popular"), F.col("span"))).alias("popular"),
+        F.collect_set(F.when(~F.col("popular"), F.struct("span", F.shiftright("gram", 32).alias("gram")))).alias("runs")))
     opened = texts.join(unsure, ids).select(*ids, "text", "popular", "runs.span", "runs.gram").mapInPandas(
         _open_runs, "doc_id long, text_key long, gram long, start long, gone boolean, positions int, content binary")
     string = Window.partitionBy("gram", "string")

@@ -32,6 +32,30 @@ def test_popular_string_with_other_text_around_it(spark):
     assert sum(len(found[i]) < len(text) for i, text in docs) == 8
 
 
+def test_short_strings_in_common_are_not_compared(spark, monkeypatch):
+    # Made-up texts that share a string longer than a q-gram, but no match.
+    dice, stored = random.Random(9), []
+    keep = repeats._stored
+    monkeypatch.setattr(repeats, "_stored", lambda rows: stored.append(keep(rows)) or stored[-1])
+
+    def noise(n):
+        return "".join(dice.choices("abcdefghij ", k=n))
+
+    docs = [(i, noise(90) + "the same thirty bytes in each ." + noise(90)) for i in range(20)]
+    found = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert found.where("repeats.n_removed > 0").count() == 0
+    assert stored[0].count() > 0 and stored[1].count() == 0
+
+
+def test_strings_that_repeat_within_a_text(spark):
+    # Made-up texts of short pieces in ever different order, many with a period.
+    dice = random.Random(10)
+    pieces = ["=" * 45, "| --- " * 7, "ab" * 18, "abcdefghijklmnopqrstu", "one more piece of text, ", "x", "yz"]
+    docs = [(i, "".join(dice.choices(pieces, k=12))) for i in range(40)]
+    found = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    assert {r["doc_id"]: bytes(r["repeats"]["kept"]) for r in found.collect()} == removed(docs)
+
+
 def test_cut_characters_go_whole(spark):
     # The second text repeats the first from the middle of a character on: é and ã share their first byte.
     tail = "".join(chr(0x430 + i % 32) for i in range(40))
