@@ -13,8 +13,9 @@ Null counts as the empty text, which has no ids.
 import hashlib
 import os
 import re
-from collections.abc import Callable
-from itertools import chain
+from collections import defaultdict
+from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,8 +25,14 @@ from hitlens.llm.common import text_udf
 
 #: Characters under the rolling hash, and one cut per this many on average.
 HASH_SPAN, MEAN_CHUNK = 16, 512
-#: Characters of chunks, and number of words, that a task remembers before it starts anew.
-CACHE_CHARACTERS, CACHE_WORDS = 2_000_000, 200_000
+#: Characters of chunks, and number of words, that a worker remembers before it starts anew.
+CACHE_CHARACTERS, CACHE_WORDS = 2_000_000, 800_000
+#: New words that are encoded side by side.
+LINE_WORDS = 100
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+#: A space that a word follows, and one that none follows.
+_WORD_START, _LOOSE_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: The first and the last word of a text that white space follows.
 _FIRST_END, _LAST_END = re.compile(r"\S[ \n]"), re.compile(r".*\S(?=[ \n])", re.DOTALL)
 
@@ -44,24 +51,102 @@ def load(path: str) -> Tokenizer:
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts word by word, each distinct word once; ids are bytes of 32-bit integers.
 
-    ``split`` cuts a text where the tokenizer never joins characters, so the
-    words' ids in a row are those of the text.
+    A text is cut before each space that a word follows. New words are encoded
+    in lines, beside other words: should a token reach from one into the next,
+    the vocabulary joins words, and texts are encoded whole from then on.
     """
 
-    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]]):
-        self.tokenizer, self.split, self.known = tokenizer, split, {}
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.apart = tokenizer, tokenizer.pre_tokenizer is not None
+        #: 1 for tokens whose only space is their first character, as byte-level vocabularies write it; 2 for others with spaces.
+        self.spaces = np.zeros(tokenizer.get_vocab_size() + 1, np.int8)
+        for token, number in tokenizer.get_vocab().items():
+            if SPACE in token:
+                self.spaces[number] = 1 if token.rfind(SPACE) == 0 else 2
+        self.marked = self.spaces[tokenizer.encode(" a", add_special_tokens=False).ids].any()
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Ids of words that start a text; for words after a space their number, and by it the place of their ids.
+        self.first, self.numbers = {}, defaultdict(count().__next__)
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        words = [self.split(text) for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        return [list(chain.from_iterable(map(self.known.__getitem__, parts))) for parts in words]
+        if len(self.first) + len(self.numbers) > CACHE_WORDS:
+            self._forget()
+        if not self.apart:
+            return self._whole(texts)
+        words = [_words(text) for text in texts]
+        first = [parts.pop(0) for parts in words]
+        new = list(set(first).difference(self.first))
+        self.first.update(zip(new, self._whole(new)))
+        lengths, before = np.array([len(parts) for parts in words], np.int64), len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
+        self._learn(list(islice(reversed(self.numbers), len(self.numbers) - before))[::-1])
+        if not self.apart:
+            return self._whole(texts)
+        starts = self.ends[found]
+        sizes = self.ends[found + 1] - starts
+        upto = np.r_[0, np.cumsum(sizes)]
+        ids = self.ids[np.arange(upto[-1]) + np.repeat(starts - upto[:-1], sizes)]
+        cuts = upto[np.r_[0, np.cumsum(lengths)]].tolist()
+        return [self.first[start] + ids[a:b].tobytes() for start, a, b in zip(first, cuts, cuts[1:])]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [_packed(found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        ids, sizes = [self.ids], []
+        for at in range(0, len(new), LINE_WORDS):
+            words = new[at:at + LINE_WORDS]
+            found = self._line(words)
+            if found is None:
+                self.apart = False
+                return
+            ids.append(found[0])
+            sizes.append(found[1])
+        if new:
+            self.ids = np.concatenate(ids)
+            self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))]
+
+    def _line(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of the words in a row and their number for each word; None if a token reaches over a word's end."""
+        line = " " + " ".join(words)
+        if self.marked:
+            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int32)
+            spaces = self.spaces[ids]
+            starts = np.flatnonzero(spaces)
+            if len(starts) == len(words) == spaces.sum():
+                return ids, np.diff(starts, append=len(ids))
+        coded = self.tokenizer.encode(line, add_special_tokens=False)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        starts, stops = np.array(coded.offsets, np.int64).reshape(-1, 2).T
+        owner = np.searchsorted(ends, starts, "right")
+        if (stops > ends[owner]).any() or (np.diff(owner) < 0).any():
+            return None
+        return np.array(coded.ids, np.int32), np.bincount(owner, minlength=len(words))
+
+
+@lru_cache(maxsize=1)
+def _encoder(kind: type, path: str, changed: int):
+    return kind(load(path))
+
+
+def kept_encoder(kind: type, path: str):
+    """An encoder that a Python worker keeps, with the words it knows, for its next tasks."""
+    return _encoder(kind, path, os.stat(path).st_mtime_ns)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
+def _words(text: str) -> list[str]:
+    """The text cut at each space that a word follows."""
+    return _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
 
 
 def cut(text: str) -> list[str]:

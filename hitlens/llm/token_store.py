@@ -11,22 +11,19 @@ part files: part, doc_id, position of its first id within the part, and the code
 Null texts are empty documents; repeated ids keep all their rows.
 """
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitlens.llm.bpe import WordEncoder, load
-from hitlens.llm.common import text_udf
+from hitlens.llm.bpe import WordEncoder, kept_encoder
 
 RANK_STEP = 512
-#: A byte-level vocabulary never joins a word with a single space after it.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 def pack(ids) -> bytes:
@@ -77,36 +74,27 @@ def unpack(codes: bytes) -> np.ndarray:
     return above
 
 
-def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    position = 0
-    for rows in batches:
-        ends = position + rows["n_tokens"].cumsum()
-        rows["offset"] = ends - rows["n_tokens"]
-        position = int(ends.iloc[-1]) if len(rows) else position
-        yield rows
-
-
 def write(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
     """Encode every text, append ``end_id`` and store the ids in doc_id order."""
-    def make():
-        encoder = WordEncoder(load(tokenizer_file), _WORD_START.split)
-
-        def code(texts):
-            rows = []
-            for at in range(0, len(texts), 32):
-                batch = [t or "" for t in texts[at:at + 32]]
-                for ids in encoder.encode(batch):
-                    rows.append((len(ids) + 1, pack(ids + [end_id])))
-            return rows
-
-        return code
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, position = kept_encoder(WordEncoder, tokenizer_file), 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
+                coded = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
+                ids = [np.append(np.frombuffer(packed, np.uint32), np.uint32(end_id)) for packed in coded]
+                sizes = np.array([len(i) for i in ids], np.int64)
+                ends = position + np.cumsum(sizes)
+                position = int(ends[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(sizes), pa.array(map(pack, ids), pa.binary()), pa.array(ends - sizes)],
+                    ["doc_id", "n_tokens", "codes", "offset"])
 
     # Texts are ordered before they are encoded: finding the ranges reads the rows twice.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tie = F.xxhash64("text")
-    texts = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id", tie).sortWithinPartitions("doc_id", tie)
-    ordered = texts.select("doc_id", text_udf(make, n_tokens="long", codes="binary")("text").alias("c")).select("doc_id", "c.*")
-    ordered.mapInPandas(_place, "doc_id long, n_tokens long, codes binary, offset long").withColumn(
+    texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(parts, "doc_id", tie).sortWithinPartitions("doc_id", tie)
+    texts.mapInArrow(code, "doc_id long, n_tokens long, codes binary, offset long").withColumn(
         "part", F.spark_partition_id()
     ).write.parquet(folder)
 

@@ -2,8 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hitlens.llm import bpe, queries
 
@@ -21,3 +22,26 @@ def test_ids_and_decoded_texts(spark, vocabulary):
         ids = tokenizer.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert row["bpe"]["ids"] == ids
         assert row["bpe"]["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+
+
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_encoded_once_and_side_by_side(vocabulary):
+    tokenizer = bpe.load(queries.tokenizer_file(vocabulary))
+    # Made-up texts with odd white space and an end mark inside words.
+    texts = ["", " ", " a", "a ", "a  b", "a\n b", "it 's it's", "a<|endoftext|> <|endoftext|>b", "\u00a0 \u0301e", "one two three " * 9]
+    encoder = bpe.WordEncoder(tokenizer)
+    for _ in range(2):
+        found = [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode(texts)]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.apart and encoder.numbers["two"] < len(encoder.ends) - 1 < 20
+
+
+@pytest.mark.parametrize("pieces", [None, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+def test_vocabulary_that_joins_words(pieces):
+    space = " " if pieces is None else bpe.SPACE
+    vocabulary = {"a": 0, "b": 1, space: 2, "a" + space: 3, "b" + space: 4}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [("a", space), ("b", space)]))
+    if pieces is not None:
+        tokenizer.pre_tokenizer = pieces
+    found = bpe.WordEncoder(tokenizer).encode(["a b a b"])
+    assert np.frombuffer(found[0], np.int32).tolist() == tokenizer.encode("a b a b").ids == [3, 4, 3, 1]
