@@ -1,7 +1,9 @@
 """BPE encoding with reuse of content-defined chunks, and decoding.
 
 A rolling hash cuts texts at places that depend on the text alone, so passages
-shared by documents give equal chunks, which a task encodes once. A cut may
+shared by documents give equal chunks, which a worker encodes once. The words of
+a new chunk are encoded once each; the texts around its cuts are encoded as text,
+and must agree with it. A cut may
 split a word or a run of white space: the text from the last word end before the
 cut to the first after it is encoded again. No token reaches from a word into the
 white space after it, so the joined ids equal those of the whole text. Should a
@@ -168,19 +170,23 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk, remembering chunks and joins."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known, self.held = tokenizer, {}, 0
+        self.tokenizer, self.words = tokenizer, WordEncoder(tokenizer)
+        self.chunks, self.edges, self.held = {}, {}, 0
+
+    def _learn(self, chunks: set[str], edges: set[str]) -> None:
+        new = list(chunks.difference(self.chunks))
+        self.chunks.update(zip(new, self.words.encode(new)))
+        self.held += sum(map(len, new))
+        new = list(edges.difference(self.edges))
+        for edge, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.edges[edge] = _packed(found.ids)
+            self.held += len(edge)
 
-    def _encode(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = found.ids
-            self.held += len(piece)
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text, equal to encoding it whole."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as bytes of 32-bit integers, equal to encoding it whole."""
         if self.held > CACHE_CHARACTERS:
-            self.known, self.held = {}, 0
-        plans, pieces = [], set()
+            self.chunks, self.edges, self.held = {}, {}, 0
+        plans, chunks, edges = [], set(), set()
         for text in texts:
             plan, join = [], ""
             for chunk in cut(text):
@@ -192,32 +198,33 @@ class ChunkEncoder:
                 plan.append((join + head, chunk, head, tail))
                 join = tail
             plans.append((plan, join))
-            pieces.add(join)
-            pieces.update(piece for step in plan for piece in step)
-        self._encode(pieces)
+            edges.add(join)
+            for before, chunk, head, tail in plan:
+                chunks.add(chunk)
+                edges.update((before, head, tail))
+        self._learn(chunks, edges)
         return [self._join(text, *plan) for text, plan in zip(texts, plans)]
 
-    def _join(self, text: str, plan: list[tuple], end: str) -> list[int]:
+    def _join(self, text: str, plan: list[tuple], end: str) -> bytes:
         ids = []
         for join, chunk, head, tail in plan:
-            whole, before, after = self.known[chunk], self.known[head], self.known[tail]
+            whole, before, after = self.chunks[chunk], self.edges[head], self.edges[tail]
             stop = len(whole) - len(after)
             if stop < len(before) or whole[:len(before)] != before or whole[stop:] != after:
-                return self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids += self.known[join]
-            ids += whole[len(before):stop]
-        return ids + self.known[end]
+                return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            ids += self.edges[join], whole[len(before):stop]
+        return b"".join(ids) + self.edges[end]
 
 
 def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add struct ``bpe``: the ids and the text they decode to."""
-    return docs.withColumn("bpe", _coder(tokenizer_file, lambda ids, text: (np.array(ids, np.int32), text), ids="array<int>", decoded="string")("text"))
+    return docs.withColumn("bpe", _coder(tokenizer_file, lambda ids, text: (ids, text), ids="array<int>", decoded="string")("text"))
 
 
 def digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, token count and digests of ids and decoded text, without shipping either."""
     def digest(ids, text):
-        listed = " ".join(map(str, ids)).encode()
+        listed = " ".join(map(str, ids.tolist())).encode()
         return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     coder = _coder(tokenizer_file, digest, n_tokens="long", ids_sha256="string", decoded_sha256="string")
@@ -226,13 +233,14 @@ def digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def _coder(tokenizer_file: str, result, **fields: str):
     def make():
-        encoder = ChunkEncoder(load(tokenizer_file))
+        encoder = kept_encoder(ChunkEncoder, tokenizer_file)
 
         def code(texts):
             rows = []
             for at in range(0, len(texts), 256):
-                for ids in encoder.encode([t or "" for t in texts[at:at + 256]]):
-                    rows.append(result(ids, encoder.tokenizer.decode(ids, skip_special_tokens=False)))
+                for packed in encoder.encode([t or "" for t in texts[at:at + 256]]):
+                    ids = np.frombuffer(packed, np.int32)
+                    rows.append(result(ids, encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)))
             return rows
 
         return code

@@ -45,3 +45,30 @@ def test_vocabulary_that_joins_words(pieces):
         tokenizer.pre_tokenizer = pieces
     found = bpe.WordEncoder(tokenizer).encode(["a b a b"])
     assert np.frombuffer(found[0], np.int32).tolist() == tokenizer.encode("a b a b").ids == [3, 4, 3, 1]
+
+
+class CountingTokenizer:
+    """Counts the characters that reach the tokenizer."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.characters = tokenizer, 0
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode(self, text, **options):
+        self.characters += len(text)
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.characters += sum(map(len, texts))
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_chunks_of_known_words_are_not_encoded_again():
+    tokenizer = CountingTokenizer(bpe.load(queries.tokenizer_file("word_bpe_49k.json")))
+    pick = random.Random(2)
+    texts = [" ".join(pick.choices(["river", "stone", "it's", "cloud,", "42", "green."], k=2000)) for _ in range(10)]
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in bpe.ChunkEncoder(tokenizer).encode(texts)]
+    assert tokenizer.characters < sum(map(len, texts)) / 4
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
